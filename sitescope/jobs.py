@@ -7,11 +7,16 @@ Jobs that store tables write them under the session's warehouse directory.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.operators import quality, timeseries
+from sitescope.plans import contracts, layers, maintenance, monitoring, reporting
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import Run
+from sitescope.sources import store
 
 
 # Staged models ------------------------------------------------------------
@@ -96,3 +101,261 @@ def accessibility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     run.publish_views()
     return run.write(mart_plan.build_mart(run.demand, run.facilities, run.cfg), "accessibility_mart")
+
+
+# Dashboard ------------------------------------------------------------------
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty flat columns of the stored mart, geometry as GeoJSON, best score first."""
+    return reporting.mart_extract(Run(spark, data_dir).mart)
+
+
+def _filtered(run: Run, **params) -> DataFrame:
+    mart = run.mart
+    return reporting.explore_filter(
+        reporting.mart_extract(mart), mart, run.src.area_exclusions(["census_block_group"]), **params
+    )
+
+
+def explore_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard filter with its defaults: all tiers, any population, any distance, exclusions on."""
+    return _filtered(Run(spark, data_dir))
+
+
+def exclude_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart without the areas listed in the exclusion table."""
+    run = Run(spark, data_dir)
+    return reporting.exclude_areas(run.mart, run.src.area_exclusions(["census_block_group"]))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers of the default filtered view."""
+    run = Run(spark, data_dir)
+    return reporting.kpi_summary(_filtered(run), run.mart)
+
+
+def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas, residents and mean score per tier of the default filtered view."""
+    return reporting.tier_summary(_filtered(Run(spark, data_dir)))
+
+
+def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas and residents per accessibility rating of the default filtered view."""
+    return reporting.rating_summary(_filtered(Run(spark, data_dir)))
+
+
+def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges for the filter controls from the unfiltered mart."""
+    return reporting.filter_domains(Run(spark, data_dir).mart)
+
+
+def metric_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact colour-scale bounds of each map metric over the default filtered view."""
+    return reporting.metric_domain(_filtered(Run(spark, data_dir)))
+
+
+def metric_domain_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour-scale bounds with an approximate score percentile, for very large marts."""
+    return reporting.metric_domain(_filtered(Run(spark, data_dir)), approximate=True)
+
+
+def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill colour of each filtered area from its opportunity score."""
+    filtered = _filtered(Run(spark, data_dir))
+    return layers.choropleth_layer(filtered, reporting.metric_domain(filtered))
+
+
+def feature_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map features of the filtered areas and all facilities, stored as JSON lines."""
+    run = Run(spark, data_dir)
+    features = layers.feature_layer(_filtered(run), run.facilities)
+    path = store.write_table_as(features, run.root, "feature_layer", "json")
+    return spark.read.schema(features.schema).json(path)
+
+
+def top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best filtered areas by opportunity score."""
+    return reporting.top_opportunities(_filtered(Run(spark, data_dir)))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh for a chosen filter; summaries stored together from one snapshot.
+
+    The filtered rows are materialised once, and the headline numbers, rating
+    summary and top ten are all computed from that snapshot and stored next
+    to the tier summary that is returned.
+    """
+    run = Run(spark, data_dir)
+    snapshot = _filtered(
+        run, tiers=["High Opportunity", "Medium Opportunity"], min_population=1000, max_miles=1.0
+    ).checkpoint(eager=True)
+    run.write(reporting.kpi_summary(snapshot, run.mart), "dashboard_kpis")
+    run.write(reporting.rating_summary(snapshot), "dashboard_ratings")
+    run.write(reporting.top_opportunities(snapshot), "dashboard_top")
+    return run.write(reporting.tier_summary(snapshot), "dashboard_tiers")
+
+
+def facility_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every facility's id, display name, type and coordinates."""
+    return Run(spark, data_dir).facilities.select("place_id", "display_name", "gym_type", "longitude", "latitude")
+
+
+# Data quality ---------------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 38 column tests over the staged models, facilities, demand and mart."""
+    run = Run(spark, data_dir)
+    return quality.quality_report(
+        [
+            (run.staged_areas, contracts.STAGED_AREAS),
+            (run.staged_demographics, contracts.STAGED_DEMOGRAPHICS),
+            (run.staged_places, contracts.STAGED_PLACES),
+            (run.facilities, contracts.FACILITIES),
+            (run.demand, contracts.DEMAND),
+            (run.mart, contracts.MART),
+        ]
+    )
+
+
+def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every top-level column of every source table."""
+    run = Run(spark, data_dir)
+    parts = [quality.null_counts(run.src.read(t), t) for t in contracts.SOURCE_TABLES]
+    return _union(parts)
+
+
+def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values of the source tables, and whether their rows differ."""
+    run = Run(spark, data_dir)
+    return _union([quality.repeated_keys(run.src.read(t), t, k) for t, k in contracts.SOURCE_KEYS])
+
+
+def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the accepted lists of categorical source columns."""
+    run = Run(spark, data_dir)
+    return _union(
+        [
+            quality.unaccepted_values(run.src.read(t, [c]), t, c, values)
+            for t, c, values in contracts.SOURCE_ACCEPTED
+        ]
+    )
+
+
+def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose block-group key has no boundary row."""
+    run = Run(spark, data_dir)
+    parents = run.src.block_groups(["census_block_group"])
+    return _union(
+        [
+            quality.orphan_keys(run.src.read(t, ["census_block_group"]), parents, t)
+            for t in contracts.CHILD_TABLES
+        ]
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Test-run and feed monitoring ----------------------------------------------
+
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pass rate and failing rows per target and model."""
+    return monitoring.quality_trend(Run(spark, data_dir).src.test_results())
+
+
+def latest_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state and failing streak of every data test."""
+    return monitoring.latest_test_status(Run(spark, data_dir).src.test_results())
+
+
+def test_runtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily execution time of the data tests per target and model."""
+    return monitoring.test_runtime_trend(Run(spark, data_dir).src.test_results())
+
+
+def update_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose delivered change volume spikes or drops against the trailing week."""
+    feed = Run(spark, data_dir).src.demographic_updates(["ingested_at"])
+    return timeseries.daily_volume_anomalies(feed, "ingested_at")
+
+
+FRESHNESS_AS_OF = datetime(2025, 8, 1, tzinfo=timezone.utc)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours since the newest data in each source time column, against one day."""
+    src = Run(spark, data_dir).src
+    return monitoring.source_freshness(
+        [
+            ("demographic_updates", "updated_at", src.demographic_updates(["updated_at"])),
+            ("demographic_updates", "ingested_at", src.demographic_updates(["ingested_at"])),
+            ("places", "update_time", src.places(["update_time"])),
+            ("test_results", "run_started_at", src.test_results(["run_started_at"])),
+        ],
+        FRESHNESS_AS_OF,
+    )
+
+
+def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed reduced to one latest row per block-group key."""
+    return monitoring.latest_demographics(Run(spark, data_dir).src.demographic_updates())
+
+
+def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of arrived change files, stored so a restarted load sees what was taken."""
+    run = Run(spark, data_dir)
+    return run.write(monitoring.ingest_manifest(run.src.demographic_updates()), "ingest_manifest")
+
+
+# Maintenance -----------------------------------------------------------------
+
+def demographics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental per-key load of the change feed, taking only rows newer than the target."""
+    run = Run(spark, data_dir)
+    return maintenance.incremental_upsert(spark, run.src.demographic_updates(), f"{run.root}/demographics_upsert")
+
+
+RETENTION_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
+def demographic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed without changes older than 365 days, stored as a new version."""
+    run = Run(spark, data_dir)
+    kept = maintenance.apply_retention(run.src.demographic_updates(), "updated_at", RETENTION_AS_OF, 365)
+    return run.write(kept, "demographic_updates_retained")
+
+
+# Salt of the contact-column digests.
+CONTACT_SALT = "k7q2:"
+
+
+def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with phones and address text replaced by salted digests."""
+    return maintenance.mask_contacts(Run(spark, data_dir).src.places(), CONTACT_SALT)
+
+
+def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column drift of the newest arrived file against the stored latest-demographics table.
+
+    The stored target is brought to the batch's columns (added columns
+    appear, dropped ones go) and written as a new version; the drift report
+    is returned.
+    """
+    run = Run(spark, data_dir)
+    feed = run.src.demographic_updates()
+    target = run.stored("latest_demographics", lambda: monitoring.latest_demographics(feed))
+    newest = feed.agg(F.max("source_file")).scalar()
+    batch = feed.filter(F.col("source_file") == newest)
+    run.write(maintenance.sync_columns(target, batch, "census_block_group", ["updated_at", "change_id"]), "latest_demographics")
+    return maintenance.column_drift(target, batch)
+
+
+def clustered_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart written partitioned by state, rows ordered by county, tier and key."""
+    run = Run(spark, data_dir)
+    laid_out = maintenance.clustered_layout(run.mart, "state", ["county", "opportunity_tier", "census_block_group"])
+    return run.write(laid_out, "clustered_mart", partition_by=["state"])

@@ -44,14 +44,15 @@ def write_table(
     *,
     partition_by: Sequence[str] | None = None,
     version: str | None = None,
+    fmt: str = "parquet",
 ) -> str:
     """Write ``df`` as a new committed version of table ``name``; return its path."""
     version = version or new_version()
     path = f"{root}/{name}/v={version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     spark = df.sparkSession
     commit = spark.createDataFrame(
         [(version, path, df.schema.json())], "version string, path string, schema string"
@@ -60,6 +61,11 @@ def write_table(
     return path
 
 
+def write_table_as(df: DataFrame, root: str, name: str, fmt: str) -> str:
+    """Write ``df`` as a new committed version in another format (json, csv)."""
+    return write_table(df, root, name, fmt=fmt)
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str, StructType] | None:
     """(version, path, schema) of the newest committed version, or None."""
     try:
