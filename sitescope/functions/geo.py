@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.config import EARTH_RADIUS_M
@@ -31,81 +31,88 @@ def _all(arr: Column, pred) -> Column:
     return F.coalesce(F.forall(arr, pred), F.lit(False))
 
 
-def parse_geojson(text: Column | str) -> Column:
-    """Parse GeoJSON text into ``struct<geography, reason, vertex_count>``.
+def parse_geojson(df: DataFrame, text: str, *, materialize: bool = True) -> DataFrame:
+    """Add ``geography``, ``reason`` and ``vertex_count`` parsed from GeoJSON ``text``.
 
     ``reason`` is NULL for a valid Polygon or MultiPolygon, else the first of
     'missing', 'bad_json', 'bad_type', 'bad_ring' or 'bad_position' that
     applies; ``geography`` and ``vertex_count`` are NULL when it is set.
+
+    The JSON is parsed once and, with ``materialize``, the parsed columns are
+    checkpointed before validation.  The checks are higher-order functions
+    that read the parsed arrays many times; without the cut, Catalyst folds
+    the parse into each reference and the text is parsed again for every
+    check.
     """
-    text = _col(text)
-    head = F.from_json(text, _HEAD, {"columnNameOfCorruptRecord": "_corrupt"})
-    gtype = head["type"]
-    coords = head["coordinates"]
-    as_poly = F.from_json(coords, _POLYGON)
-    as_multi = F.from_json(coords, _MULTI)
-    parts = F.when((gtype == "Polygon") & as_poly.isNotNull(), F.array(as_poly)).when(
-        gtype == "MultiPolygon", as_multi
+    base = df.columns
+    t = F.col(text)
+    head = F.from_json(t, _HEAD, {"columnNameOfCorruptRecord": "_corrupt"})
+    poly = F.from_json(F.col("_h.coordinates"), _POLYGON)
+    step1 = df.select(*base, head.alias("_h")).select(
+        *base,
+        "_h",
+        # Numbers at the right depth; a Polygon whose numbers did not parse
+        # is NULL, not [NULL].
+        F.when((F.col("_h.type") == "Polygon") & poly.isNotNull(), F.array(poly))
+        .when(F.col("_h.type") == "MultiPolygon", F.from_json(F.col("_h.coordinates"), _MULTI))
+        .alias("_num"),
     )
-    # Same nesting read as text: tells a wrong depth (NULL here too, or a
-    # position element that is itself an array) from a non-numeric position.
+    if materialize:
+        step1 = step1.checkpoint(eager=True)
+    gtype = F.col("_h.type")
+    coords = F.col("_h.coordinates")
+    # Only rows whose numbers did not parse are read again as text, to tell a
+    # wrong depth (bad_type) from a position that is not numeric (bad_position).
     poly_text = F.from_json(coords, _POLYGON_TEXT)
-    parts_text = F.when((gtype == "Polygon") & poly_text.isNotNull(), F.array(poly_text)).when(
-        gtype == "MultiPolygon", F.from_json(coords, _MULTI_TEXT)
+    txt = (
+        F.when(F.col("_num").isNotNull(), F.lit(None))
+        .when((gtype == "Polygon") & poly_text.isNotNull(), F.array(poly_text))
+        .when(gtype == "MultiPolygon", F.from_json(coords, _MULTI_TEXT))
     )
-    depth_ok = parts_text.isNotNull() & _all(
-        parts_text,
-        lambda part: _all(
-            part,
-            lambda ring: _all(
-                ring, lambda pos: _all(pos, lambda v: v.isNull() | ~v.startswith("["))
-            ),
-        ),
-    )
-    sizes_ok = _all(
-        parts_text,
-        lambda part: (F.size(part) > 0) & _all(part, lambda ring: F.size(ring) >= 4),
+    step3 = step1.select(*base, "_h", "_num", txt.alias("_txt"))
+    parts, parts_text = F.col("_num"), F.col("_txt")
+    text_values = F.flatten(F.flatten(F.flatten(parts_text)))
+    depth_ok = parts.isNotNull() | (
+        parts_text.isNotNull() & _all(text_values, lambda v: v.isNull() | ~v.startswith("["))
     )
 
-    def closed(rings_of: Column) -> Column:
+    def rings_valid(rings_of: Column) -> Column:
         return _all(
             rings_of,
-            lambda part: _all(part, lambda ring: F.get(ring, 0) == F.get(ring, F.size(ring) - 1)),
+            lambda part: (F.size(part) > 0)
+            & _all(
+                part,
+                lambda ring: (F.size(ring) >= 4) & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1)),
+            ),
         )
 
     # Closure compares numbers when every position parsed as numbers, else text.
-    rings_ok = sizes_ok & F.when(parts.isNotNull(), closed(parts)).otherwise(closed(parts_text))
+    rings_ok = F.when(parts.isNotNull(), rings_valid(parts)).otherwise(rings_valid(parts_text))
     positions_ok = parts.isNotNull() & _all(
-        parts,
-        lambda part: _all(
-            part,
-            lambda ring: _all(
-                ring,
-                lambda pos: (F.size(pos) == 2)
-                & F.get(pos, 0).between(-180.0, 180.0)
-                & F.get(pos, 1).between(-90.0, 90.0),
-            ),
-        ),
+        F.flatten(F.flatten(parts)),
+        lambda pos: (F.size(pos) == 2)
+        & F.get(pos, 0).between(-180.0, 180.0)
+        & F.get(pos, 1).between(-90.0, 90.0),
     )
+    head = F.col("_h")
     reason = (
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("missing"))
+        F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
         .when(head.isNull() | head["_corrupt"].isNotNull(), F.lit("bad_json"))
         .when(~gtype.isin("Polygon", "MultiPolygon") | gtype.isNull(), F.lit("bad_type"))
         .when(coords.isNull() | ~depth_ok, F.lit("bad_type"))
         .when(~rings_ok, F.lit("bad_ring"))
         .when(~positions_ok, F.lit("bad_position"))
     )
-    geography = F.when(reason.isNull(), parts)
-    vertices = F.aggregate(
-        geography, F.lit(0).cast("bigint"), lambda acc, part: acc + F.aggregate(
-            part, F.lit(0).cast("bigint"), lambda a, ring: a + F.size(ring)
-        )
-    )
-    return F.struct(
+    step4 = step3.select(*base, "_num", reason.alias("reason"))
+    geography = F.when(F.col("reason").isNull(), F.col("_num"))
+    vertices = F.size(F.flatten(F.flatten(F.col("_num")))).cast("bigint")
+    out = step4.select(
+        *base,
         geography.alias("geography"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), vertices).alias("vertex_count"),
+        "reason",
+        F.when(F.col("reason").isNull(), vertices).alias("vertex_count"),
     )
+    return out
 
 
 def geography_to_geojson(geography: Column | str) -> Column:
@@ -123,19 +130,22 @@ def point_to_geojson(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
-def centroid(geography: Column | str) -> Column:
-    """Planar area-weighted centroid: ``struct<lon, lat, area>`` in degrees.
+def with_centroid(df: DataFrame, geography: str = "geography") -> DataFrame:
+    """Add ``centroid_lon``, ``centroid_lat`` and ``area_sq_deg`` of a geography.
 
-    Each ring's shoelace sums are taken after shifting to the first vertex,
-    which keeps the cross products small.  The first ring of each part adds
-    its absolute area and later rings (holes) subtract theirs whatever the
-    winding.  A total area of 0 falls back to the mean of the first rings'
-    positions, closing positions excluded.
+    Planar area-weighted centroid in degrees.  Each ring's shoelace sums are
+    taken after shifting to the first vertex, which keeps the cross products
+    small.  The first ring of each part adds its absolute area and later
+    rings (holes) subtract theirs whatever the winding.  A total area of 0
+    falls back to the mean of the first rings' positions, closing positions
+    excluded.  NULL geographies give NULLs.  Stages are separate projections
+    so the lambdas read plain columns.
     """
-    g = _col(geography)
+    base = df.columns
+    g = F.col(geography)
     origin = F.get(F.get(F.get(g, 0), 0), 0)
-    x0 = F.get(origin, 0)
-    y0 = F.get(origin, 1)
+    step1 = df.select(*base, F.get(origin, 0).alias("_x0"), F.get(origin, 1).alias("_y0"))
+    x0, y0 = F.col("_x0"), F.col("_y0")
 
     def ring_sums(ring: Column) -> Column:
         edges = F.zip_with(
@@ -158,22 +168,21 @@ def centroid(geography: Column | str) -> Column:
             ),
         )
 
-    # Each ring as (sign, doubled area, first moments); sign +1 for outer rings.
-    rings = F.flatten(
-        F.transform(
-            g,
-            lambda part: F.transform(
-                part,
-                lambda ring, j: F.struct(
-                    F.when(j == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("s"),
-                    ring_sums(ring).alias("t"),
-                ),
-            ),
-        )
-    )
-    # Signed area weight w = s*|a2|/2; w * ring centroid = s*sign(a2)*moment/6.
+    # Signed area weight w = s*|a2|/2 (s = +1 for a part's first ring, -1
+    # for holes); w times the ring centroid equals s*sign(a2)*moment/6.
     totals = F.aggregate(
-        rings,
+        F.flatten(
+            F.transform(
+                g,
+                lambda part: F.transform(
+                    part,
+                    lambda ring, j: F.struct(
+                        F.when(j == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("s"),
+                        ring_sums(ring).alias("t"),
+                    ),
+                ),
+            )
+        ),
         F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
         lambda acc, r: F.struct(
             (acc["w"] + r["s"] * F.abs(r["t"]["a2"]) / 2).alias("w"),
@@ -181,19 +190,23 @@ def centroid(geography: Column | str) -> Column:
             (acc["my"] + r["s"] * F.signum(r["t"]["a2"]) * r["t"]["cy"] / 6).alias("my"),
         ),
     )
-    first_rings = F.flatten(F.transform(g, lambda part: F.slice(F.get(part, 0), 1, F.size(F.get(part, 0)) - 1)))
     mean = F.aggregate(
-        first_rings,
+        F.flatten(F.transform(g, lambda part: F.slice(F.get(part, 0), 1, F.size(F.get(part, 0)) - 1))),
         F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"), F.lit(0).alias("n")),
         lambda acc, p: F.struct(
             (acc["x"] + F.get(p, 0)).alias("x"), (acc["y"] + F.get(p, 1)).alias("y"), (acc["n"] + 1).alias("n")
         ),
     )
-    w = totals["w"]
-    lon = F.when(w != 0, x0 + totals["mx"] / w).otherwise(mean["x"] / mean["n"])
-    lat = F.when(w != 0, y0 + totals["my"] / w).otherwise(mean["y"] / mean["n"])
-    return F.when(
-        g.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat"), w.alias("area"))
+    step2 = step1.select(*base, "_x0", "_y0", totals.alias("_t"), mean.alias("_m"))
+    w = F.col("_t.w")
+    lon = F.when(w != 0, x0 + F.col("_t.mx") / w).otherwise(F.col("_m.x") / F.col("_m.n"))
+    lat = F.when(w != 0, y0 + F.col("_t.my") / w).otherwise(F.col("_m.y") / F.col("_m.n"))
+    has = g.isNotNull()
+    return step2.select(
+        *base,
+        F.when(has, lon).alias("centroid_lon"),
+        F.when(has, lat).alias("centroid_lat"),
+        F.when(has, w).alias("area_sq_deg"),
     )
 
 

@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.operators import quality, timeseries
-from sitescope.plans import contracts, layers, maintenance, monitoring, reporting
+from sitescope.operators import quality, spatial, timeseries
+from sitescope.plans import analysis, category_model, contracts, layers, maintenance, monitoring, reporting
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import Run
 from sitescope.sources import store
@@ -359,3 +359,165 @@ def clustered_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     laid_out = maintenance.clustered_layout(run.mart, "state", ["county", "opportunity_tier", "census_block_group"])
     return run.write(laid_out, "clustered_mart", partition_by=["state"])
+
+
+# Nationwide and multi-region --------------------------------------------------
+
+NATIONWIDE_RADII = (402, 804, 1609, 3218)
+
+
+def _all_centroids(run: Run) -> DataFrame:
+    return mart_plan.area_centroids(run.parsed_boundaries)
+
+
+def multi_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart over every county, facilities from all places, stored as a table."""
+    run = Run(spark, data_dir)
+    return run.write(mart_plan.build_mart(run.all_demand, run.all_facilities, run.cfg), "multi_region_mart")
+
+
+def county_top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten areas per county of the all-region mart."""
+    return analysis.county_top(Run(spark, data_dir).multi_region_mart)
+
+
+def county_accessibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County scorecard of the all-region mart."""
+    return analysis.county_summary(Run(spark, data_dir).multi_region_mart)
+
+
+def radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct facilities within 402, 804, 1609 and 3218 m of every area nationwide."""
+    run = Run(spark, data_dir)
+    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    cover = mart_plan.coverage(located, run.all_facilities, tuple(float(r) for r in NATIONWIDE_RADII), nearest=False)
+    counts = located.select("census_block_group").join(cover, "census_block_group", "left")
+    return counts.select(
+        "census_block_group",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r).alias("radius_meters"),
+                        F.coalesce(F.col(f"within_{i}"), F.lit(0)).cast("bigint").alias("facilities"),
+                    )
+                    for i, r in enumerate(NATIONWIDE_RADII)
+                ]
+            )
+        ),
+    )
+
+
+def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest facility of every area nationwide, with no distance cap."""
+    run = Run(spark, data_dir)
+    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    best = spatial.nearest_facility(located, mart_plan.facility_points(run.all_facilities), payload=mart_plan.FACILITY_PAYLOAD)
+    return located.select("census_block_group").join(best, "census_block_group", "left").select(
+        "census_block_group", "place_id", "display_name", "gym_type", F.col("distance_m").alias("distance_meters")
+    )
+
+
+def k_nearest_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest distinct facilities of every area nationwide."""
+    run = Run(spark, data_dir)
+    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    ranked = spatial.k_nearest(located, mart_plan.facility_points(run.all_facilities), 5)
+    return ranked.select("census_block_group", F.col("rank").cast("int"), "place_id", F.col("distance_m").alias("distance_meters"))
+
+
+def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region area and facility pairs within one mile, found through the grid join."""
+    run = Run(spark, data_dir)
+    return analysis.radius_pairs(mart_plan.locate(run.demand), run.facilities, run.cfg.outer_radius_m)
+
+
+def distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region area against every facility id, one distance per pair."""
+    run = Run(spark, data_dir)
+    return analysis.distance_matrix(mart_plan.locate(run.demand), run.facilities)
+
+
+def facility_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas, residents and high-demand areas within one mile of each facility."""
+    run = Run(spark, data_dir)
+    return analysis.facility_catchment(run.demand, run.facilities, run.cfg.outer_radius_m)
+
+
+def category_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the region's areas by eat-and-drink places."""
+    run = Run(spark, data_dir)
+    places = analysis.category_places(run.staged_places, "eat_and_drink", run.cfg)
+    return analysis.category_accessibility(run.demand, places, "eat_and_drink", run.cfg)
+
+
+def nearest_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents and areas by the type of their nearest facility."""
+    return analysis.nearest_type_share(Run(spark, data_dir).mart)
+
+
+def oversized_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas more than ten times their county's median area."""
+    run = Run(spark, data_dir)
+    return analysis.oversized_areas(_all_centroids(run), run.src.block_groups(["census_block_group", "state", "county"]))
+
+
+COVERAGE_DISTANCES = (402, 804, 1609, 3218)
+
+
+def coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of residents whose nearest facility is within each distance."""
+    return analysis.coverage_curve(Run(spark, data_dir).mart, COVERAGE_DISTANCES)
+
+
+def edge_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much cutting facilities at the box undercounts areas near its edge."""
+    run = Run(spark, data_dir)
+    return analysis.edge_undercount(run.mart, run.all_facilities, run.cfg)
+
+
+def refreshed_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rebuilt with each area's latest demographics from the feed, stored."""
+    run = Run(spark, data_dir)
+    return run.stored("refreshed_mart", lambda: _refreshed(run))
+
+
+def _refreshed(run: Run) -> DataFrame:
+    latest = monitoring.latest_demographics(run.src.demographic_updates())
+    demand = analysis.refreshed_demand(run.staged_areas, run.staged_demographics, latest, run.cfg)
+    return mart_plan.build_mart(demand, run.facilities, run.cfg)
+
+
+def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas whose tier or underserved flag changes with the latest demographics."""
+    run = Run(spark, data_dir)
+    return analysis.tier_changes(run.mart, refreshed_mart(spark, data_dir))
+
+
+def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new sites chosen greedily by uncovered underserved residents within a mile."""
+    run = Run(spark, data_dir)
+    return analysis.greedy_site_selection(run.mart, run.cfg.outer_radius_m, 5)
+
+
+def demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population-weighted clusters of underserved areas across all regions."""
+    return analysis.demand_clusters(Run(spark, data_dir).multi_region_mart, k=8)
+
+
+def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct places per lower-cased basic category."""
+    places = Run(spark, data_dir).src.places(["id", "basic_category"])
+    return places.groupBy(F.lower("basic_category").alias("basic_category")).agg(
+        F.approx_count_distinct("id", 0.01).alias("approx_places")
+    )
+
+
+def facility_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the name-based fitness classifier, store it and its hold-out metrics, score uncategorised places."""
+    run = Run(spark, data_dir)
+    places = run.src.places(["id", "names", "categories", "basic_category"])
+    model, metrics = category_model.train(places, run.cfg)
+    model.write().overwrite().save(f"{run.root}/facility_category_model/{store.new_version()}")
+    run.write(metrics, "facility_category_metrics")
+    return category_model.score_uncategorised(model, places)

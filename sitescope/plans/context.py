@@ -39,17 +39,20 @@ class Run:
         self.root = table_root(spark, location, cfg)
 
     # Staged models -----------------------------------------------------
+    # Parsed boundaries are materialised once per run in the checkpoint
+    # directory: every distance job starts from them, and a plan that kept
+    # the parse inline would repeat the JSON work in each consumer.
     @cached_property
     def staged_areas(self) -> DataFrame:
-        return staging.stage_areas(self.src.block_groups(), self.cfg)
+        return staging.stage_areas(self.src.block_groups(), self.cfg).checkpoint(eager=True)
 
     @cached_property
     def all_areas(self) -> DataFrame:
-        return staging.stage_areas(self.src.block_groups(), None)
+        return staging.stage_areas(self.src.block_groups(), None).checkpoint(eager=True)
 
     @cached_property
     def parsed_boundaries(self) -> DataFrame:
-        return staging.parse_boundaries(self.src.block_groups())
+        return staging.parse_boundaries(self.src.block_groups()).checkpoint(eager=True)
 
     @cached_property
     def staged_demographics(self) -> DataFrame:

@@ -37,9 +37,10 @@ def interpolate_color(value: Column, vmin: Column, vmax: Column, stops=SCORE_STO
 
 def choropleth_layer(filtered: DataFrame, domain: DataFrame, metric: str = "opportunity_score") -> DataFrame:
     """Fill colour per filtered area from ``metric`` over its domain row."""
-    bounds = domain.filter(F.col("metric") == metric)
-    vmin = bounds.select("vmin").scalar()
-    vmax = bounds.select("vmax").scalar()
+    # The domain is one row per metric: read its two bounds once.
+    row = domain.filter(F.col("metric") == metric).select("vmin", "vmax").first()
+    vmin = F.lit(row["vmin"] if row else None).cast("double")
+    vmax = F.lit(row["vmax"] if row else None).cast("double")
     return filtered.select(
         "census_block_group",
         F.col(metric).cast("double").alias("metric_value"),

@@ -22,16 +22,8 @@ FACILITY_PAYLOAD = ["display_name", "gym_type"]
 
 def area_centroids(parsed: DataFrame, key: str = "census_block_group") -> DataFrame:
     """Centroid and planar area (square degrees) of every valid geography."""
-    return (
-        parsed.filter(F.col("geography").isNotNull())
-        .select(key, geo.centroid("geography").alias("_c"))
-        .select(
-            key,
-            F.col("_c.lon").alias("centroid_lon"),
-            F.col("_c.lat").alias("centroid_lat"),
-            F.col("_c.area").alias("area_sq_deg"),
-        )
-    )
+    valid = parsed.filter(F.col("geography").isNotNull()).select(key, "geography")
+    return geo.with_centroid(valid).select(key, "centroid_lon", "centroid_lat", "area_sq_deg")
 
 
 def facility_points(facilities: DataFrame) -> DataFrame:

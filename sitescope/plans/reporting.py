@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.functions import geo
+from sitescope.operators.stats import exact_percentiles
 
 EXTRACT_COLUMNS = [
     "census_block_group", "state", "county", "geometry", "geometry_json", "total_population",
@@ -130,20 +131,22 @@ def top_opportunities(filtered: DataFrame, k: int = 10) -> DataFrame:
 def metric_domain(filtered: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Colour-scale bounds per metric: score 5th-95th percentile, others 0 to max.
 
-    The exact percentile interpolates between order statistics at p*(n-1);
-    ``approximate`` uses ``percentile_approx`` instead, whose memory does not
-    grow with the number of rows.
+    The exact percentile interpolates between order statistics at p*(n-1)
+    (see ``exact_percentiles``); ``approximate`` uses ``percentile_approx``
+    alone, one pass with a fixed-size sketch.
     """
-    score = F.col("opportunity_score")
     if approximate:
-        q = F.percentile_approx(score, [0.05, 0.95], accuracy)
+        q = filtered.agg(F.percentile_approx("opportunity_score", [0.05, 0.95], accuracy).alias("q")).first()["q"]
+        bounds = q if q is not None else [None, None]
     else:
-        q = F.percentile(score, F.array(F.lit(0.05), F.lit(0.95)))
+        q = exact_percentiles(filtered, "opportunity_score", [0.05, 0.95], accuracy=accuracy).first()
+        bounds = [q["p0"], q["p1"]] if q is not None else [None, None]
+    # The percentiles are one row; they enter the result as literals.
+    lo, hi = F.lit(bounds[0]), F.lit(bounds[1])
     row = filtered.agg(
-        q.alias("q"),
         F.max("gyms_within_half_mile").cast("double").alias("max_inner"),
         F.max("distance_to_nearest_gym_miles").alias("max_miles"),
-    )
+    ).select(lo.cast("double").alias("q0"), hi.cast("double").alias("q1"), "max_inner", "max_miles")
 
     def zero_or_null(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), F.lit(0.0))
@@ -153,8 +156,8 @@ def metric_domain(filtered: DataFrame, approximate: bool = False, accuracy: int
             F.array(
                 F.struct(
                     F.lit("opportunity_score").alias("metric"),
-                    F.get("q", 0).cast("double").alias("vmin"),
-                    F.get("q", 1).cast("double").alias("vmax"),
+                    F.col("q0").alias("vmin"),
+                    F.col("q1").alias("vmax"),
                 ),
                 F.struct(
                     F.lit("gyms_within_half_mile").alias("metric"),

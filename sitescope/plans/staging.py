@@ -22,16 +22,7 @@ def parse_boundaries(block_groups: DataFrame) -> DataFrame:
     key alone keeps one of each; the partial aggregate runs before the
     shuffle, so a key copied many times costs one row per task.
     """
-    return (
-        block_groups.dropDuplicates(["census_block_group"])
-        .withColumn("_parsed", geo.parse_geojson("geometry"))
-        .select(
-            *block_groups.columns,
-            F.col("_parsed.geography").alias("geography"),
-            F.col("_parsed.reason").alias("reason"),
-            F.col("_parsed.vertex_count").alias("vertex_count"),
-        )
-    )
+    return geo.parse_geojson(block_groups.dropDuplicates(["census_block_group"]), "geometry")
 
 
 def region_areas(block_groups: DataFrame, cfg: AnalysisConfig = DEFAULTS) -> DataFrame:
