@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql.window import Window
 
 from sitescope.operators.timeseries import latest_per_key
@@ -45,7 +45,7 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, target_path: str) -
     row per key.
     """
     cols = FEED_COLUMNS
-    delta_schema = StructType([*feed.select(*cols).schema.fields]).add(BATCH, "string")
+    delta_schema = StructType([*feed.select(*cols).schema.fields]).add(BATCH, StringType())
     existing = _read_deltas(spark, target_path, delta_schema)
     rows = feed.withColumn(BATCH, batch_name())
     start = None
