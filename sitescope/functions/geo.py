@@ -130,7 +130,7 @@ def point_to_geojson(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
-def with_centroid(df: DataFrame, geography: str = "geography") -> DataFrame:
+def with_centroid(df: DataFrame, geography: str = "geography", *, materialize: bool = True) -> DataFrame:
     """Add ``centroid_lon``, ``centroid_lat`` and ``area_sq_deg`` of a geography.
 
     Planar area-weighted centroid in degrees.  Each ring's shoelace sums are
@@ -139,7 +139,9 @@ def with_centroid(df: DataFrame, geography: str = "geography") -> DataFrame:
     rings (holes) subtract theirs whatever the winding.  A total area of 0
     falls back to the mean of the first rings' positions, closing positions
     excluded.  NULL geographies give NULLs.  Stages are separate projections
-    so the lambdas read plain columns.
+    so the lambdas read plain columns.  With ``materialize`` the result is
+    checkpointed: every distance test reads the centroid, and a plan that
+    kept it inline would evaluate the per-polygon lambdas once per pair.
     """
     base = df.columns
     g = F.col(geography)
@@ -202,12 +204,13 @@ def with_centroid(df: DataFrame, geography: str = "geography") -> DataFrame:
     lon = F.when(w != 0, x0 + F.col("_t.mx") / w).otherwise(F.col("_m.x") / F.col("_m.n"))
     lat = F.when(w != 0, y0 + F.col("_t.my") / w).otherwise(F.col("_m.y") / F.col("_m.n"))
     has = g.isNotNull()
-    return step2.select(
+    out = step2.select(
         *base,
         F.when(has, lon).alias("centroid_lon"),
         F.when(has, lat).alias("centroid_lat"),
         F.when(has, w).alias("area_sq_deg"),
     )
+    return out.checkpoint(eager=True) if materialize else out
 
 
 def haversine_m(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:

@@ -23,42 +23,42 @@ from sitescope.sources import store
 
 def staged_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's block groups with boundaries parsed from GeoJSON."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.staged_areas.createOrReplaceTempView("staged_areas")
     return spark.table("staged_areas")
 
 
 def staged_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One demographic row per block group from the three census tables."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.staged_demographics.createOrReplaceTempView("staged_demographics")
     return spark.table("staged_demographics")
 
 
 def staged_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat places inside the region's bounding box."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.staged_places.createOrReplaceTempView("staged_places")
     return spark.table("staged_places")
 
 
 def fitness_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open fitness facilities in the box, with display name and type."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.facilities.createOrReplaceTempView("fitness_facilities")
     return spark.table("fitness_facilities")
 
 
 def area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Populated region areas with demand score and high-demand flag."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.demand.createOrReplaceTempView("area_demand")
     return spark.table("area_demand")
 
 
 def parsed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boundary validated and parsed; invalid rows go to a quarantine table."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     parsed = spark_checkpointed(run.parsed_boundaries)
     run.write(
         parsed.filter(F.col("reason").isNotNull()).select(
@@ -75,13 +75,13 @@ def spark_checkpointed(df: DataFrame) -> DataFrame:
 
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid and planar area of every valid boundary, any state."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return mart_plan.area_centroids(run.parsed_boundaries)
 
 
 def outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline vertices of each region area: first part's outer ring, as lat/lon."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return (
         run.staged_areas.filter(F.col("geography").isNotNull())
         .select("census_block_group", F.posexplode(F.get(F.get("geography", 0), 0)).alias("vertex_index", "pos"))
@@ -98,7 +98,7 @@ def outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accessibility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the accessibility mart of the region, replacing the last build."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.publish_views()
     return run.write(mart_plan.build_mart(run.demand, run.facilities, run.cfg), "accessibility_mart")
 
@@ -107,7 +107,7 @@ def accessibility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty flat columns of the stored mart, geometry as GeoJSON, best score first."""
-    return reporting.mart_extract(Run(spark, data_dir).mart)
+    return reporting.mart_extract(Run.of(spark, data_dir).mart)
 
 
 def _filtered(run: Run, **params) -> DataFrame:
@@ -119,55 +119,55 @@ def _filtered(run: Run, **params) -> DataFrame:
 
 def explore_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard filter with its defaults: all tiers, any population, any distance, exclusions on."""
-    return _filtered(Run(spark, data_dir))
+    return _filtered(Run.of(spark, data_dir))
 
 
 def exclude_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart without the areas listed in the exclusion table."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return reporting.exclude_areas(run.mart, run.src.area_exclusions(["census_block_group"]))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of the default filtered view."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return reporting.kpi_summary(_filtered(run), run.mart)
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas, residents and mean score per tier of the default filtered view."""
-    return reporting.tier_summary(_filtered(Run(spark, data_dir)))
+    return reporting.tier_summary(_filtered(Run.of(spark, data_dir)))
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas and residents per accessibility rating of the default filtered view."""
-    return reporting.rating_summary(_filtered(Run(spark, data_dir)))
+    return reporting.rating_summary(_filtered(Run.of(spark, data_dir)))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges for the filter controls from the unfiltered mart."""
-    return reporting.filter_domains(Run(spark, data_dir).mart)
+    return reporting.filter_domains(Run.of(spark, data_dir).mart)
 
 
 def metric_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact colour-scale bounds of each map metric over the default filtered view."""
-    return reporting.metric_domain(_filtered(Run(spark, data_dir)))
+    return reporting.metric_domain(_filtered(Run.of(spark, data_dir)))
 
 
 def metric_domain_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour-scale bounds with an approximate score percentile, for very large marts."""
-    return reporting.metric_domain(_filtered(Run(spark, data_dir)), approximate=True)
+    return reporting.metric_domain(_filtered(Run.of(spark, data_dir)), approximate=True)
 
 
 def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill colour of each filtered area from its opportunity score."""
-    filtered = _filtered(Run(spark, data_dir))
+    filtered = _filtered(Run.of(spark, data_dir))
     return layers.choropleth_layer(filtered, reporting.metric_domain(filtered))
 
 
 def feature_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map features of the filtered areas and all facilities, stored as JSON lines."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     features = layers.feature_layer(_filtered(run), run.facilities)
     path = store.write_table_as(features, run.root, "feature_layer", "json")
     return spark.read.schema(features.schema).json(path)
@@ -175,7 +175,7 @@ def feature_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best filtered areas by opportunity score."""
-    return reporting.top_opportunities(_filtered(Run(spark, data_dir)))
+    return reporting.top_opportunities(_filtered(Run.of(spark, data_dir)))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary and top ten are all computed from that snapshot and stored next
     to the tier summary that is returned.
     """
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     snapshot = _filtered(
         run, tiers=["High Opportunity", "Medium Opportunity"], min_population=1000, max_miles=1.0
     ).checkpoint(eager=True)
@@ -197,14 +197,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's id, display name, type and coordinates."""
-    return Run(spark, data_dir).facilities.select("place_id", "display_name", "gym_type", "longitude", "latitude")
+    return Run.of(spark, data_dir).facilities.select("place_id", "display_name", "gym_type", "longitude", "latitude")
 
 
 # Data quality ---------------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38 column tests over the staged models, facilities, demand and mart."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return quality.quality_report(
         [
             (run.staged_areas, contracts.STAGED_AREAS),
@@ -219,20 +219,20 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every top-level column of every source table."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     parts = [quality.null_counts(run.src.read(t), t) for t in contracts.SOURCE_TABLES]
     return _union(parts)
 
 
 def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated key values of the source tables, and whether their rows differ."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return _union([quality.repeated_keys(run.src.read(t), t, k) for t, k in contracts.SOURCE_KEYS])
 
 
 def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the accepted lists of categorical source columns."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return _union(
         [
             quality.unaccepted_values(run.src.read(t, [c]), t, c, values)
@@ -243,7 +243,7 @@ def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose block-group key has no boundary row."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     parents = run.src.block_groups(["census_block_group"])
     return _union(
         [
@@ -264,22 +264,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pass rate and failing rows per target and model."""
-    return monitoring.quality_trend(Run(spark, data_dir).src.test_results())
+    return monitoring.quality_trend(Run.of(spark, data_dir).src.test_results())
 
 
 def latest_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state and failing streak of every data test."""
-    return monitoring.latest_test_status(Run(spark, data_dir).src.test_results())
+    return monitoring.latest_test_status(Run.of(spark, data_dir).src.test_results())
 
 
 def test_runtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily execution time of the data tests per target and model."""
-    return monitoring.test_runtime_trend(Run(spark, data_dir).src.test_results())
+    return monitoring.test_runtime_trend(Run.of(spark, data_dir).src.test_results())
 
 
 def update_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose delivered change volume spikes or drops against the trailing week."""
-    feed = Run(spark, data_dir).src.demographic_updates(["ingested_at"])
+    feed = Run.of(spark, data_dir).src.demographic_updates(["ingested_at"])
     return timeseries.daily_volume_anomalies(feed, "ingested_at")
 
 
@@ -288,7 +288,7 @@ FRESHNESS_AS_OF = datetime(2025, 8, 1, tzinfo=timezone.utc)
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours since the newest data in each source time column, against one day."""
-    src = Run(spark, data_dir).src
+    src = Run.of(spark, data_dir).src
     return monitoring.source_freshness(
         [
             ("demographic_updates", "updated_at", src.demographic_updates(["updated_at"])),
@@ -302,12 +302,12 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed reduced to one latest row per block-group key."""
-    return monitoring.latest_demographics(Run(spark, data_dir).src.demographic_updates())
+    return monitoring.latest_demographics(Run.of(spark, data_dir).src.demographic_updates())
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of arrived change files, stored so a restarted load sees what was taken."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return run.write(monitoring.ingest_manifest(run.src.demographic_updates()), "ingest_manifest")
 
 
@@ -315,7 +315,7 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental per-key load of the change feed, taking only rows newer than the target."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return maintenance.incremental_upsert(spark, run.src.demographic_updates(), f"{run.root}/demographics_upsert")
 
 
@@ -324,7 +324,7 @@ RETENTION_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 def demographic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed without changes older than 365 days, stored as a new version."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     kept = maintenance.apply_retention(run.src.demographic_updates(), "updated_at", RETENTION_AS_OF, 365)
     return run.write(kept, "demographic_updates_retained")
 
@@ -335,7 +335,7 @@ CONTACT_SALT = "k7q2:"
 
 def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places with phones and address text replaced by salted digests."""
-    return maintenance.mask_contacts(Run(spark, data_dir).src.places(), CONTACT_SALT)
+    return maintenance.mask_contacts(Run.of(spark, data_dir).src.places(), CONTACT_SALT)
 
 
 def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     appear, dropped ones go) and written as a new version; the drift report
     is returned.
     """
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     feed = run.src.demographic_updates()
     target = run.stored("latest_demographics", lambda: monitoring.latest_demographics(feed))
     newest = feed.agg(F.max("source_file")).scalar()
@@ -356,7 +356,7 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart written partitioned by state, rows ordered by county, tier and key."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     laid_out = maintenance.clustered_layout(run.mart, "state", ["county", "opportunity_tier", "census_block_group"])
     return run.write(laid_out, "clustered_mart", partition_by=["state"])
 
@@ -372,24 +372,24 @@ def _all_centroids(run: Run) -> DataFrame:
 
 def multi_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over every county, facilities from all places, stored as a table."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return run.write(mart_plan.build_mart(run.all_demand, run.all_facilities, run.cfg), "multi_region_mart")
 
 
 def county_top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten areas per county of the all-region mart."""
-    return analysis.county_top(Run(spark, data_dir).multi_region_mart)
+    return analysis.county_top(Run.of(spark, data_dir).multi_region_mart)
 
 
 def county_accessibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """County scorecard of the all-region mart."""
-    return analysis.county_summary(Run(spark, data_dir).multi_region_mart)
+    return analysis.county_summary(Run.of(spark, data_dir).multi_region_mart)
 
 
 def radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct facilities within 402, 804, 1609 and 3218 m of every area nationwide."""
-    run = Run(spark, data_dir)
-    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    run = Run.of(spark, data_dir)
+    located = _all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat")
     cover = mart_plan.coverage(located, run.all_facilities, tuple(float(r) for r in NATIONWIDE_RADII), nearest=False)
     counts = located.select("census_block_group").join(cover, "census_block_group", "left")
     return counts.select(
@@ -410,8 +410,8 @@ def radius_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest facility of every area nationwide, with no distance cap."""
-    run = Run(spark, data_dir)
-    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    run = Run.of(spark, data_dir)
+    located = _all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat")
     best = spatial.nearest_facility(located, mart_plan.facility_points(run.all_facilities), payload=mart_plan.FACILITY_PAYLOAD)
     return located.select("census_block_group").join(best, "census_block_group", "left").select(
         "census_block_group", "place_id", "display_name", "gym_type", F.col("distance_m").alias("distance_meters")
@@ -420,45 +420,45 @@ def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_nearest_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest distinct facilities of every area nationwide."""
-    run = Run(spark, data_dir)
-    located = spatial._checkpoint(_all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat"))
+    run = Run.of(spark, data_dir)
+    located = _all_centroids(run).select("census_block_group", "centroid_lon", "centroid_lat")
     ranked = spatial.k_nearest(located, mart_plan.facility_points(run.all_facilities), 5)
     return ranked.select("census_block_group", F.col("rank").cast("int"), "place_id", F.col("distance_m").alias("distance_meters"))
 
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region area and facility pairs within one mile, found through the grid join."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.radius_pairs(mart_plan.locate(run.demand), run.facilities, run.cfg.outer_radius_m)
 
 
 def distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region area against every facility id, one distance per pair."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.distance_matrix(mart_plan.locate(run.demand), run.facilities)
 
 
 def facility_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas, residents and high-demand areas within one mile of each facility."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.facility_catchment(run.demand, run.facilities, run.cfg.outer_radius_m)
 
 
 def category_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of the region's areas by eat-and-drink places."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     places = analysis.category_places(run.staged_places, "eat_and_drink", run.cfg)
     return analysis.category_accessibility(run.demand, places, "eat_and_drink", run.cfg)
 
 
 def nearest_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents and areas by the type of their nearest facility."""
-    return analysis.nearest_type_share(Run(spark, data_dir).mart)
+    return analysis.nearest_type_share(Run.of(spark, data_dir).mart)
 
 
 def oversized_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas more than ten times their county's median area."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.oversized_areas(_all_centroids(run), run.src.block_groups(["census_block_group", "state", "county"]))
 
 
@@ -467,18 +467,18 @@ COVERAGE_DISTANCES = (402, 804, 1609, 3218)
 
 def coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of residents whose nearest facility is within each distance."""
-    return analysis.coverage_curve(Run(spark, data_dir).mart, COVERAGE_DISTANCES)
+    return analysis.coverage_curve(Run.of(spark, data_dir).mart, COVERAGE_DISTANCES)
 
 
 def edge_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cutting facilities at the box undercounts areas near its edge."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.edge_undercount(run.mart, run.all_facilities, run.cfg)
 
 
 def refreshed_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rebuilt with each area's latest demographics from the feed, stored."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return run.stored("refreshed_mart", lambda: _refreshed(run))
 
 
@@ -490,24 +490,24 @@ def _refreshed(run: Run) -> DataFrame:
 
 def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose tier or underserved flag changes with the latest demographics."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.tier_changes(run.mart, refreshed_mart(spark, data_dir))
 
 
 def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new sites chosen greedily by uncovered underserved residents within a mile."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     return analysis.greedy_site_selection(run.mart, run.cfg.outer_radius_m, 5)
 
 
 def demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population-weighted clusters of underserved areas across all regions."""
-    return analysis.demand_clusters(Run(spark, data_dir).multi_region_mart, k=8)
+    return analysis.demand_clusters(Run.of(spark, data_dir).multi_region_mart, k=8)
 
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct places per lower-cased basic category."""
-    places = Run(spark, data_dir).src.places(["id", "basic_category"])
+    places = Run.of(spark, data_dir).src.places(["id", "basic_category"])
     return places.groupBy(F.lower("basic_category").alias("basic_category")).agg(
         F.approx_count_distinct("id", 0.01).alias("approx_places")
     )
@@ -515,7 +515,7 @@ def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the name-based fitness classifier, store it and its hold-out metrics, score uncategorised places."""
-    run = Run(spark, data_dir)
+    run = Run.of(spark, data_dir)
     places = run.src.places(["id", "names", "categories", "basic_category"])
     model, metrics = category_model.train(places, run.cfg)
     model.write().overwrite().save(f"{run.root}/facility_category_model/{store.new_version()}")

@@ -110,8 +110,12 @@ def radius_join(
 
     n_fac = facility_rows if facility_rows is not None else f.count()
     if n_fac * 8 <= broadcast_rows:
-        # Small facility side: broadcast it; cluster areas by key for later groupings.
-        a = a.repartition(area_key).withColumn("_salt", F.lit(0))
+        # Small facility side: broadcast it; cluster areas by key for later
+        # groupings.  The partition count is explicit because the work lies in
+        # the join: a few thousand areas can meet millions of candidates, and
+        # size-based coalescing would fold them into one task.
+        parts = int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        a = a.repartition(parts, area_key).withColumn("_salt", F.lit(0))
         pairs = a.join(F.broadcast(fx), CELL, "inner")
     else:
         area_counts = a.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_na"))
@@ -188,6 +192,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def nearest_facility(
     areas: DataFrame,
     facilities: DataFrame,
@@ -196,13 +207,14 @@ def nearest_facility(
     fac_key: str = "place_id",
     payload: Sequence[str] = (),
     start_radius_m: float = 1609.0,
-    growth: float = 4.0,
+    growth: float = 8.0,
     area_lon: str = "centroid_lon",
     area_lat: str = "centroid_lat",
     fac_lon: str = "longitude",
     fac_lat: str = "latitude",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     task_pairs: int = DEFAULT_TASK_PAIRS,
+    facility_rows: int | None = None,
 ) -> DataFrame:
     """Nearest facility row of every area with coordinates, with no distance cap.
 
@@ -210,17 +222,18 @@ def nearest_facility(
     searched again at ``growth`` times the radius, up to half the Earth's
     circumference, where every facility is in reach.  An area with a facility
     within ``r`` already has its exact nearest, so each round only carries
-    the unresolved rest, materialised in the checkpoint directory.  Returns
-    ``area_key, fac_key, *payload, distance_m``; areas are absent only when
-    there are no facilities at all.
+    the unresolved rest.  Each round is one checkpointed join plus a count of
+    its (small) result.  Returns ``area_key, fac_key, *payload,
+    distance_m``; areas are absent only when there are no facilities at all.
     """
     located = areas.filter(F.col(area_lon).isNotNull() & F.col(area_lat).isNotNull()).select(area_key, area_lon, area_lat)
     facs = facilities.filter(F.col(fac_lon).isNotNull() & F.col(fac_lat).isNotNull()).select(
         fac_key, *payload, fac_lon, fac_lat
     )
-    n_fac = facs.count()
-    schema_cols = [area_key, fac_key, *payload, "distance_m"]
-    if n_fac == 0:
+    out_cols = [area_key, fac_key, *payload, "distance_m"]
+    n_fac = facs.count() if facility_rows is None else facility_rows
+    pending = located.count() if n_fac else 0
+    if pending == 0:
         return located.select(
             area_key,
             F.lit(None).cast("string").alias(fac_key),
@@ -237,18 +250,14 @@ def nearest_facility(
             facility_rows=n_fac,
         )
         best = pairs.groupBy(*PART, area_key).agg(_closest(area_key, fac_key, payload).alias("_b"))
-        best = _checkpoint(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in [fac_key, *payload, "distance_m"]]))
+        best = _checkpoint(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in out_cols[1:]]))
         found.append(best)
-        if radius >= MAX_DISTANCE_M:
-            break
-        remaining = _checkpoint(remaining.join(best.select(area_key), area_key, "left_anti"))
-        if remaining.isEmpty():
+        pending -= best.count()
+        if pending <= 0 or radius >= MAX_DISTANCE_M:
             break
+        remaining = remaining.join(best.select(area_key), area_key, "left_anti")
         radius = min(radius * growth, MAX_DISTANCE_M)
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out.select(*schema_cols)
+    return _union_all(found).select(*out_cols)
 
 
 def k_nearest(
@@ -259,7 +268,7 @@ def k_nearest(
     area_key: str = "census_block_group",
     fac_key: str = "place_id",
     start_radius_m: float = 1609.0,
-    growth: float = 4.0,
+    growth: float = 8.0,
     area_lon: str = "centroid_lon",
     area_lat: str = "centroid_lat",
     fac_lon: str = "longitude",
@@ -277,10 +286,11 @@ def k_nearest(
     """
     located = areas.filter(F.col(area_lon).isNotNull() & F.col(area_lat).isNotNull()).select(area_key, area_lon, area_lat)
     facs = facilities.filter(F.col(fac_lon).isNotNull() & F.col(fac_lat).isNotNull()).select(fac_key, fac_lon, fac_lat)
-    n_fac = facs.count()
-    n_ids = facs.select(fac_key).distinct().count() if n_fac else 0
+    ids = facs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(fac_key).alias("ids")).first()
+    n_fac, n_ids = ids["rows"], ids["ids"]
     out_cols = [area_key, "rank", fac_key, "distance_m"]
-    if n_ids == 0:
+    pending = located.count() if n_ids else 0
+    if pending == 0:
         return located.select(
             area_key, F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias(fac_key),
             F.lit(None).cast("double").alias("distance_m"),
@@ -298,21 +308,21 @@ def k_nearest(
         per_id = nearest_per_id(pairs, area_key, fac_key)
         w = Window.partitionBy(*PART, area_key).orderBy(F.col("distance_m"), F.col(fac_key))
         ranked = per_id.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        settled = per_id.groupBy(*PART, area_key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= need)
         last = radius >= MAX_DISTANCE_M
-        keep = ranked if last else ranked.join(settled.select(area_key), area_key, "left_semi")
+        if last:
+            keep = ranked
+        else:
+            # Settled areas are those whose k-th ranked id exists in reach.
+            settled = ranked.filter(F.col("rank") == need).select(area_key)
+            keep = ranked.join(settled, area_key, "left_semi")
         keep = _checkpoint(keep.select(*out_cols))
         found.append(keep)
-        if last:
-            break
-        remaining = _checkpoint(remaining.join(keep.select(area_key).distinct(), area_key, "left_anti"))
-        if remaining.isEmpty():
+        pending -= keep.filter(F.col("rank") == 1).count()
+        if pending <= 0 or last:
             break
+        remaining = remaining.join(keep.select(area_key), area_key, "left_anti")
         radius = min(radius * growth, MAX_DISTANCE_M)
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out.select(*out_cols)
+    return _union_all(found).select(*out_cols)
 
 
 def radius_counts(

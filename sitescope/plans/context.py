@@ -28,8 +28,16 @@ def table_root(spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULT
     return f"{store.warehouse_root(spark)}/sitescope/{tag}-{digest}"
 
 
+_RUNS: dict[tuple[str, str, AnalysisConfig], "Run"] = {}
+
+
 class Run:
-    """Sources, staged models and stored tables of one location and config."""
+    """Sources, staged models and stored tables of one location and config.
+
+    ``Run.of`` returns one instance per Spark application, location and
+    config, so the staged models are built once and every job of the
+    application reuses them, as the views of one build would be.
+    """
 
     def __init__(self, spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULTS):
         self.spark = spark
@@ -38,6 +46,13 @@ class Run:
         self.src = Sources(spark, location)
         self.root = table_root(spark, location, cfg)
 
+    @classmethod
+    def of(cls, spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULTS) -> "Run":
+        key = (spark.sparkContext.applicationId, location, cfg)
+        if key not in _RUNS:
+            _RUNS[key] = cls(spark, location, cfg)
+        return _RUNS[key]
+
     # Staged models -----------------------------------------------------
     # Parsed boundaries are materialised once per run in the checkpoint
     # directory: every distance job starts from them, and a plan that kept
@@ -73,22 +88,24 @@ class Run:
         """Every place with a point, no box."""
         return staging.stage_places(self.src.places(staging.PLACE_COLUMNS), None)
 
+    # Facilities and demand feed several jobs each; they are materialised
+    # once instead of re-scanning the places feed and re-joining the census.
     @cached_property
     def facilities(self) -> DataFrame:
-        return staging.select_facilities(self.staged_places, self.cfg)
+        return staging.select_facilities(self.staged_places, self.cfg).checkpoint(eager=True)
 
     @cached_property
     def all_facilities(self) -> DataFrame:
         """Open facilities of the category anywhere, not cut at the box."""
-        return staging.select_facilities(self.all_places, self.cfg)
+        return staging.select_facilities(self.all_places, self.cfg).checkpoint(eager=True)
 
     @cached_property
     def demand(self) -> DataFrame:
-        return staging.demand_metrics(self.staged_areas, self.staged_demographics, self.cfg)
+        return staging.demand_metrics(self.staged_areas, self.staged_demographics, self.cfg).checkpoint(eager=True)
 
     @cached_property
     def all_demand(self) -> DataFrame:
-        return staging.demand_metrics(self.all_areas, self.staged_demographics, self.cfg)
+        return staging.demand_metrics(self.all_areas, self.staged_demographics, self.cfg).checkpoint(eager=True)
 
     def publish_views(self) -> None:
         """Expose the staged models as temporary views, without storing them."""

@@ -76,7 +76,8 @@ def coverage(
         return cover
     rest = located.join(cover.select(key), key, "left_anti")
     far = spatial.nearest_facility(
-        rest, facs, area_key=key, payload=FACILITY_PAYLOAD, start_radius_m=outer * 4, **join_opts
+        rest, facs, area_key=key, payload=FACILITY_PAYLOAD, start_radius_m=outer * 8, facility_rows=n_fac,
+        **join_opts,
     )
     far = far.select(
         key,
@@ -116,7 +117,7 @@ def build_mart(demand: DataFrame, facilities: DataFrame, cfg: AnalysisConfig = D
     demand rows at the end.  Areas with no geography or no facilities get
     counts 0 and a NULL nearest facility.
     """
-    located = spatial._checkpoint(locate(demand))
+    located = locate(demand)
     cover = coverage(located, facilities, (cfg.inner_radius_m, cfg.outer_radius_m), **join_opts)
     joined = demand.join(cover, "census_block_group", "left")
     nearest_gym = F.when(
