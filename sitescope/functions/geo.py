@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.config import EARTH_RADIUS_M
+from sitescope.operators import lineage
 
 _HEAD = "type string, coordinates string, _corrupt string"
 _POLYGON = "array<array<array<double>>>"
@@ -58,7 +59,7 @@ def parse_geojson(df: DataFrame, text: str, *, materialize: bool = True) -> Data
         .alias("_num"),
     )
     if materialize:
-        step1 = step1.checkpoint(eager=True)
+        step1 = lineage.materialize(step1)
     gtype = F.col("_h.type")
     coords = F.col("_h.coordinates")
     # Only rows whose numbers did not parse are read again as text, to tell a
@@ -210,7 +211,7 @@ def with_centroid(df: DataFrame, geography: str = "geography", *, materialize: b
         F.when(has, lat).alias("centroid_lat"),
         F.when(has, w).alias("area_sq_deg"),
     )
-    return out.checkpoint(eager=True) if materialize else out
+    return lineage.materialize(out) if materialize else out
 
 
 def haversine_m(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:

@@ -17,6 +17,7 @@ from sitescope.plans import analysis, category_model, contracts, layers, mainten
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import Run
 from sitescope.sources import store
+from sitescope.operators.lineage import materialize
 
 
 # Staged models ------------------------------------------------------------
@@ -59,7 +60,7 @@ def area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boundary validated and parsed; invalid rows go to a quarantine table."""
     run = Run.of(spark, data_dir)
-    parsed = spark_checkpointed(run.parsed_boundaries)
+    parsed = run.parsed_boundaries
     run.write(
         parsed.filter(F.col("reason").isNotNull()).select(
             "census_block_group", "state", "county", F.col("geometry").alias("geometry_json"), "reason"
@@ -69,10 +70,6 @@ def parsed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("census_block_group", F.col("reason").isNull().alias("is_valid"), "reason", "vertex_count", "geography")
 
 
-def spark_checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid and planar area of every valid boundary, any state."""
     run = Run.of(spark, data_dir)
@@ -186,9 +183,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     to the tier summary that is returned.
     """
     run = Run.of(spark, data_dir)
-    snapshot = _filtered(
-        run, tiers=["High Opportunity", "Medium Opportunity"], min_population=1000, max_miles=1.0
-    ).checkpoint(eager=True)
+    snapshot = materialize(
+        _filtered(run, tiers=["High Opportunity", "Medium Opportunity"], min_population=1000, max_miles=1.0)
+    )
     run.write(reporting.kpi_summary(snapshot, run.mart), "dashboard_kpis")
     run.write(reporting.rating_summary(snapshot), "dashboard_ratings")
     run.write(reporting.top_opportunities(snapshot), "dashboard_top")

@@ -36,6 +36,7 @@ from pyspark.sql.window import Window
 
 from sitescope.config import EARTH_RADIUS_M
 from sitescope.functions.geo import earth_xyz, haversine_m
+from sitescope.operators.lineage import materialize
 
 CELL = ["_cx", "_cy", "_cz"]
 PART = [*CELL, "_salt"]
@@ -189,7 +190,7 @@ def _closest(area_key: str, fac_key: str, payload: Sequence[str]) -> Column:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint directory."""
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from sitescope.plans import staging
 from sitescope.plans.mart import build_mart
 from sitescope.sources import store
 from sitescope.sources.readers import Sources
+from sitescope.operators.lineage import materialize
 
 # Tables built by this process, keyed by (application id, table root, name):
 # later jobs of the same run read the stored version instead of rebuilding.
@@ -59,15 +60,15 @@ class Run:
     # the parse inline would repeat the JSON work in each consumer.
     @cached_property
     def staged_areas(self) -> DataFrame:
-        return staging.stage_areas(self.src.block_groups(), self.cfg).checkpoint(eager=True)
+        return materialize(staging.stage_areas(self.src.block_groups(), self.cfg))
 
     @cached_property
     def all_areas(self) -> DataFrame:
-        return staging.stage_areas(self.src.block_groups(), None).checkpoint(eager=True)
+        return materialize(staging.stage_areas(self.src.block_groups(), None))
 
     @cached_property
     def parsed_boundaries(self) -> DataFrame:
-        return staging.parse_boundaries(self.src.block_groups()).checkpoint(eager=True)
+        return materialize(staging.parse_boundaries(self.src.block_groups()))
 
     @cached_property
     def staged_demographics(self) -> DataFrame:
@@ -92,20 +93,20 @@ class Run:
     # once instead of re-scanning the places feed and re-joining the census.
     @cached_property
     def facilities(self) -> DataFrame:
-        return staging.select_facilities(self.staged_places, self.cfg).checkpoint(eager=True)
+        return materialize(staging.select_facilities(self.staged_places, self.cfg))
 
     @cached_property
     def all_facilities(self) -> DataFrame:
         """Open facilities of the category anywhere, not cut at the box."""
-        return staging.select_facilities(self.all_places, self.cfg).checkpoint(eager=True)
+        return materialize(staging.select_facilities(self.all_places, self.cfg))
 
     @cached_property
     def demand(self) -> DataFrame:
-        return staging.demand_metrics(self.staged_areas, self.staged_demographics, self.cfg).checkpoint(eager=True)
+        return materialize(staging.demand_metrics(self.staged_areas, self.staged_demographics, self.cfg))
 
     @cached_property
     def all_demand(self) -> DataFrame:
-        return staging.demand_metrics(self.all_areas, self.staged_demographics, self.cfg).checkpoint(eager=True)
+        return materialize(staging.demand_metrics(self.all_areas, self.staged_demographics, self.cfg))
 
     def publish_views(self) -> None:
         """Expose the staged models as temporary views, without storing them."""
