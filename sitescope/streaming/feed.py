@@ -10,6 +10,7 @@ key, the newest row over all batch directories.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -73,10 +74,18 @@ def ingest_latest(
     return current_latest(spark, output_dir)
 
 
+def _written(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    """All micro-batch outputs so far; empty before the first batch is written."""
+    try:
+        return spark.read.schema(schema).parquet(output_dir)
+    except AnalysisException:  # no micro-batch has produced rows yet
+        return spark.createDataFrame([], schema)
+
+
 def current_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     """Newest row per key over all written micro-batches."""
     schema = StructType([DEMOGRAPHIC_UPDATES[c] for c in FEED_COLUMNS]).add("batch_id", LongType())
-    written = spark.read.schema(schema).parquet(output_dir)
+    written = _written(spark, output_dir, schema)
     return latest_per_key(written, "census_block_group", ["updated_at", "change_id"], FEED_COLUMNS)
 
 
@@ -110,7 +119,7 @@ def hourly_change_counts(
 
 def current_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per hour, the counts of the newest micro-batch that touched it."""
-    written = spark.read.schema(HOURLY_SCHEMA).parquet(output_dir)
+    written = _written(spark, output_dir, StructType.fromDDL(HOURLY_SCHEMA))
     newest = Window.partitionBy("hour_start").orderBy(F.desc("batch_id"))
     return (
         written.withColumn("_n", F.row_number().over(newest))
