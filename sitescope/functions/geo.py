@@ -131,7 +131,9 @@ def point_to_geojson(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
-def with_centroid(df: DataFrame, geography: str = "geography", *, materialize: bool = True) -> DataFrame:
+def with_centroid(
+    df: DataFrame, geography: str = "geography", *, materialize: bool = True, keep_geography: bool = False
+) -> DataFrame:
     """Add ``centroid_lon``, ``centroid_lat`` and ``area_sq_deg`` of a geography.
 
     Planar area-weighted centroid in degrees.  Each ring's shoelace sums are
@@ -147,7 +149,7 @@ def with_centroid(df: DataFrame, geography: str = "geography", *, materialize: b
     base = df.columns
     g = F.col(geography)
     origin = F.get(F.get(F.get(g, 0), 0), 0)
-    step1 = df.select(*base, F.get(origin, 0).alias("_x0"), F.get(origin, 1).alias("_y0"))
+    step1 = df.select(*base, *([] if keep_geography else [g]), F.get(origin, 0).alias("_x0"), F.get(origin, 1).alias("_y0"))
     x0, y0 = F.col("_x0"), F.col("_y0")
 
     def ring_sums(ring: Column) -> Column:
@@ -200,7 +202,7 @@ def with_centroid(df: DataFrame, geography: str = "geography", *, materialize: b
             (acc["x"] + F.get(p, 0)).alias("x"), (acc["y"] + F.get(p, 1)).alias("y"), (acc["n"] + 1).alias("n")
         ),
     )
-    step2 = step1.select(*base, "_x0", "_y0", totals.alias("_t"), mean.alias("_m"))
+    step2 = step1.select(*base, *([] if keep_geography else [g]), "_x0", "_y0", totals.alias("_t"), mean.alias("_m"))
     w = F.col("_t.w")
     lon = F.when(w != 0, x0 + F.col("_t.mx") / w).otherwise(F.col("_m.x") / F.col("_m.n"))
     lat = F.when(w != 0, y0 + F.col("_t.my") / w).otherwise(F.col("_m.y") / F.col("_m.n"))
