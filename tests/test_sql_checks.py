@@ -22,6 +22,9 @@ CASES = [
     ("fitness_facilities", "fitness_facilities"),
     ("relationship_checks", "relationship_checks"),
     ("accepted_values_checks", "accepted_values_checks"),
+    ("staged_places", "staged_places"),
+    ("unique_checks", "unique_checks"),
+    ("not_null_checks", "not_null_checks"),
 ]
 
 
