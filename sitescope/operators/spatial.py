@@ -200,6 +200,15 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _next_radius(radius: float, growth: float, pending: int, n_fac: int, task_pairs: int) -> float:
+    """The next search radius: ``growth`` times larger, or the whole sphere at once
+    when the unresolved areas times all facility copies fit one task's budget,
+    which ends the search exactly in that round."""
+    if pending * n_fac * 8 <= task_pairs:
+        return MAX_DISTANCE_M
+    return min(radius * growth, MAX_DISTANCE_M)
+
+
 def nearest_facility(
     areas: DataFrame,
     facilities: DataFrame,
@@ -257,7 +266,7 @@ def nearest_facility(
         if pending <= 0 or radius >= MAX_DISTANCE_M:
             break
         remaining = remaining.join(best.select(area_key), area_key, "left_anti")
-        radius = min(radius * growth, MAX_DISTANCE_M)
+        radius = _next_radius(radius, growth, pending, n_fac, task_pairs)
     return _union_all(found).select(*out_cols)
 
 
@@ -322,7 +331,7 @@ def k_nearest(
         if pending <= 0 or last:
             break
         remaining = remaining.join(keep.select(area_key), area_key, "left_anti")
-        radius = min(radius * growth, MAX_DISTANCE_M)
+        radius = _next_radius(radius, growth, pending, n_fac, task_pairs)
     return _union_all(found).select(*out_cols)
 
 
