@@ -188,11 +188,6 @@ def _closest(area_key: str, fac_key: str, payload: Sequence[str]) -> Column:
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint directory."""
-    return materialize(df)
-
-
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for extra in parts[1:]:
@@ -260,7 +255,7 @@ def nearest_facility(
             facility_rows=n_fac,
         )
         best = pairs.groupBy(*PART, area_key).agg(_closest(area_key, fac_key, payload).alias("_b"))
-        best = _checkpoint(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in out_cols[1:]]))
+        best = materialize(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in out_cols[1:]]))
         found.append(best)
         pending -= best.count()
         if pending <= 0 or radius >= MAX_DISTANCE_M:
@@ -325,7 +320,7 @@ def k_nearest(
             # Settled areas are those whose k-th ranked id exists in reach.
             settled = ranked.filter(F.col("rank") == need).select(area_key)
             keep = ranked.join(settled, area_key, "left_semi")
-        keep = _checkpoint(keep.select(*out_cols))
+        keep = materialize(keep.select(*out_cols))
         found.append(keep)
         pending -= keep.filter(F.col("rank") == 1).count()
         if pending <= 0 or last:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitescope.config import DEFAULTS, AnalysisConfig
 from sitescope.functions import geo, scoring
 from sitescope.operators import spatial
+from sitescope.operators.lineage import materialize
 
 MART_COLUMNS = [
     "census_block_group", "state", "county", "geography", "geometry_json", "total_population",
@@ -62,7 +63,7 @@ def coverage(
         *[F.count_if(F.col("distance_m") <= r).alias(f"within_{i}") for i, r in enumerate(radii)],
         best.alias("_b"),
     )
-    cover = spatial._checkpoint(
+    cover = materialize(
         cover.select(
             key,
             *[f"within_{i}" for i in range(len(radii))],

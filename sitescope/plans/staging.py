@@ -78,11 +78,6 @@ def stage_demographics(age: DataFrame, income: DataFrame, employment: DataFrame,
     )
 
 
-def in_box(lon: str, lat: str, cfg: AnalysisConfig = DEFAULTS):
-    r = cfg.region
-    return F.col(lon).between(r.min_lon, r.max_lon) & F.col(lat).between(r.min_lat, r.max_lat)
-
-
 PLACE_COLUMNS = [
     "id", "geometry", "names", "categories", "basic_category",
     "addresses", "phones", "websites", "operating_status", "confidence",

@@ -8,7 +8,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from sitescope import jobs
 from sitescope.config import EARTH_RADIUS_M

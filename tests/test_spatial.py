@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitescope.config import EARTH_RADIUS_M
 from sitescope.operators import spatial
