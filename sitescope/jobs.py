@@ -192,6 +192,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.write(reporting.tier_summary(snapshot), "dashboard_tiers")
 
 
+def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default filtered view's nine display columns, stored as CSV with a header row."""
+    run = Run.of(spark, data_dir)
+    table = reporting.export_table(reporting.rank_opportunities(_filtered(run)))
+    path = store.write_table_as(table.coalesce(1), run.root, "filtered_export", "csv")
+    return spark.read.schema(table.schema).option("header", True).csv(path)
+
+
 def facility_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's id, display name, type and coordinates."""
     return Run.of(spark, data_dir).facilities.select("place_id", "display_name", "gym_type", "longitude", "latitude")

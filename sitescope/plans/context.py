@@ -21,6 +21,14 @@ from sitescope.operators.lineage import materialize
 _BUILT: dict[tuple[str, str, str], str] = {}
 
 
+def application_id(spark: SparkSession) -> str:
+    """The Spark application's id, the scope of per-session caches."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:  # sessions without a local SparkContext expose it as a setting
+        return spark.conf.get("spark.app.id", "default")
+
+
 def table_root(spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULTS) -> str:
     """Where the stored tables derived from ``location`` live in the warehouse."""
     absolute = os.path.abspath(location) if "://" not in location else location
@@ -49,7 +57,7 @@ class Run:
 
     @classmethod
     def of(cls, spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULTS) -> "Run":
-        key = (spark.sparkContext.applicationId, location, cfg)
+        key = (application_id(spark), location, cfg)
         if key not in _RUNS:
             _RUNS[key] = cls(spark, location, cfg)
         return _RUNS[key]
@@ -118,7 +126,7 @@ class Run:
 
     # Stored tables -----------------------------------------------------
     def _key(self, name: str) -> tuple[str, str, str]:
-        return (self.spark.sparkContext.applicationId, self.root, name)
+        return (application_id(self.spark), self.root, name)
 
     def write(self, df: DataFrame, name: str, **kwargs) -> DataFrame:
         """Store ``df`` as a new version of ``name`` and return the stored rows."""

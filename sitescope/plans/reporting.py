@@ -172,3 +172,22 @@ def metric_domain(filtered: DataFrame, approximate: bool = False, accuracy: int
             )
         )
     )
+
+
+# Columns of the filtered-view export and their display headers, in order.
+EXPORT_HEADERS = (
+    ("census_block_group", "Census Block"),
+    ("opportunity_tier", "Opportunity"),
+    ("total_population", "Population"),
+    ("gyms_within_half_mile", "Gyms (0.5mi)"),
+    ("gyms_within_1_mile", "Gyms (1mi)"),
+    ("distance_to_nearest_gym_miles", "Distance (mi)"),
+    ("accessibility_rating", "Accessibility"),
+    ("median_household_income", "Med Income"),
+    ("opportunity_score", "Opportunity Score"),
+)
+
+
+def export_table(filtered: DataFrame) -> DataFrame:
+    """The nine exported columns of a filtered view under their display headers."""
+    return filtered.select(*[F.col(c).alias(h) for c, h in EXPORT_HEADERS])

@@ -50,6 +50,8 @@ def write_table(
     version = version or new_version()
     path = f"{root}/{name}/v={version}"
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
