@@ -73,7 +73,7 @@ def parsed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid and planar area of every valid boundary, any state."""
     run = Run.of(spark, data_dir)
-    return mart_plan.area_centroids(run.parsed_boundaries)
+    return run.all_centroids
 
 
 def outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,13 +372,13 @@ NATIONWIDE_RADII = (402, 804, 1609, 3218)
 
 
 def _all_centroids(run: Run) -> DataFrame:
-    return mart_plan.area_centroids(run.parsed_boundaries)
+    return run.all_centroids
 
 
 def multi_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over every county, facilities from all places, stored as a table."""
     run = Run.of(spark, data_dir)
-    return run.write(mart_plan.build_mart(run.all_demand, run.all_facilities, run.cfg), "multi_region_mart")
+    return run.write(run.build_multi_region_mart(), "multi_region_mart")
 
 
 def county_top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitescope.config import DEFAULTS, AnalysisConfig
 from sitescope.plans import staging
-from sitescope.plans.mart import build_mart
+from sitescope.plans.mart import area_centroids, build_mart
 from sitescope.sources import store
 from sitescope.sources.readers import Sources
 from sitescope.operators.lineage import materialize
@@ -70,13 +71,21 @@ class Run:
     def staged_areas(self) -> DataFrame:
         return materialize(staging.stage_areas(self.src.block_groups(), self.cfg))
 
+    @cached_property
+    def parsed_boundaries(self) -> DataFrame:
+        return materialize(staging.parse_boundaries(self.src.block_groups()))
+
     @cached_property
     def all_areas(self) -> DataFrame:
-        return materialize(staging.stage_areas(self.src.block_groups(), None))
+        """Every state's areas, taken from the one parse of all boundaries."""
+        return self.parsed_boundaries.select(
+            *staging.AREA_CODE_COLUMNS, F.col("geometry").alias("geometry_json"), "geography"
+        )
 
     @cached_property
-    def parsed_boundaries(self) -> DataFrame:
-        return materialize(staging.parse_boundaries(self.src.block_groups()))
+    def all_centroids(self) -> DataFrame:
+        """Centroids of every valid boundary (materialised by the centroid stage)."""
+        return area_centroids(self.parsed_boundaries)
 
     @cached_property
     def staged_demographics(self) -> DataFrame:
@@ -145,8 +154,10 @@ class Run:
         """The stored region mart (built on first use in this application)."""
         return self.stored("accessibility_mart", lambda: build_mart(self.demand, self.facilities, self.cfg))
 
+    def build_multi_region_mart(self) -> DataFrame:
+        located = self.all_centroids.select("census_block_group", "centroid_lon", "centroid_lat")
+        return build_mart(self.all_demand, self.all_facilities, self.cfg, located=located)
+
     @property
     def multi_region_mart(self) -> DataFrame:
-        return self.stored(
-            "multi_region_mart", lambda: build_mart(self.all_demand, self.all_facilities, self.cfg)
-        )
+        return self.stored("multi_region_mart", self.build_multi_region_mart)

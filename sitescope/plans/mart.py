@@ -110,15 +110,26 @@ def locate(demand: DataFrame, key: str = "census_block_group") -> DataFrame:
     return area_centroids(demand.select(key, "geography"), key).select(key, "centroid_lon", "centroid_lat")
 
 
-def build_mart(demand: DataFrame, facilities: DataFrame, cfg: AnalysisConfig = DEFAULTS, **join_opts) -> DataFrame:
+def build_mart(
+    demand: DataFrame,
+    facilities: DataFrame,
+    cfg: AnalysisConfig = DEFAULTS,
+    *,
+    located: DataFrame | None = None,
+    **join_opts,
+) -> DataFrame:
     """The mart: one row per demand area with counts, nearest facility and verdicts.
 
     Wide columns (GeoJSON text, parsed geography) never enter the distance
     work: only keys and centroids do, and the metrics are joined back to the
     demand rows at the end.  Areas with no geography or no facilities get
-    counts 0 and a NULL nearest facility.
+    counts 0 and a NULL nearest facility.  ``located`` may pass centroids
+    already computed for a superset of the areas.
     """
-    located = locate(demand)
+    if located is None:
+        located = locate(demand)
+    else:
+        located = located.join(demand.select("census_block_group"), "census_block_group", "left_semi")
     cover = coverage(located, facilities, (cfg.inner_radius_m, cfg.outer_radius_m), **join_opts)
     joined = demand.join(cover, "census_block_group", "left")
     nearest_gym = F.when(
