@@ -50,15 +50,18 @@ def choropleth_layer(filtered: DataFrame, domain: DataFrame, metric: str = "oppo
 
 def _number(c: str, decimals: int = 0) -> Column:
     """Comma-grouped number, halves to even; NULL prints 'nan'."""
-    return F.coalesce(F.format_number(F.col(c).cast("double"), decimals), F.lit("nan"))
+    v = F.col(c).cast("double")
+    return F.when(v.isNull(), F.lit("nan")).otherwise(F.format_number(v, decimals))
 
 
 def area_features(filtered: DataFrame) -> DataFrame:
     """One feature per filtered area: GeoJSON, tooltip and ten popup lines."""
     def text(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("string"), F.lit("nan"))
+        return F.when(F.col(c).isNull(), F.lit("nan")).otherwise(F.col(c).cast("string"))
 
-    miles = F.coalesce(F.format_string("%.2f", F.col("distance_to_nearest_gym_miles")), F.lit("nan"))
+    # format_string renders a NULL argument as truncated "null", so NULL is handled first.
+    d = F.col("distance_to_nearest_gym_miles")
+    miles = F.when(d.isNull(), F.lit("nan")).otherwise(F.format_string("%.2f", d))
     popup = F.array(
         F.concat(F.lit("Census Block: "), F.col("census_block_group")),
         F.concat(F.lit("Opportunity Tier: "), F.col("opportunity_tier")),
