@@ -18,3 +18,43 @@ def load(name: str) -> str:
 
 def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def with_views(views: list[tuple[str, str]], query: str) -> str:
+    """``query`` preceded by named common table expressions built from other SQL files.
+
+    ``views`` are (name, sql file) pairs, defined in order, so later ones may
+    read earlier ones.
+    """
+    defs = ",\n".join(f"{name} AS (\n{load(src)}\n)" for name, src in views)
+    return f"WITH {defs}\nSELECT * FROM (\n{load(query)}\n)"
+
+
+def region_radius_pairs() -> str:
+    return with_views(
+        [("area_centroids", "area_centroids"), ("fitness_facilities", "fitness_facilities")],
+        "radius_pairs_given_centroids",
+    )
+
+
+def _nationwide(query: str) -> str:
+    return with_views(
+        [
+            ("area_centroids", "area_centroids"),
+            ("all_facilities", "all_facilities"),
+            ("nationwide_distances", "nationwide_distances_given_centroids"),
+        ],
+        query,
+    )
+
+
+def radius_counts() -> str:
+    return _nationwide("radius_counts_given_distances")
+
+
+def nearest_facility() -> str:
+    return _nationwide("nearest_facility_given_distances")
+
+
+def k_nearest_facilities() -> str:
+    return _nationwide("k_nearest_given_distances")
