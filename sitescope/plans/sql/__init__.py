@@ -58,3 +58,26 @@ def nearest_facility() -> str:
 
 def k_nearest_facilities() -> str:
     return _nationwide("k_nearest_given_distances")
+
+
+_MART_VIEWS = [
+    ("area_centroids", "area_centroids"),
+    ("fitness_facilities", "fitness_facilities"),
+    ("staged_demographics", "staged_demographics"),
+    ("mart", "mart_flat_given_views"),
+]
+
+
+def mart_flat() -> str:
+    """The region mart's flat columns."""
+    return with_views(_MART_VIEWS[:-1], "mart_flat_given_views")
+
+
+def over_mart(query: str) -> str:
+    """A query over the flat mart (view ``mart``)."""
+    return with_views(_MART_VIEWS, query)
+
+
+def over_filtered(query: str) -> str:
+    """A query over the default filtered view (views ``mart`` and ``filtered``)."""
+    return with_views([*_MART_VIEWS, ("filtered", "filtered_given_mart")], query)
