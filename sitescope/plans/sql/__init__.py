@@ -62,8 +62,17 @@ def k_nearest_facilities() -> str:
 
 _MART_VIEWS = [
     ("area_centroids", "area_centroids"),
-    ("fitness_facilities", "fitness_facilities"),
     ("staged_demographics", "staged_demographics"),
+    ("mart_areas", "region_areas"),
+    ("mart_facilities", "fitness_facilities"),
+    ("mart", "mart_flat_given_views"),
+]
+
+_ALL_REGION_VIEWS = [
+    ("area_centroids", "area_centroids"),
+    ("staged_demographics", "staged_demographics"),
+    ("mart_areas", "all_areas"),
+    ("mart_facilities", "all_facilities"),
     ("mart", "mart_flat_given_views"),
 ]
 
@@ -74,10 +83,15 @@ def mart_flat() -> str:
 
 
 def over_mart(query: str) -> str:
-    """A query over the flat mart (view ``mart``)."""
+    """A query over the flat region mart (view ``mart``)."""
     return with_views(_MART_VIEWS, query)
 
 
+def over_all_region_mart(query: str) -> str:
+    """A query over the flat all-region mart (view ``mart``)."""
+    return with_views(_ALL_REGION_VIEWS, query)
+
+
 def over_filtered(query: str) -> str:
     """A query over the default filtered view (views ``mart`` and ``filtered``)."""
     return with_views([*_MART_VIEWS, ("filtered", "filtered_given_mart")], query)

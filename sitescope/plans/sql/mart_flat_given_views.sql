@@ -1,10 +1,7 @@
--- The region mart's flat columns by brute force: demand, facility counts within 804 and 1609 m,
+-- A mart's flat columns by brute force: demand, facility counts within 804 and 1609 m,
 -- nearest facility (ties to the smaller id) and verdicts. Expects views area_centroids,
--- fitness_facilities and staged_demographics.
-WITH areas AS (
-    SELECT DISTINCT census_block_group, state, county FROM block_groups
-    WHERE state = 'CA' AND county = 'San Francisco County'
-),
+-- staged_demographics, mart_areas (key, state, county) and mart_facilities.
+WITH areas AS (SELECT * FROM mart_areas),
 demand AS (
     SELECT a.census_block_group, a.state, a.county, d.total_population, d.pop_age_18_54, d.pct_prime_gym_age,
            d.median_household_income, d.employed_population,
@@ -21,7 +18,7 @@ dist AS (
                pow(sin((radians(f.latitude) - radians(c.centroid_lat)) / 2), 2)
                + cos(radians(c.centroid_lat)) * cos(radians(f.latitude))
                  * pow(sin((radians(f.longitude) - radians(c.centroid_lon)) / 2), 2)))) AS d
-    FROM area_centroids c JOIN demand USING (census_block_group), fitness_facilities f
+    FROM area_centroids c JOIN demand USING (census_block_group), mart_facilities f
 ),
 per_id AS (SELECT census_block_group, place_id, min(d) AS d FROM dist GROUP BY ALL),
 counts AS (

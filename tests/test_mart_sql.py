@@ -43,6 +43,8 @@ CASES = [
     ("top_opportunities", lambda: sql.over_filtered("top_opportunities_given_filtered"), 1),
     ("coverage_curve", lambda: sql.over_mart("coverage_curve_given_mart"), 1),
     ("nearest_type_share", lambda: sql.over_mart("nearest_type_share_given_mart"), 1),
+    ("county_accessibility_summary", lambda: sql.over_all_region_mart("county_summary_given_mart"), 2),
+    ("county_top_opportunities", lambda: sql.over_all_region_mart("county_top_given_mart"), 3),
 ]
 
 
