@@ -95,3 +95,27 @@ def over_all_region_mart(query: str) -> str:
 def over_filtered(query: str) -> str:
     """A query over the default filtered view (views ``mart`` and ``filtered``)."""
     return with_views([*_MART_VIEWS, ("filtered", "filtered_given_mart")], query)
+
+
+def facility_catchment() -> str:
+    return with_views(
+        [
+            ("area_centroids", "area_centroids"),
+            ("fitness_facilities", "fitness_facilities"),
+            ("staged_demographics", "staged_demographics"),
+            ("region_demand", "region_demand_given_views"),
+        ],
+        "facility_catchment_given_views",
+    )
+
+
+def category_accessibility() -> str:
+    return with_views(
+        [
+            ("area_centroids", "area_centroids"),
+            ("staged_places", "staged_places"),
+            ("staged_demographics", "staged_demographics"),
+            ("region_demand", "region_demand_given_views"),
+        ],
+        "category_accessibility_given_views",
+    )

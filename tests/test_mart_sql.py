@@ -45,6 +45,8 @@ CASES = [
     ("nearest_type_share", lambda: sql.over_mart("nearest_type_share_given_mart"), 1),
     ("county_accessibility_summary", lambda: sql.over_all_region_mart("county_summary_given_mart"), 2),
     ("county_top_opportunities", lambda: sql.over_all_region_mart("county_top_given_mart"), 3),
+    ("facility_catchment", sql.facility_catchment, 1),
+    ("category_accessibility", sql.category_accessibility, 1),
 ]
 
 
