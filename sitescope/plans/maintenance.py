@@ -12,12 +12,8 @@ from pyspark.sql.window import Window
 from sitescope.operators.timeseries import latest_per_key
 from sitescope.plans.monitoring import FEED_COLUMNS
 
-BATCH = "batch"
-
-
-def batch_name(source_file: str = "source_file"):
-    """A partition-safe batch name that sorts like the file name."""
-    return F.regexp_replace(F.col(source_file), "[^A-Za-z0-9._-]", "_")
+# Batches are named by their arrived file; Spark escapes the name in the partition path.
+BATCH = "source_file"
 
 
 def _read_deltas(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -40,14 +36,14 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, target_path: str) -
     its own maximum, M before each batch is the running maximum of the
     earlier batches' maxima: the whole load is one set-based pass, whatever
     the number of batches.  Each batch's result is written as its own
-    partition ``batch=<name>`` of the target; batches already present are
+    partition ``source_file=<name>`` of the target; batches already present are
     skipped, so a replay changes nothing.  Returns the current target, one
     row per key.
     """
     cols = FEED_COLUMNS
     delta_schema = StructType([*feed.select(*cols).schema.fields]).add(BATCH, StringType())
     existing = _read_deltas(spark, target_path, delta_schema)
-    rows = feed.withColumn(BATCH, batch_name())
+    rows = feed
     start = None
     if existing is not None:
         rows = rows.join(existing.select(BATCH).distinct(), BATCH, "left_anti")

@@ -25,6 +25,7 @@ CASES = [
     ("staged_places", "staged_places"),
     ("unique_checks", "unique_checks"),
     ("not_null_checks", "not_null_checks"),
+    ("demographics_upsert", "demographics_upsert"),
 ]
 
 
