@@ -47,22 +47,25 @@ def coverage(
     facility of every area with anything in reach.  Only the areas left
     without one go on to the expanding nearest search.  Returns
     ``key, within_0.., nearest_place_id, nearest_name, nearest_type,
-    nearest_m``; areas with nothing in reach are absent from the counts part
-    and present with the nearest part, so callers left-join and coalesce.
+    nearest_m`` (only ``key, within_0..`` without ``nearest``); areas with
+    nothing in reach are absent from the counts part and present with the
+    nearest part, so callers left-join and coalesce.
     """
     facs = facility_points(facilities)
     n_fac = facs.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).count()
     outer = max(radii)
     pairs = spatial.radius_join(located, facs, outer, area_key=key, facility_rows=n_fac, **join_opts)
+    counts = [F.count_if(F.col("distance_m") <= r).alias(f"within_{i}") for i, r in enumerate(radii)]
+    if not nearest:
+        # Counts only: plain hash aggregates, no payload carried through the pairs.
+        per_id = spatial.nearest_per_id(pairs, key, "place_id")
+        return materialize(per_id.groupBy(*spatial.PART, key).agg(*counts).drop(*spatial.PART))
     per_id = spatial.nearest_per_id(pairs, key, "place_id", FACILITY_PAYLOAD)
     best = F.min_by(
         F.struct("place_id", *FACILITY_PAYLOAD, "distance_m"),
         F.struct("distance_m", "place_id", *FACILITY_PAYLOAD),
     )
-    cover = per_id.groupBy(*spatial.PART, key).agg(
-        *[F.count_if(F.col("distance_m") <= r).alias(f"within_{i}") for i, r in enumerate(radii)],
-        best.alias("_b"),
-    )
+    cover = per_id.groupBy(*spatial.PART, key).agg(*counts, best.alias("_b"))
     cover = materialize(
         cover.select(
             key,
@@ -73,7 +76,7 @@ def coverage(
             F.col("_b.distance_m").alias("nearest_m"),
         )
     )
-    if not nearest or n_fac == 0:
+    if n_fac == 0:
         return cover
     rest = located.join(cover.select(key), key, "left_anti")
     far = spatial.nearest_facility(
