@@ -114,8 +114,13 @@ class Run:
 
     @cached_property
     def all_facilities(self) -> DataFrame:
-        """Open facilities of the category anywhere, not cut at the box."""
-        return materialize(staging.select_facilities(self.all_places, self.cfg))
+        """Open facilities of the category anywhere, not cut at the box.
+
+        Only the columns the distance jobs read are stored: id, display
+        name, type and coordinates.
+        """
+        facilities = staging.select_facilities(self.all_places, self.cfg)
+        return materialize(facilities.select("place_id", "display_name", "gym_type", "longitude", "latitude"))
 
     @cached_property
     def demand(self) -> DataFrame:
