@@ -119,3 +119,7 @@ def category_accessibility() -> str:
         ],
         "category_accessibility_given_views",
     )
+
+
+def oversized_areas() -> str:
+    return with_views([("area_centroids", "area_centroids")], "oversized_areas_given_centroids")
