@@ -78,6 +78,15 @@ def _facility_cells(facilities: DataFrame, pad: float, side: float) -> DataFrame
     )
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    spark = df.sparkSession
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
+
+
 def radius_join(
     areas: DataFrame,
     facilities: DataFrame,
@@ -115,8 +124,7 @@ def radius_join(
         # groupings.  The partition count is explicit because the work lies in
         # the join: a few thousand areas can meet millions of candidates, and
         # size-based coalescing would fold them into one task.
-        parts = int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        a = a.repartition(parts, area_key).withColumn("_salt", F.lit(0))
+        a = a.repartition(_shuffle_partitions(areas), area_key).withColumn("_salt", F.lit(0))
         pairs = a.join(F.broadcast(fx), CELL, "inner")
     else:
         area_counts = a.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_na"))
