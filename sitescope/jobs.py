@@ -482,9 +482,9 @@ def edge_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart rebuilt with each area's latest demographics from the feed, stored."""
+    """The mart rebuilt with each area's latest demographics from the feed, stored as a new version."""
     run = Run.of(spark, data_dir)
-    return run.stored("refreshed_mart", lambda: _refreshed(run))
+    return run.write(_refreshed(run), "refreshed_mart")
 
 
 def _refreshed(run: Run) -> DataFrame:
@@ -496,7 +496,7 @@ def _refreshed(run: Run) -> DataFrame:
 def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose tier or underserved flag changes with the latest demographics."""
     run = Run.of(spark, data_dir)
-    return analysis.tier_changes(run.mart, refreshed_mart(spark, data_dir))
+    return analysis.tier_changes(run.mart, run.stored("refreshed_mart", lambda: _refreshed(run)))
 
 
 def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
