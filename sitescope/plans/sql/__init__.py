@@ -123,3 +123,7 @@ def category_accessibility() -> str:
 
 def oversized_areas() -> str:
     return with_views([("area_centroids", "area_centroids")], "oversized_areas_given_centroids")
+
+
+def outline_rings() -> str:
+    return with_views([("valid_geographies", "valid_geographies")], "outline_rings_given_valid")
