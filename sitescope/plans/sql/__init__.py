@@ -127,3 +127,18 @@ def oversized_areas() -> str:
 
 def outline_rings() -> str:
     return with_views([("valid_geographies", "valid_geographies")], "outline_rings_given_valid")
+
+
+def staged_areas() -> str:
+    return with_views([("valid_geographies", "valid_geographies")], "staged_areas_given_valid")
+
+
+def area_demand() -> str:
+    return with_views(
+        [
+            ("valid_geographies", "valid_geographies"),
+            ("staged_areas", "staged_areas_given_valid"),
+            ("staged_demographics", "staged_demographics"),
+        ],
+        "area_demand_given_views",
+    )
