@@ -14,6 +14,8 @@ from helpers import duck
 
 
 def _close(a, b):
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         return a is not None and b is not None and a == pytest.approx(b, rel=1e-9, abs=1e-6)
     return a == b
@@ -46,6 +48,8 @@ CASES = [
     ("county_accessibility_summary", lambda: sql.over_all_region_mart("county_summary_given_mart"), 2),
     ("county_top_opportunities", lambda: sql.over_all_region_mart("county_top_given_mart"), 3),
     ("facility_catchment", sql.facility_catchment, 1),
+    ("filter_domains", lambda: sql.over_mart("filter_domains_given_mart"), 0),
+    ("metric_domain", lambda: sql.over_filtered("metric_domain_given_filtered"), 1),
     ("category_accessibility", sql.category_accessibility, 1),
 ]
 
