@@ -51,6 +51,7 @@ CASES = [
     ("filter_domains", lambda: sql.over_mart("filter_domains_given_mart"), 0),
     ("metric_domain", lambda: sql.over_filtered("metric_domain_given_filtered"), 1),
     ("choropleth_layer", lambda: sql.over_filtered("choropleth_layer_given_filtered"), 1),
+    ("dashboard_refresh", lambda: sql.over_mart("dashboard_refresh_given_mart"), 1),
     ("category_accessibility", sql.category_accessibility, 1),
 ]
 
