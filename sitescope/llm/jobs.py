@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitescope.llm.packing import pack_documents
+from sitescope.llm.quality import fit_quality, score_quality
 from sitescope.llm.repeated_windows import remove_repeated_windows
+from sitescope.llm.suffix_dedup import remove_repeated_bytes
+
+#: A document passes as good from this score on: losing good text costs more than keeping some poor text.
+MIN_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,31 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 35 words that stands more than once in the corpus."""
     return remove_repeated_windows(_table(spark, data_dir, "documents"), width=35, with_text=False).drop("kept")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 50 bytes that a document with a smaller id also has."""
+    return remove_repeated_bytes(_table(spark, data_dir, "documents"), width=50, with_text=False).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 1,024 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), length=1024, with_ids=False).drop("ids")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed fifth of all documents, whose labels are never learnt from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with a model learnt from the labels outside the held-out fifth."""
+    documents = _table(spark, data_dir, "documents")
+    weights = fit_quality(documents, _table(spark, data_dir, "labels").where(~held_out()))
+    scored = score_quality(documents.select("doc_id", "text"), weights)
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )

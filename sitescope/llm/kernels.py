@@ -16,9 +16,12 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 21
 U64 = np.uint64
 
-#: The ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
-SPACES = np.zeros(256, bool)
-SPACES[[0x20, *range(0x09, 0x0E)]] = True
+#: Kinds of bytes; kind 0 separates words. The ASCII white space is space, tab, line feed, vertical tab,
+#: form feed and carriage return. PLAIN has one kind of word, MIXED tells letters and digits from signs.
+PLAIN = np.ones(256, np.uint8)
+PLAIN[[0x20, *range(0x09, 0x0E)]] = 0
+MIXED = PLAIN * 2
+MIXED[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +64,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 @lru_cache(1)
-def _byte_values() -> np.ndarray:
+def _byte_codes() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    return _byte_codes()[data]
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash of values[start:end] for every range, from one running sum over all values.
 
@@ -79,22 +86,21 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def byte_window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    return range_hashes(_byte_values()[data], starts, starts + width)
+    return range_hashes(byte_values(data), starts, starts + width)
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every maximal run of other bytes inside a document, and each document's first word."""
-    inside = ~separators[data]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
-    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    before[edges], after[edges - 1] = False, False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+def words(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = PLAIN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every maximal run of one kind of byte inside a document, and each document's first run."""
+    kind = kinds[data]
+    change = np.ones(len(data) + 1, bool)
+    np.not_equal(kind[1:], kind[:-1], out=change[1:-1])
+    change[offsets] = True
+    starts, ends = np.flatnonzero(change[:-1] & (kind > 0)), np.flatnonzero(change[1:] & (kind > 0)) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hashes(_byte_values()[data], starts, ends)
+    return range_hashes(byte_values(data), starts, ends)
 
 
 def full_windows(bounds: np.ndarray, width: int) -> np.ndarray:

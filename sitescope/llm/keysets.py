@@ -8,7 +8,7 @@ sorted keys follow from its documents alone, the block can compute them again to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +39,15 @@ def _cuts(keys: np.ndarray, buckets: int, bits: int) -> np.ndarray:
     return np.searchsorted(keys, np.array([(i << bits) // buckets for i in range(1, buckets)], np.uint64)).tolist()
 
 
-def key_rows(block: int, keys: np.ndarray, again: np.ndarray | None, buckets: int, bits: int = 64) -> pa.Table:
-    """A block's distinct sorted keys below 2**bits as rows of KEYS_SCHEMA; again: which it has more than once."""
+def key_rows(block: int, keys: np.ndarray, again: np.ndarray | None, buckets: int, bits: int = 64, first: int = 0) -> pa.Table:
+    """A block's distinct sorted keys below 2**bits as rows of KEYS_SCHEMA.
+
+    again: which keys the block has more than once. first: number of the first bucket; kinds of keys
+    that must not meet take different ranges of buckets.
+    """
     cuts = [0, *_cuts(keys, buckets, bits), len(keys)]
     rows = [
-        (b, block, e - s, pack(keys[s:e]), None if again is None else np.packbits(again[s:e]).tobytes())
+        (first + b, block, e - s, pack(keys[s:e]), None if again is None else np.packbits(again[s:e]).tobytes())
         for b, (s, e) in enumerate(zip(cuts, cuts[1:], strict=False))
         if e > s
     ]
@@ -52,7 +56,7 @@ def key_rows(block: int, keys: np.ndarray, again: np.ndarray | None, buckets: in
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "block", "n", "keys", "again"])
 
 
-def _shared(earlier_only: bool):
+def _shared(earlier_from: int | None):
     def answer(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["block"])
         sizes = [r["n"] for r in rows]
@@ -62,7 +66,7 @@ def _shared(earlier_only: bool):
         same = ordered[1:] == ordered[:-1]
         hit = np.zeros(len(keys), bool)
         hit[order[1:]] = same
-        if not earlier_only:
+        if earlier_from is None or rows[0]["bucket"] < earlier_from:
             hit[order[:-1]] |= same
             hit |= np.concatenate([np.unpackbits(np.frombuffer(r["again"], np.uint8), count=r["n"]).astype(bool) for r in rows])
         ends = np.cumsum(sizes)
@@ -72,16 +76,22 @@ def _shared(earlier_only: bool):
     return answer
 
 
-def shared_keys(keys: DataFrame, earlier_only: bool = False) -> DataFrame:
-    """For each block and bucket, which keys occur more than once in all; with earlier_only, which an earlier block has."""
-    return keys.groupBy("bucket").applyInArrow(_shared(earlier_only), HITS_SCHEMA)
+def shared_keys(keys: DataFrame, earlier_from: int | None = None) -> DataFrame:
+    """For each block and bucket, which keys occur more than once in all.
+
+    From bucket earlier_from on, only keys that a block with a smaller number has too are reported.
+    """
+    return keys.groupBy("bucket").applyInArrow(_shared(earlier_from), HITS_SCHEMA)
 
 
-def read_hits(hits: Iterator[dict], keys: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
+def read_hits(hits: Iterable[dict], keys: np.ndarray, buckets: int, bits: int = 64, first: int = 0) -> np.ndarray:
     """A block's answers as a mask over its sorted distinct keys."""
     cuts = [0, *_cuts(keys, buckets, bits), len(keys)]
     out = np.zeros(len(keys), bool)
     for row in hits:
-        s, e = cuts[row["bucket"]], cuts[row["bucket"] + 1]
+        b = row["bucket"] - first
+        if not 0 <= b < buckets:
+            continue
+        s, e = cuts[b], cuts[b + 1]
         out[s:e] = np.unpackbits(np.frombuffer(row["hits"], np.uint8), count=e - s)
     return out
