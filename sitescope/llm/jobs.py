@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.llm.decontamination import items_met, mark_contamination
+from sitescope.llm.licenses import PHRASES, find_licenses
 from sitescope.llm.packing import pack_documents
 from sitescope.llm.quality import fit_quality, score_quality
 from sitescope.llm.repeated_windows import remove_repeated_windows
+from sitescope.llm.secrets import BASE, scan_secrets, spans_text
 from sitescope.llm.suffix_dedup import remove_repeated_bytes
+from sitescope.llm.text import shared_folder
 
 #: A document passes as good from this score on: losing good text costs more than keeping some poor text.
 MIN_QUALITY = 0.3
@@ -49,3 +53,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every document word that lies in ten consecutive words of a benchmark item."""
+    benchmark = _table(spark, data_dir, "benchmark")
+    marked = mark_contamination(_table(spark, data_dir, "documents").select("doc_id", "text"), benchmark, width=10)
+    return items_met(marked, benchmark, width=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document, with a ledger of its own in the checkpoint directory."""
+    found = scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"), shared_folder(spark, "secrets"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    found = found.withColumn("base", F.filter("secrets", lambda s: s.kind.isin(*BASE)))
+    return found.select("doc_id", *[count(kind) for kind in BASE], F.sha2(spans_text("base").cast("binary"), 256).alias("base_sha256"), spans_text("secrets").alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the license phrases and notices that it prints."""
+    found = find_licenses(_table(spark, data_dir, "documents"))
+    places = [F.col(f"phrases.`{p}`") for p in PHRASES]
+    base = F.array_compact(F.array(*[F.when(at["n"] > 0, F.lit(label)) for at, label in zip(places, PHRASES.values(), strict=True)]))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    n_base = sum((at["n"] for at in places), F.lit(0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_base.cast("long").alias("n_base"),
+        F.least(*[at["first"] for at in places]).cast("long").alias("first_word"),
+        F.greatest(*[at["last"] for at in places]).cast("long").alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, F.col("notices.label"))).alias("labels"),
+        F.when(n_base > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
+    )
