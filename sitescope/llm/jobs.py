@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.llm.decontamination import items_met, mark_contamination
+from sitescope.llm.html_text import extract_text
 from sitescope.llm.licenses import PHRASES, find_licenses
+from sitescope.llm.near_duplicates import link_near_duplicates
 from sitescope.llm.packing import pack_documents
 from sitescope.llm.quality import fit_quality, score_quality
 from sitescope.llm.repeated_windows import remove_repeated_windows
@@ -94,3 +96,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.concat(base, F.col("notices.label"))).alias("labels"),
         F.when(n_base > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 percent of their four-word shingles."""
+    return link_near_duplicates(_table(spark, data_dir, "documents"), width=4, threshold_percent=80)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_text(_table(spark, data_dir, "pages"))
