@@ -9,6 +9,7 @@ from sitescope.llm.decontamination import items_met, mark_contamination
 from sitescope.llm.html_text import extract_text
 from sitescope.llm.licenses import PHRASES, find_licenses
 from sitescope.llm.near_duplicates import link_near_duplicates
+from sitescope.llm.neighbours import nearest_neighbours
 from sitescope.llm.packing import pack_documents
 from sitescope.llm.quality import fit_quality, score_quality
 from sitescope.llm.repeated_windows import remove_repeated_windows
@@ -106,3 +107,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return extract_text(_table(spark, data_dir, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)

@@ -79,3 +79,12 @@ def scan_secrets(documents: DataFrame, ledger: str) -> DataFrame:
 
 def spans_text(spans: str) -> Column:
     return F.expr(f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')")
+
+
+def redact(text: str, spans: str, placeholder: str = "[secret]") -> Column:
+    """The text with each run of overlapping spans replaced by a placeholder."""
+    return F.expr(
+        f"""if(size({spans}) = 0, {text}, aggregate({spans}, named_struct('out', '', 'at', 0),
+        (s, x) -> named_struct('out', if(x.start >= s.at, concat(s.out, substring({text}, s.at + 1, x.start - s.at), '{placeholder}'), s.out), 'at', greatest(s.at, x.end)),
+        s -> concat(s.out, substring({text}, s.at + 1))))"""
+    )
