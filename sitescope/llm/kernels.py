@@ -109,11 +109,17 @@ def full_windows(bounds: np.ndarray, width: int) -> np.ndarray:
     return np.arange(n.sum()) + np.repeat(bounds[:-1] - np.cumsum(n) + n, n)
 
 
-def covered(n: int, starts: np.ndarray, width: int) -> np.ndarray:
-    """Which of n items lie in a window of ``width`` items that begins at one of the starts."""
-    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(starts + width, minlength=n + 1)[: n + 1]
-    return np.cumsum(change[:n]) > 0
-
-
-def lower_ascii(data: np.ndarray) -> np.ndarray:
-    return np.where((data >= 0x41) & (data <= 0x5A), data + np.uint8(32), data)
+def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of n items lie in one of the ranges at least."""
+    step = np.zeros(n + 1, np.int32)
+    np.add.at(step, starts, 1)
+    np.subtract.at(step, ends, 1)
+    return np.cumsum(step[:-1], out=step[:-1]) > 0
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and which of them occur more than once."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:-1])
+    return keys[new[:-1]], ~new[1:][new[:-1]]

@@ -19,9 +19,10 @@ HITS_SCHEMA = "block int, bucket int, hits binary"
 HITS = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("hits", pa.binary())])
 
 
-def part_count(spark: SparkSession) -> int:
-    """Blocks or buckets to make: a few for each shuffle partition, so that sizes even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def part_counts(spark: SparkSession) -> tuple[int, int]:
+    """Blocks and buckets to make: two blocks for each shuffle partition, so that sizes even out, and one bucket."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * partitions, partitions
 
 
 def pack(keys: np.ndarray) -> bytes:

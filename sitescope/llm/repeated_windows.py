@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.llm import kernels as K
-from sitescope.llm.keysets import KEYS_SCHEMA, key_rows, part_count, read_hits, shared_keys
+from sitescope.llm.keysets import KEYS_SCHEMA, key_rows, part_counts, read_hits, shared_keys
 
 RESULT = "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string"
 RESULT_TYPES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())])
@@ -28,8 +28,7 @@ def _windows(data, offsets, width):
 
 def _distinct(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = [_windows(data, offsets, width)[-1] for *_, data, offsets in K.chunks(*K.text_bytes(texts))]
-    keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-    return keys, n > 1
+    return K.distinct(np.concatenate([np.zeros(0, np.uint64), *found]))
 
 
 def _remove(table: pa.Table, hits: pa.Table, width: int, buckets: int, with_text: bool) -> pa.Table:
@@ -40,7 +39,8 @@ def _remove(table: pa.Table, hits: pa.Table, width: int, buckets: int, with_text
     n_words, n_removed, kept_texts, digests = [], [], [], []
     for *_, data, offsets in K.chunks(*K.text_bytes(table["text"])):
         starts, ends, bounds, at, hashes = _windows(data, offsets, width)
-        removed = K.covered(len(starts), at[np.isin(hashes, repeated)], width)
+        at = at[np.isin(hashes, repeated)]
+        removed = K.covered(len(starts), at, at + width)
         gone = np.concatenate([[0], np.cumsum(removed)])[bounds]
         n_words += np.diff(bounds).tolist()
         n_removed += np.diff(gone).tolist()
@@ -48,11 +48,7 @@ def _remove(table: pa.Table, hits: pa.Table, width: int, buckets: int, with_text
         kept = np.flatnonzero(~removed)
         doc = np.searchsorted(bounds, kept, "right")
         joined = kept[:-1][doc[1:] == doc[:-1]]
-        step = np.zeros(len(data) + 1, np.int8)
-        step[starts[kept]] = 1
-        np.subtract.at(step, ends[kept], 1)
-        stay = np.cumsum(step[:-1]) > 0
-        out = data.copy()
+        stay, out = K.covered(len(data), starts[kept], ends[kept]), data.copy()
         out[ends[joined]], stay[ends[joined]] = 0x20, True
         cuts = np.concatenate([[0], np.cumsum(stay)])[offsets].tolist()
         out = out[stay].tobytes()
@@ -70,14 +66,14 @@ def remove_repeated_windows(documents: DataFrame, width: int = 50, with_text: bo
     single spaces (null unless with_text). A null, empty or blank text has no words; a text shorter
     than the window stays whole; repeated rows are documents of their own; other columns are ignored.
     """
-    parts = part_count(documents.sparkSession)
-    blocks = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    n_blocks, buckets = part_counts(documents.sparkSession)
+    blocks = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def send(table: pa.Table) -> pa.Table:
-        return key_rows(table["block"][0].as_py(), *_distinct(table["text"], width), parts)
+        return key_rows(table["block"][0].as_py(), *_distinct(table["text"], width), buckets)
 
     def remove(table: pa.Table, hits: pa.Table) -> pa.Table:
-        return _remove(table, hits, width, parts, with_text)
+        return _remove(table, hits, width, buckets, with_text)
 
     hits = shared_keys(blocks.groupBy("block").applyInArrow(send, KEYS_SCHEMA))
     return blocks.groupBy("block").cogroup(hits.groupBy("block")).applyInArrow(remove, RESULT)
