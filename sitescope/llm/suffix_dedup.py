@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.llm import kernels as K
-from sitescope.llm.keysets import KEYS_SCHEMA, key_rows, part_count, read_hits, shared_keys
+from sitescope.llm.keysets import KEYS_SCHEMA, key_rows, part_counts, read_hits, shared_keys
 
 #: Difference covers: every remainder is the difference of two members.
-COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
-#: Sections end at content, on average after this many bytes.
-SECTION_BITS = 9
+COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
+#: Sections end where the content says so, on average after 2 to this power bytes.
+SECTION_BITS = 8
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 RESULT_TYPES = pa.schema(
@@ -67,14 +67,16 @@ class Block:
         return np.concatenate(places), np.concatenate(keys)
 
     def sections(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and key of the sections that are at least ``width`` bytes long."""
+        """Start, end and key of every section, each with all bytes of the suffix keys that start in it."""
         starts, ends, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for base, data, offsets in self.pieces():
             four = sum(data[i : len(data) - 3 + i].astype(np.uint32) << np.uint32(8 * i) for i in range(4)) if len(data) > 3 else np.zeros(0, np.uint32)
             ends_here = np.flatnonzero((four * np.uint32(0x9E3779B1)) >> np.uint32(32 - SECTION_BITS) == 0) + 4
             cuts = np.union1d(offsets, ends_here)
-            long = np.diff(cuts) >= self.width
-            s, e = cuts[:-1][long], cuts[1:][long]
+            doc_end = offsets[np.searchsorted(offsets, cuts[:-1], "right")]
+            s, e = cuts[:-1], np.minimum(cuts[1:] + self.width - 1, doc_end)
+            long = e - s >= self.width
+            s, e = s[long], e[long]
             starts.append(s + base)
             ends.append(e + base)
             keys.append(K.range_hashes(K.byte_values(data), s, e))
@@ -97,24 +99,25 @@ class Block:
 
     def repeats_earlier(self, places: np.ndarray, keys: np.ndarray, in_earlier_block: np.ndarray) -> np.ndarray:
         """Which places have a key that a document with a smaller id has, in this block or an earlier one."""
-        doc = self.order[np.searchsorted(self.offsets, places, "right") - 1] if len(places) else places
-        by_key = np.argsort(keys, kind="stable")
+        if not len(places):
+            return np.zeros(0, bool)
+        doc = self.order[np.searchsorted(self.offsets, places, "right") - 1]
+        by_key = np.argsort(keys)
         ordered = keys[by_key]
-        first = np.flatnonzero(np.concatenate([ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]]))
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         group = np.diff(np.append(first, len(keys)))
         out = np.zeros(len(keys), bool)
-        out[by_key] = (doc[by_key] > np.repeat(doc[by_key[first]], group)) | np.repeat(in_earlier_block, group)
+        out[by_key] = (doc[by_key] > np.repeat(np.minimum.reduceat(doc[by_key], first), group)) | np.repeat(in_earlier_block, group)
         return out
 
 
 def _sections_and_ties(block: Block, hits: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray]:
     places, keys = block.samples()
-    known = np.unique(keys)
+    known, _ = K.distinct(keys)
     tied = places[np.isin(keys, known[read_hits(hits, known, parts, block.bits)])]
     starts, ends, keys = block.sections()
-    whole = block.repeats_earlier(starts, keys, read_hits(hits, np.unique(keys), parts, first=parts))
-    step = np.bincount(starts[whole], minlength=len(block.data) + 1) - np.bincount(ends[whole], minlength=len(block.data) + 1)
-    return tied, np.cumsum(step[:-1]) > 0
+    whole = block.repeats_earlier(starts, keys, read_hits(hits, K.distinct(keys)[0], parts, first=parts))
+    return tied, K.covered(len(block.data), starts[whole], ends[whole])
 
 
 def _result(block: Block, removed: np.ndarray, with_text: bool) -> pa.Table:
@@ -139,11 +142,12 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, with_text: bool
     id do not remove each other's text; other columns are ignored.
     """
     spark = documents.sparkSession
-    parts = part_count(spark)
+    n_blocks, parts = part_counts(spark)
+    parts = -(-parts // 2)  # for each of three kinds of keys
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(64, max(24, math.ceil(math.log2(size + 1)) + 5))  # few samples tie by chance, at any size
-    limits = np.unique(rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts))
+    limits = np.unique(rows.approxQuantile("doc_id", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks))
 
     @F.pandas_udf("int")
     def block_of(ids: pd.Series) -> pd.Series:
@@ -153,15 +157,15 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, with_text: bool
 
     def send_samples(table: pa.Table) -> pa.Table:
         block, number = Block(table, width, bits), table["block"][0].as_py()
-        keys, n = np.unique(block.samples()[1], return_counts=True)
-        return pa.concat_tables([key_rows(number, keys, n > 1, parts, bits), key_rows(number, np.unique(block.sections()[2]), None, parts, first=parts)])
+        sections, _ = K.distinct(block.sections()[2])
+        return pa.concat_tables([key_rows(number, *K.distinct(block.samples()[1]), parts, bits), key_rows(number, sections, None, parts, first=parts)])
 
     def send_suffixes(table: pa.Table, hits: pa.Table) -> pa.Table:
         if not len(table):
             return key_rows(0, np.zeros(0, np.uint64), None, parts)
         block = Block(table, width, bits)
         _, keys = block.suffixes(*_sections_and_ties(block, hits.to_pylist(), parts))
-        return key_rows(table["block"][0].as_py(), np.unique(keys), None, parts, first=2 * parts)
+        return key_rows(table["block"][0].as_py(), K.distinct(keys)[0], None, parts, first=2 * parts)
 
     def remove(table: pa.Table, hits: pa.Table) -> pa.Table:
         if not len(table):
@@ -169,8 +173,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, with_text: bool
         block, rows = Block(table, width, bits), hits.to_pylist()
         tied, removed = _sections_and_ties(block, rows, parts)
         places, keys = block.suffixes(tied, removed)
-        places = places[block.repeats_earlier(places, keys, read_hits(rows, np.unique(keys), parts, first=2 * parts))]
-        return _result(block, removed | K.covered(len(removed), places, width), with_text)
+        places = places[block.repeats_earlier(places, keys, read_hits(rows, K.distinct(keys)[0], parts, first=2 * parts))]
+        return _result(block, removed | K.covered(len(removed), places, places + width), with_text)
 
     ties = shared_keys(blocks.groupBy("block").applyInArrow(send_samples, KEYS_SCHEMA), earlier_from=parts)
     suffixes = blocks.groupBy("block").cogroup(ties.groupBy("block")).applyInArrow(send_suffixes, KEYS_SCHEMA)
