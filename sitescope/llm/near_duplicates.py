@@ -22,6 +22,7 @@ from sitescope.llm.text import shared_folder
 
 #: Bands on each side and minhashes in a band: a pair of similarity 0.8 is missed once in 1,800 times.
 BANDS, BAND_ROWS = 8, 2
+RANDOM_PASSES = 3
 
 SIGNATURES = "doc_id long, n_shingles long, whole string, left array<long>, right array<long>"
 SIGNATURE_TYPES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("whole", pa.string()), ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64()))])
@@ -132,6 +133,21 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataF
     return sides.mapInArrow(_similar(threshold_percent), "a long, b long, linked boolean")
 
 
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """For each id its number of shingles, and how many of them any other of these documents has."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, own in zip(batch.column("id"), batch.column("shingles"), strict=True):
+                keys = np.frombuffer(own.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc.as_py())), pa.array(keys)], ["id", "shingle"])
+
+    single = sets.mapInArrow(spread, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    single = single.where("id = last").groupBy("id").agg(F.count("*").alias("single"))
+    size = sets.groupBy("id").agg((F.max(F.octet_length("shingles")) / 8).cast("long").alias("size"))
+    return size.join(single, "id", "left").select("id", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("common"))
+
+
 def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable over links) and kept.
 
@@ -158,19 +174,33 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent
     table = table.where("id != hub").select("key", "id")
     for step in range(1, 64):
         labels = components(compared.where("linked"), f"{folder}/components-{step}")
-        # Rows of the table go on while they hold documents of several groups. All but those of the row's
-        # largest group are compared with all of other groups, 4, 16, 64 ... at a time.
+        # Rows of the table go on while they hold documents of several groups. First a random document of the
+        # row's largest group is compared with those of other groups, which most of them then join. Those
+        # that still stand apart are compared with all of other groups, 16, 256 ... at a time, save for
+        # pairs that cannot be similar because too few of their shingles occur in any other document here.
         table = table.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
         groups = table.groupBy("key", "component").agg(F.count("*").alias("n"))
         groups = groups.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
         apart = F.col("component") != F.col("largest")
-        turn = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil((F.col("n") - F.col("n_largest")) / 4**step)) == 0
-        table = table.join(groups.select("key", "n", F.col("most.n").alias("n_largest"), F.col("most.component").alias("largest")), "key")
-        table = _saved(table.select("key", "id", "component", (apart & turn).alias("hub")), folder, f"table-{step}")
+        table = table.join(groups.select("key", (F.col("n") - F.col("most.n")).alias("n_apart"), F.col("most.component").alias("largest")), "key")
+        if step <= RANDOM_PASSES:
+            drawn = table.where(~apart).groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)).alias("lot"), "id")).alias("drawn"))
+            table = table.join(drawn, "key").withColumn("hub", F.col("id") == F.col("drawn.id"))
+        else:
+            turn = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil(F.col("n_apart") / 16 ** (step - RANDOM_PASSES))) == 0
+            table = table.withColumn("hub", apart & turn)
+        table = _saved(table.select("key", "id", "component", "hub"), folder, f"table-{step}")
         if table.isEmpty():
             break
-        hubs = table.where("hub").select("key", F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-        pairs = table.join(hubs, "key").where("component != hub_component")
+        possible, sides = F.lit(True), table
+        if step > RANDOM_PASSES:
+            if step == RANDOM_PASSES + 1:
+                common = _saved(_common_shingles(sets.join(table.select("id").distinct(), "id", "left_semi")), folder, "common")
+            sides = table.join(common, "id").where(f"100 * common >= {threshold_percent} * size")
+            both = F.least("common", "hub_common")
+            possible = 100 * both >= threshold_percent * (F.col("size") + F.col("hub_size") - both)
+        hubs = sides.where("hub").select("key", *[F.col(c).alias(f"hub_{c}") for c in sides.columns if c not in ("key", "hub")])
+        pairs = sides.join(hubs, "key").where((F.col("component") != F.col("hub_component")) & possible)
         pairs = pairs.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
         compared = compared.union(_saved(_compare(pairs, sets, threshold_percent), folder, f"compared-{step}"))
         table = table.where("not hub").select("key", "id")
