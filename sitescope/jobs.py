@@ -94,8 +94,8 @@ def outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Mart -----------------------------------------------------------------------
 
 def accessibility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the accessibility mart of the region, replacing the last build."""
-    run = Run.of(spark, data_dir)
+    """Build and store the accessibility mart of the region from the sources as they are now."""
+    run = Run.fresh(spark, data_dir)
     run.publish_views()
     return run.write(mart_plan.build_mart(run.demand, run.facilities, run.cfg), "accessibility_mart")
 
@@ -196,7 +196,7 @@ def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default filtered view's nine display columns, stored as CSV with a header row."""
     run = Run.of(spark, data_dir)
     table = reporting.export_table(reporting.rank_opportunities(_filtered(run)))
-    path = store.write_table_as(table.coalesce(1), run.root, "filtered_export", "csv")
+    path = store.write_table_as(table, run.root, "filtered_export", "csv")
     return spark.read.schema(table.schema).option("header", True).csv(path)
 
 

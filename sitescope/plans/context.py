@@ -63,6 +63,12 @@ class Run:
             _RUNS[key] = cls(spark, location, cfg)
         return _RUNS[key]
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, location: str, cfg: AnalysisConfig = DEFAULTS) -> "Run":
+        """A new instance that stages the sources as they are now; later jobs use it too."""
+        _RUNS.pop((application_id(spark), location, cfg), None)
+        return cls.of(spark, location, cfg)
+
     # Staged models -----------------------------------------------------
     # Parsed boundaries are materialised once per run in the checkpoint
     # directory: every distance job starts from them, and a plan that kept
@@ -149,14 +155,14 @@ class Run:
         return store.read_table(self.spark, self.root, name)
 
     def stored(self, name: str, build) -> DataFrame:
-        """The stored table ``name``, built by ``build()`` once per application."""
-        if self._key(name) not in _BUILT:
+        """The newest stored version of table ``name``; ``build()`` makes one only where there is none."""
+        if self._key(name) not in _BUILT and store.latest_version(self.spark, self.root, name) is None:
             self.write(build(), name)
         return store.read_table(self.spark, self.root, name)
 
     @property
     def mart(self) -> DataFrame:
-        """The stored region mart (built on first use in this application)."""
+        """The stored region mart (built on first use if it was never stored)."""
         return self.stored("accessibility_mart", lambda: build_mart(self.demand, self.facilities, self.cfg))
 
     def build_multi_region_mart(self) -> DataFrame:

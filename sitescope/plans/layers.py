@@ -11,6 +11,14 @@ from sitescope.functions import geo
 # lightgreen, green, as (r, g, b).
 SCORE_STOPS = ((255, 0, 0), (255, 165, 0), (255, 255, 0), (144, 238, 144), (0, 128, 0))
 
+RED, ORANGE, YELLOW, GREEN = (255, 0, 0), (255, 165, 0), (255, 255, 0), (0, 128, 0)
+# More places nearby is better; a longer way is worse.
+METRIC_STOPS = {
+    "opportunity_score": SCORE_STOPS,
+    "gyms_within_half_mile": (RED, ORANGE, YELLOW, GREEN),
+    "distance_to_nearest_gym_miles": (GREEN, YELLOW, ORANGE, RED),
+}
+
 
 def interpolate_color(value: Column, vmin: Column, vmax: Column, stops=SCORE_STOPS) -> Column:
     """'#rrggbb' of ``value`` on evenly spaced stops from vmin to vmax.
@@ -44,7 +52,7 @@ def choropleth_layer(filtered: DataFrame, domain: DataFrame, metric: str = "oppo
     return filtered.select(
         "census_block_group",
         F.col(metric).cast("double").alias("metric_value"),
-        interpolate_color(F.col(metric).cast("double"), vmin, vmax).alias("fill_color"),
+        interpolate_color(F.col(metric).cast("double"), vmin, vmax, METRIC_STOPS[metric]).alias("fill_color"),
     )
 
 

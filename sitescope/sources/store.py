@@ -1,7 +1,8 @@
 """Stored tables: versioned parquet directories with a commit log.
 
 A build writes its rows to a fresh ``v=<version>`` directory and only then
-appends the version to ``_commits``.  Readers take the newest committed
+commits the version, in a folder of its own under ``_commits``, so builds that
+run at the same time never touch each other's files.  Readers take the newest committed
 version, so a build stopped half way leaves an orphan directory that nobody
 reads, and the previous table stays visible until the new one is complete.
 Old versions are kept; removing them is an administrative decision.
@@ -14,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +35,9 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+COMMIT = "version string, path string, schema string, format string, committed_at timestamp"
+
+
 def _commit_log(root: str, name: str) -> str:
     return f"{root}/{name}/_commits"
 
@@ -57,9 +62,9 @@ def write_table(
     writer.save(path)
     spark = df.sparkSession
     commit = spark.createDataFrame(
-        [(version, path, df.schema.json())], "version string, path string, schema string"
+        [(version, path, df.schema.json(), fmt)], "version string, path string, schema string, format string"
     ).withColumn("committed_at", F.current_timestamp())
-    commit.coalesce(1).write.mode("append").parquet(_commit_log(root, name))
+    commit.coalesce(1).write.mode("overwrite").parquet(f"{_commit_log(root, name)}/{version}")
     return path
 
 
@@ -68,16 +73,17 @@ def write_table_as(df: DataFrame, root: str, name: str, fmt: str) -> str:
     return write_table(df, root, name, fmt=fmt)
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str, StructType] | None:
-    """(version, path, schema) of the newest committed version, or None."""
+def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str, StructType, str] | None:
+    """(version, path, schema, format) of the newest committed version, or None."""
     try:
-        log = spark.read.parquet(_commit_log(root, name))
-    except Exception:  # no commit log yet: the table was never built
-        return None
-    row = log.orderBy(F.desc("version")).select("version", "path", "schema").first()
+        row = spark.read.schema(COMMIT).parquet(f"{_commit_log(root, name)}/*").orderBy(F.desc("version")).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the table was never built
     if row is None:
         return None
-    return row["version"], row["path"], StructType.fromJson(json.loads(row["schema"]))
+    return row["version"], row["path"], StructType.fromJson(json.loads(row["schema"])), row["format"] or "parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,5 +91,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     found = latest_version(spark, root, name)
     if found is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    _, path, schema = found
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    _, path, schema, fmt = found
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return reader.load(path).select(*schema.fieldNames())

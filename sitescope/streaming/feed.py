@@ -4,8 +4,8 @@ Both jobs read a directory of parquet files with a declared schema, keep
 their progress and state in a checkpoint location, and write each
 micro-batch's updated rows to a directory named by the batch id.  A replayed
 micro-batch after a restart rewrites the same directory with the same rows,
-so writes are idempotent; the current result is read back by taking, per
-key, the newest row over all batch directories.
+so writes are idempotent; the current result is read back over all batch
+directories.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
-from pyspark.sql.window import Window
 
 from sitescope.operators.timeseries import hours_between, latest_per_key, utc_hour
 from sitescope.plans.monitoring import FEED_COLUMNS
 from sitescope.sources.schemas import DEMOGRAPHIC_UPDATES
 
-HOURLY_SCHEMA = "hour_start timestamp, changes bigint, late_changes bigint, batch_id bigint"
+CHANGES_SCHEMA = "change_id bigint, hour_start timestamp, late boolean, batch_id bigint"
 
 
 def _write_batch(output_dir: str):
@@ -97,32 +96,24 @@ def hourly_change_counts(
     late_hours: float = 24.0,
     max_files_per_trigger: int = 50,
 ) -> DataFrame:
-    """Stream distinct changes and late changes per UTC hour of ``updated_at``.
+    """Count distinct changes and late changes per UTC hour of ``updated_at`` as files arrive.
 
-    Copies of a change share its arrival time, so de-duplicating on the
-    change id within a watermark on ``ingested_at`` counts each change once
-    while keeping the de-duplication state bounded.  The hourly counts have
-    no watermark: a late row updates its own hour however late it arrives,
-    and the state is one row per hour.  Returns the current counts.
+    Each micro-batch stores its changes with three small columns and the counts are taken over all
+    of them, each change once. Nothing depends on the order or the lateness of files, on restarts
+    or on how files are split into batches, and the stream keeps no state. Returns the current counts.
     """
-    feed = _read_feed(spark, source_dir, max_files_per_trigger)
     late = hours_between(F.col("ingested_at"), F.col("updated_at")) > late_hours
-    counts = (
-        feed.withWatermark("ingested_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .groupBy(utc_hour("updated_at").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes"))
-    )
-    _run(counts, output_dir, checkpoint_dir, "update")
+    changes = _read_feed(spark, source_dir, max_files_per_trigger).select("change_id", utc_hour("updated_at").alias("hour_start"), late.alias("late"))
+    _run(changes, output_dir, checkpoint_dir, "append")
     return current_hourly(spark, output_dir)
 
 
 def current_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per hour, the counts of the newest micro-batch that touched it."""
-    written = _written(spark, output_dir, StructType.fromDDL(HOURLY_SCHEMA))
-    newest = Window.partitionBy("hour_start").orderBy(F.desc("batch_id"))
+    """Per hour, the distinct changes of all written micro-batches."""
+    written = _written(spark, output_dir, StructType.fromDDL(CHANGES_SCHEMA))
     return (
-        written.withColumn("_n", F.row_number().over(newest))
-        .filter(F.col("_n") == 1)
-        .select("hour_start", "changes", "late_changes")
+        written.groupBy("change_id")
+        .agg(F.min(F.struct("hour_start", "late")).alias("change"))
+        .groupBy("change.hour_start")
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("change.late")).alias("late_changes"))
     )

@@ -125,6 +125,18 @@ def test_hourly_stream_counts_each_change_once(spark, feed_df):
     assert got == want
 
 
+def test_hourly_stream_counts_late_files(spark):
+    """Newest file first, one file a batch, a restart between them and a repeat in the last file."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, ck, out = (os.path.join(base, d) for d in ("src", "ck", "out"))
+    for n, day in enumerate((20, 9, 2, 20)):
+        at = dt.datetime(2024, 5, day, 7, 30)
+        rows = [(day, "k", 1, 1, 1, 1, at, at + dt.timedelta(hours=30), f"f{day}")]
+        spark.createDataFrame(rows, DEMOGRAPHIC_UPDATES).write.parquet(f"{src}/part={n}")
+        counts = feed.hourly_change_counts(spark, src, ck, out, max_files_per_trigger=1)
+    assert sorted((r["hour_start"].day, r["changes"], r["late_changes"]) for r in counts.collect()) == [(2, 1, 1), (9, 1, 1), (20, 1, 1)]
+
+
 def test_retention_keeps_boundary(spark):
     rows = [(1, "k", 1, 1, 1, 1, dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1), "f"),
             (2, "k", 1, 1, 1, 1, dt.datetime(2024, 6, 30, 23, 59), dt.datetime(2025, 1, 1), "f")]

@@ -19,7 +19,7 @@ def test_clustered_mart_layout(spark, sf001):
     assert clustered.exceptAll(mart).count() == 0 and mart.exceptAll(clustered).count() == 0
 
     run = Run.of(spark, sf001)
-    _, path, _ = store.latest_version(spark, run.root, "clustered_mart")
+    _, path, *_ = store.latest_version(spark, run.root, "clustered_mart")
     local = path[len("file:"):] if path.startswith("file:") else path
     assert glob.glob(os.path.join(local, "state=*"))
     plan = clustered.filter(F.col("state") == "CA")._jdf.queryExecution().executedPlan().toString()
