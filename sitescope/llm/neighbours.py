@@ -122,10 +122,12 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("near"), pa.array(np.sqrt((apart**2).sum(1)))], ["id", "near", "distance"])
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, folder: str, pool_size: int = 64) -> DataFrame:
+def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, folder: str, pool_size: int = 160) -> DataFrame:
     """The pool_size nearest nodes met from each query node (column id): id, near, distance in double precision."""
     own = nodes.join(queries.select("id").distinct(), "id", "left_semi").select("id", F.col("vector").alias("a"))
-    links = graph.select(F.col("id").alias("via"), F.col("near").alias("next"))
+    # Links lead both ways: a node that few others point to is found from its own neighbours.
+    back = _closest(graph.select(F.col("near").alias("id"), F.col("id").alias("near"), "distance"), 2 * DEGREE)
+    links = _save(graph.union(back).select(F.col("id").alias("via"), F.col("near").alias("next")).distinct(), folder, "links")
     pool, fresh = None, queries.select("id", F.col("id").alias("near")).distinct()
     for step in range(1, 50):
         # Whatever is new in the pool is opened; what was ever dropped from it is farther than all that is in it.
