@@ -34,7 +34,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
     marked = mark_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), width=10)
-    return marked.where("n_hit = 0").select(docs.columns)
+    # Stored first: a filter on the marks would move below them and search each text again and again.
+    folder = shared_folder(spark, "marked")
+    marked.drop("hits", "n_words").write.parquet(folder)
+    return spark.read.parquet(folder).where("n_hit = 0").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
