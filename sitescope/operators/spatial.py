@@ -188,28 +188,63 @@ def nearest_per_id(pairs: DataFrame, area_key: str, fac_key: str, payload: Seque
     return out.select(*PART, area_key, fac_key, "distance_m", *[F.col(f"_payload.{c}").alias(c) for c in payload])
 
 
-def _closest(area_key: str, fac_key: str, payload: Sequence[str]) -> Column:
-    """The pair with the smallest (distance, id, payload), as a struct."""
-    return F.min_by(
-        F.struct(F.col(fac_key), *[F.col(c) for c in payload], F.col("distance_m")),
-        F.struct(F.col("distance_m"), F.col(fac_key), *[F.col(c) for c in payload]),
-    )
+#: Sides of the nested cubes that the nearest search descends, largest first: half the Earth's radius to about 800 m.
+NESTING = 8
+NESTED_SIDES = tuple(EARTH_RADIUS_M / 2 / NESTING**level for level in range(5))
+
+
+def _cell_of(prefix: str, side: float) -> Column:
+    return F.struct(*[F.floor(F.col(f"{prefix}{c}") / side).alias(c) for c in "xyz"])
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out
+def _parent(cell: str) -> Column:
+    return F.struct(*[F.floor(F.col(f"{cell}.{c}") / NESTING).alias(c) for c in "xyz"])
 
 
-def _next_radius(radius: float, growth: float, pending: int, n_fac: int, task_pairs: int) -> float:
-    """The next search radius: ``growth`` times larger, or the whole sphere at once
-    when the unresolved areas times all facility copies fit one task's budget,
-    which ends the search exactly in that round."""
-    if pending * n_fac * 8 <= task_pairs:
-        return MAX_DISTANCE_M
-    return min(radius * growth, MAX_DISTANCE_M)
+def _nested_cells(points: DataFrame, fac_key: str) -> list[DataFrame]:
+    """Per nesting level, largest cubes first: each occupied cube, the box around its points and a count of ids.
+
+    An id with rows in several cubes is counted in one of them, so sums of counts never exceed the distinct ids.
+    """
+    ids = points.groupBy(fac_key).agg(F.min("_cell").alias("_cell")).groupBy("_cell").agg(F.count("*").alias("_n"))
+    boxes = [f(f"_f{c}").alias(f"_{side}{c}") for c in "xyz" for f, side in ((F.min, "lo"), (F.max, "hi"))]
+    cells = points.groupBy("_cell").agg(*boxes).join(ids, "_cell", "left").fillna(0, ["_n"])
+    levels = [materialize(cells)]
+    merged = [f(f"_{side}{c}").alias(f"_{side}{c}") for c in "xyz" for f, side in ((F.min, "lo"), (F.max, "hi"))]
+    for _ in NESTED_SIDES[1:]:
+        levels.append(levels[-1].groupBy(_parent("_cell").alias("_cell")).agg(*merged, F.sum("_n").alias("_n")))
+    return levels[::-1]
+
+
+def _near_pairs(
+    areas: DataFrame, facilities: DataFrame, k: int, *, area_key: str, fac_key: str, payload: Sequence[str],
+    area_lon: str, area_lat: str, fac_lon: str, fac_lat: str,
+) -> DataFrame:
+    """Area and facility rows among which are each area's ``k`` nearest ids, with ``distance_m``.
+
+    Space is cut into nested cubes.  From the largest to the smallest, an area keeps the cubes that can
+    hold one of its ``k`` nearest ids: those whose box begins no farther away than the distance within
+    which other boxes are sure to hold ``k`` ids.  Only facilities in the last cubes kept are compared.
+    """
+    points = _with_xyz(facilities.where(F.col(fac_lon).isNotNull() & F.col(fac_lat).isNotNull()), fac_lon, fac_lat, "_f")
+    points = points.select(fac_key, *payload, fac_lon, fac_lat, "_fx", "_fy", "_fz", _cell_of("_f", NESTED_SIDES[-1]).alias("_cell"))
+    located = areas.where(F.col(area_lon).isNotNull() & F.col(area_lat).isNotNull())
+    located = _with_xyz(located.select(area_key, area_lon, area_lat), area_lon, area_lat, "_a")
+    origin = F.struct(*[F.lit(0).cast("bigint").alias(c) for c in "xyz"])
+    kept = located.withColumn("_up", origin)
+    # At most a few dozen of the largest cubes touch the sphere, so every area starts with all of them.
+    for depth, cells in enumerate(_nested_cells(points, fac_key)):
+        met = kept.join(cells.withColumn("_up", origin if depth == 0 else _parent("_cell")), "_up").drop("_up")
+        gaps = [F.greatest(F.col(f"_lo{c}") - F.col(f"_a{c}"), F.col(f"_a{c}") - F.col(f"_hi{c}"), F.lit(0.0)) for c in "xyz"]
+        spans = [F.greatest(F.col(f"_hi{c}") - F.col(f"_a{c}"), F.col(f"_a{c}") - F.col(f"_lo{c}")) for c in "xyz"]
+        met = met.withColumn("_from", F.sqrt(sum(g * g for g in gaps))).withColumn("_to", F.sqrt(sum(s * s for s in spans)))
+        met = met.withColumn("_sure", F.sum("_n").over(Window.partitionBy(area_key).orderBy("_to")))
+        met = met.withColumn("_reach", F.min(F.when(F.col("_sure") >= k, F.col("_to"))).over(Window.partitionBy(area_key)))
+        # A metre of slack covers rounding; with fewer than k ids in all, everything stays.
+        met = met.where(F.col("_reach").isNull() | (F.col("_from") <= F.col("_reach") + 1))
+        kept = met.select(*located.columns, F.col("_cell").alias("_up"))
+    pairs = kept.withColumnRenamed("_up", "_cell").join(points, "_cell")
+    return pairs.select(area_key, fac_key, *payload, haversine_m(area_lon, area_lat, fac_lon, fac_lat).alias("distance_m"))
 
 
 def nearest_facility(
@@ -219,58 +254,22 @@ def nearest_facility(
     area_key: str = "census_block_group",
     fac_key: str = "place_id",
     payload: Sequence[str] = (),
-    start_radius_m: float = 1609.0,
-    growth: float = 8.0,
     area_lon: str = "centroid_lon",
     area_lat: str = "centroid_lat",
     fac_lon: str = "longitude",
     fac_lat: str = "latitude",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    task_pairs: int = DEFAULT_TASK_PAIRS,
-    facility_rows: int | None = None,
 ) -> DataFrame:
     """Nearest facility row of every area with coordinates, with no distance cap.
 
-    Searches within ``start_radius_m``; areas with no facility in reach are
-    searched again at ``growth`` times the radius, up to half the Earth's
-    circumference, where every facility is in reach.  An area with a facility
-    within ``r`` already has its exact nearest, so each round only carries
-    the unresolved rest.  Each round is one checkpointed join plus a count of
-    its (small) result.  Returns ``area_key, fac_key, *payload,
+    Ties go to the smaller id, then the smaller payload.  Returns ``area_key, fac_key, *payload,
     distance_m``; areas are absent only when there are no facilities at all.
     """
-    located = areas.filter(F.col(area_lon).isNotNull() & F.col(area_lat).isNotNull()).select(area_key, area_lon, area_lat)
-    facs = facilities.filter(F.col(fac_lon).isNotNull() & F.col(fac_lat).isNotNull()).select(
-        fac_key, *payload, fac_lon, fac_lat
+    pairs = _near_pairs(
+        areas, facilities, 1, area_key=area_key, fac_key=fac_key, payload=payload,
+        area_lon=area_lon, area_lat=area_lat, fac_lon=fac_lon, fac_lat=fac_lat,
     )
-    out_cols = [area_key, fac_key, *payload, "distance_m"]
-    n_fac = facs.count() if facility_rows is None else facility_rows
-    pending = located.count() if n_fac else 0
-    if pending == 0:
-        return located.select(
-            area_key,
-            F.lit(None).cast("string").alias(fac_key),
-            *[F.lit(None).cast("string").alias(c) for c in payload],
-            F.lit(None).cast("double").alias("distance_m"),
-        ).limit(0)
-    found: list[DataFrame] = []
-    remaining = located
-    radius = start_radius_m
-    while True:
-        pairs = radius_join(
-            remaining, facs, radius, area_key=area_key, area_lon=area_lon, area_lat=area_lat,
-            fac_lon=fac_lon, fac_lat=fac_lat, broadcast_rows=broadcast_rows, task_pairs=task_pairs,
-            facility_rows=n_fac,
-        )
-        best = pairs.groupBy(*PART, area_key).agg(_closest(area_key, fac_key, payload).alias("_b"))
-        best = materialize(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in out_cols[1:]]))
-        found.append(best)
-        pending -= best.count()
-        if pending <= 0 or radius >= MAX_DISTANCE_M:
-            break
-        remaining = remaining.join(best.select(area_key), area_key, "left_anti")
-        radius = _next_radius(radius, growth, pending, n_fac, task_pairs)
-    return _union_all(found).select(*out_cols)
+    best = pairs.groupBy(area_key).agg(F.min(F.struct("distance_m", fac_key, *payload)).alias("_b"))
+    return materialize(best.select(area_key, *[F.col(f"_b.{c}").alias(c) for c in (fac_key, *payload, "distance_m")]))
 
 
 def k_nearest(
@@ -280,62 +279,23 @@ def k_nearest(
     *,
     area_key: str = "census_block_group",
     fac_key: str = "place_id",
-    start_radius_m: float = 1609.0,
-    growth: float = 8.0,
     area_lon: str = "centroid_lon",
     area_lat: str = "centroid_lat",
     fac_lon: str = "longitude",
     fac_lat: str = "latitude",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    task_pairs: int = DEFAULT_TASK_PAIRS,
 ) -> DataFrame:
-    """The ``k`` nearest distinct facility ids of every area, ranked 1..k.
+    """The ``k`` nearest distinct facility ids of every area, ranked 1..k by distance, then id.
 
-    Each id stands at its closest row.  An area is settled in a round once it
-    has ``k`` ids in reach (or every id, when there are fewer than ``k``);
-    the rest are searched again at a larger radius.  The ranking uses
-    ``row_number`` over (distance, id), which Spark limits per task before
-    any exchange.
+    Each id stands at its closest row.  An area has fewer rows only when there are fewer than ``k`` ids.
     """
-    located = areas.filter(F.col(area_lon).isNotNull() & F.col(area_lat).isNotNull()).select(area_key, area_lon, area_lat)
-    facs = facilities.filter(F.col(fac_lon).isNotNull() & F.col(fac_lat).isNotNull()).select(fac_key, fac_lon, fac_lat)
-    ids = facs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(fac_key).alias("ids")).first()
-    n_fac, n_ids = ids["rows"], ids["ids"]
-    out_cols = [area_key, "rank", fac_key, "distance_m"]
-    pending = located.count() if n_ids else 0
-    if pending == 0:
-        return located.select(
-            area_key, F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias(fac_key),
-            F.lit(None).cast("double").alias("distance_m"),
-        ).limit(0)
-    need = min(k, n_ids)
-    found: list[DataFrame] = []
-    remaining = located
-    radius = start_radius_m
-    while True:
-        pairs = radius_join(
-            remaining, facs, radius, area_key=area_key, area_lon=area_lon, area_lat=area_lat,
-            fac_lon=fac_lon, fac_lat=fac_lat, broadcast_rows=broadcast_rows, task_pairs=task_pairs,
-            facility_rows=n_fac,
-        )
-        per_id = nearest_per_id(pairs, area_key, fac_key)
-        w = Window.partitionBy(*PART, area_key).orderBy(F.col("distance_m"), F.col(fac_key))
-        ranked = per_id.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        last = radius >= MAX_DISTANCE_M
-        if last:
-            keep = ranked
-        else:
-            # Settled areas are those whose k-th ranked id exists in reach.
-            settled = ranked.filter(F.col("rank") == need).select(area_key)
-            keep = ranked.join(settled, area_key, "left_semi")
-        keep = materialize(keep.select(*out_cols))
-        found.append(keep)
-        pending -= keep.filter(F.col("rank") == 1).count()
-        if pending <= 0 or last:
-            break
-        remaining = remaining.join(keep.select(area_key), area_key, "left_anti")
-        radius = _next_radius(radius, growth, pending, n_fac, task_pairs)
-    return _union_all(found).select(*out_cols)
+    pairs = _near_pairs(
+        areas, facilities, k, area_key=area_key, fac_key=fac_key, payload=(),
+        area_lon=area_lon, area_lat=area_lat, fac_lon=fac_lon, fac_lat=fac_lat,
+    )
+    per_id = pairs.groupBy(area_key, fac_key).agg(F.min("distance_m").alias("distance_m"))
+    order = Window.partitionBy(area_key).orderBy("distance_m", fac_key)
+    ranked = per_id.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return materialize(ranked.select(area_key, "rank", fac_key, "distance_m"))
 
 
 def radius_counts(

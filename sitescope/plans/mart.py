@@ -45,7 +45,7 @@ def coverage(
 
     One radius join at the largest radius gives the counts, and the nearest
     facility of every area with anything in reach.  Only the areas left
-    without one go on to the expanding nearest search.  Returns
+    without one go on to the nearest search.  Returns
     ``key, within_0.., nearest_place_id, nearest_name, nearest_type,
     nearest_m`` (only ``key, within_0..`` without ``nearest``); areas with
     nothing in reach are absent from the counts part and present with the
@@ -79,10 +79,7 @@ def coverage(
     if n_fac == 0:
         return cover
     rest = located.join(cover.select(key), key, "left_anti")
-    far = spatial.nearest_facility(
-        rest, facs, area_key=key, payload=FACILITY_PAYLOAD, start_radius_m=outer * 8, facility_rows=n_fac,
-        **join_opts,
-    )
+    far = spatial.nearest_facility(rest, facs, area_key=key, payload=FACILITY_PAYLOAD)
     far = far.select(
         key,
         *[F.lit(0).cast("bigint").alias(f"within_{i}") for i in range(len(radii))],

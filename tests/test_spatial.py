@@ -81,7 +81,7 @@ def test_nearest_without_cap(frames):
     areas, facs, a, f = frames
     got = {
         r["census_block_group"]: (r["place_id"], r["distance_m"])
-        for r in spatial.nearest_facility(a, f, start_radius_m=500.0).collect()
+        for r in spatial.nearest_facility(a, f).collect()
     }
     for k, alon, alat in areas:
         if alon is None:
@@ -95,7 +95,7 @@ def test_nearest_without_cap(frames):
 def test_k_nearest_distinct_ids(frames):
     areas, facs, a, f = frames
     k = 4
-    rows = spatial.k_nearest(a, f, k, start_radius_m=300.0).collect()
+    rows = spatial.k_nearest(a, f, k).collect()
     got = {}
     for r in rows:
         got.setdefault(r["census_block_group"], []).append((r["rank"], r["place_id"], r["distance_m"]))
@@ -113,6 +113,16 @@ def test_k_nearest_distinct_ids(frames):
         assert [m[0] for m in mine] == list(range(1, k + 1))
 
 
+def test_remote_area_meets_few_facilities(spark, frames):
+    _, facs, _, f = frames
+    far = spark.createDataFrame([("far", -60.0, -75.0)], "census_block_group string, centroid_lon double, centroid_lat double")
+    pairs = spatial._near_pairs(
+        far, f, 1, area_key="census_block_group", fac_key="place_id", payload=(),
+        area_lon="centroid_lon", area_lat="centroid_lat", fac_lon="longitude", fac_lat="latitude",
+    )
+    assert 1 <= pairs.count() <= len(facs) // 20
+
+
 def test_no_facilities(spark, frames):
     _, _, a, f = frames
     empty = f.limit(0)
