@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -19,3 +20,12 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def ordered_parts(df: DataFrame, *keys) -> DataFrame:
+    """``df`` stored in parts that follow each other in the order of ``keys``, with the part's number in ``_part``.
+
+    Running totals and ranks over all rows then need a window within each part and one small row per
+    part, never all rows in one task.  Rows equal in ``keys`` share a part.
+    """
+    return materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))

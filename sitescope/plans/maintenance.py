@@ -6,23 +6,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from sitescope.operators.lineage import ordered_parts
 from sitescope.operators.timeseries import latest_per_key
 from sitescope.plans.monitoring import FEED_COLUMNS
+from sitescope.sources import store
 
-# Batches are named by their arrived file; Spark escapes the name in the partition path.
+# Batches are named by their arrived file.
 BATCH = "source_file"
 
 
-def _read_deltas(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing loaded yet
-        return None
-
-
 def incremental_upsert(spark: SparkSession, feed: DataFrame, target_path: str) -> DataFrame:
     """Load new feed batches into the per-key target at ``target_path``.
 
@@ -35,40 +30,56 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, target_path: str) -
     Because a batch with anything newer than M raises the target maximum to
     its own maximum, M before each batch is the running maximum of the
     earlier batches' maxima: the whole load is one set-based pass, whatever
-    the number of batches.  Each batch's result is written as its own
-    partition ``source_file=<name>`` of the target; batches already present are
-    skipped, so a replay changes nothing.  Returns the current target, one
-    row per key.
+    the number of batches.
+
+    A load stores what each batch changed, the list of batches taken so far and the
+    current target, and the commit of the last one makes all three count.  A load that stops before
+    leaves files that nobody reads, and the next one takes its batches again.  A further load reads the
+    list and the current target, never earlier changes.  Returns the current target, one row per key.
     """
-    cols = FEED_COLUMNS
-    delta_schema = StructType([*feed.select(*cols).schema.fields]).add(BATCH, StringType())
-    existing = _read_deltas(spark, target_path, delta_schema)
-    rows = feed
-    start = None
-    if existing is not None:
-        rows = rows.join(existing.select(BATCH).distinct(), BATCH, "left_anti")
-        start = existing.agg(F.max("updated_at")).scalar()
-    per_batch = rows.groupBy(BATCH).agg(F.max("updated_at").alias("_bmax"))
-    # The batch table has one row per arrived file, so this ordered window is small.
-    earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    bound = F.max("_bmax").over(earlier)
-    if start is not None:
-        bound = F.greatest(bound, start)
-    limits = per_batch.select(BATCH, bound.alias("_m"))
-    taken = rows.join(limits, BATCH, "inner").filter(F.col("_m").isNull() | (F.col("updated_at") > F.col("_m")))
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("updated_at", "change_id"))
-    deltas = taken.groupBy(BATCH, "census_block_group").agg(best.alias("_r")).select(
-        *[F.col(f"_r.{c}").alias(c) for c in cols], BATCH
-    )
-    (
-        deltas.repartition(BATCH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(target_path)
-    )
-    loaded = spark.read.schema(delta_schema).parquet(target_path)
-    return latest_per_key(loaded, "census_block_group", ["updated_at", "change_id"], cols)
+    load = store.new_version()
+    last = store.latest_version(spark, target_path, "current")
+    rows, start, current, taken_before = feed, None, None, None
+    if last is not None:
+        current = store.read_table(spark, target_path, "current")
+        taken_before = _batches(spark, target_path, last[0])
+        rows = rows.join(taken_before.select(BATCH), BATCH, "left_anti")
+        start = current.agg(F.max("updated_at")).scalar()
+    batches = ordered_parts(rows.groupBy(BATCH).agg(F.max("updated_at").alias("_newest")), BATCH)
+    if batches.isEmpty() and current is not None:
+        return current
+    # One row per part: how far all parts before it reach.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = batches.groupBy("_part").agg(F.max("_newest").alias("_top")).select("_part", F.max("_top").over(before).alias("_before"))
+    earlier = Window.partitionBy("_part").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    bound = F.greatest(F.max("_newest").over(earlier), F.col("_before"), F.lit(start).cast("timestamp"))
+    limits = batches.join(parts, "_part").select(BATCH, bound.alias("_m"))
+    taken = rows.join(limits, BATCH).filter(F.col("_m").isNull() | (F.col("updated_at") > F.col("_m")))
+    best = F.max_by(F.struct(*FEED_COLUMNS), F.struct("updated_at", "change_id"))
+    changes = taken.groupBy(BATCH, "census_block_group").agg(best.alias("_r")).select("_r.*", BATCH)
+    path = f"{target_path}/changes/load={load}"
+    changes.write.parquet(path)
+    changes = spark.read.schema(changes.schema).parquet(path)
+    names = batches.select(BATCH, F.lit(load).alias("load"))
+    (names if taken_before is None else names.unionByName(taken_before)).write.parquet(f"{target_path}/batches/load={load}")
+    merged = changes.select(*FEED_COLUMNS) if current is None else changes.select(*FEED_COLUMNS).unionByName(current)
+    merged = latest_per_key(merged, "census_block_group", ["updated_at", "change_id"], FEED_COLUMNS)
+    store.write_table(merged, target_path, "current", version=load)
+    return store.read_table(spark, target_path, "current")
+
+
+def _batches(spark: SparkSession, target_path: str, load: str) -> DataFrame:
+    """The batches taken up to a load, each with the load that took it."""
+    return spark.read.schema(f"{BATCH} string, load string").parquet(f"{target_path}/batches/load={load}")
+
+
+def target_after(spark: SparkSession, target_path: str, batch: str) -> DataFrame:
+    """The target's version named ``batch``: its rows once that batch and those named before it were in."""
+    version, _, schema, _ = store.latest_version(spark, target_path, "current")
+    taken = _batches(spark, target_path, version).where(F.col(BATCH) <= batch)
+    changes = spark.read.schema(StructType([*schema.fields]).add(BATCH, "string").add("load", "string"))
+    changes = changes.parquet(f"{target_path}/changes").join(taken, [BATCH, "load"], "left_semi")
+    return latest_per_key(changes, "census_block_group", ["updated_at", "change_id"], FEED_COLUMNS)
 
 
 def apply_retention(feed: DataFrame, ts: str, as_of: datetime, days: int) -> DataFrame:

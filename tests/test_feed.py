@@ -76,6 +76,25 @@ def test_upsert_in_two_loads_equals_one(spark, feed_df):
     assert got == naive_upsert(make_feed())
 
 
+def test_stopped_load_loses_nothing(spark, feed_df, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "target")
+    files = sorted(r["source_file"] for r in feed_df.select("source_file").distinct().collect())
+    first = feed_df.filter(F.col("source_file") < files[len(files) // 3])
+    maintenance.incremental_upsert(spark, first, path)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(maintenance.store, "write_table", stop)
+        maintenance.incremental_upsert(spark, feed_df, path)
+    got = {r["census_block_group"]: (r["change_id"], r["updated_at"]) for r in maintenance.incremental_upsert(spark, feed_df, path).collect()}
+    assert got == naive_upsert(make_feed())
+    middle = files[len(files) // 2]
+    then = {r["census_block_group"]: (r["change_id"], r["updated_at"]) for r in maintenance.target_after(spark, path, middle).collect()}
+    assert then == naive_upsert([r for r in make_feed() if r[8] <= middle])
+
+
 def _week(name):
     """Arrival week of a feed file name, the unit the tests deliver files in."""
     day = dt.datetime.strptime(name[8:18], "%Y/%m/%d")
