@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.operators import quality, spatial, timeseries
-from sitescope.plans import analysis, category_model, contracts, layers, maintenance, monitoring, reporting
+from sitescope.plans import analysis, category_model, contracts, layers, maintenance, monitoring, reporting, review, service
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import Run
 from sitescope.sources import store
@@ -162,6 +162,17 @@ def choropleth_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.choropleth_layer(filtered, reporting.metric_domain(filtered))
 
 
+def map_metric_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill colours of each filtered area for every map metric; their scales are stored as a legend."""
+    run = Run.of(spark, data_dir)
+    filtered = materialize(_filtered(run).select("census_block_group", *layers.METRIC_STOPS))
+    legend = run.write(layers.legend(reporting.metric_domain(filtered)), "map_legend")
+    return _union([
+        layers.choropleth_layer(filtered, legend, m).select("census_block_group", F.lit(m).alias("metric"), "metric_value", "fill_color")
+        for m in layers.METRIC_STOPS
+    ])
+
+
 def feature_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map features of the filtered areas and all facilities, stored as JSON lines."""
     run = Run.of(spark, data_dir)
@@ -344,18 +355,16 @@ def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column drift of the newest arrived file against the stored latest-demographics table.
+    """Take in a batch of revised estimates whose layout differs from the feed's, and report the differences.
 
-    The stored target is brought to the batch's columns (added columns
-    appear, dropped ones go) and written as a new version; the drift report
-    is returned.
+    The latest demographics are merged with the batch in the batch's layout (added columns
+    appear, dropped ones go) and stored as a new version. The report compares the feed's
+    layout with the batch's, so repeating the job reports the same.
     """
     run = Run.of(spark, data_dir)
-    feed = run.src.demographic_updates()
-    target = run.stored("latest_demographics", lambda: monitoring.latest_demographics(feed))
-    newest = feed.agg(F.max("source_file")).scalar()
-    batch = feed.filter(F.col("source_file") == newest)
-    run.write(maintenance.sync_columns(target, batch, "census_block_group", ["updated_at", "change_id"]), "latest_demographics")
+    target = monitoring.latest_demographics(run.src.demographic_updates())
+    batch = run.src.read("demographic_revisions")
+    run.write(maintenance.sync_columns(target, batch, "census_block_group", ["updated_at", "change_id"]), "revised_demographics")
     return maintenance.column_drift(target, batch)
 
 
@@ -506,8 +515,51 @@ def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population-weighted clusters of underserved areas across all regions."""
-    return analysis.demand_clusters(Run.of(spark, data_dir).multi_region_mart, k=8)
+    """Underserved areas of all regions in clusters whose centres are within a mile of every member."""
+    run = Run.of(spark, data_dir)
+    return analysis.demand_clusters(run.multi_region_mart, run.cfg.outer_radius_m)
+
+
+def _reach(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Areas of all regions with their residents, and the facilities within a mile of each."""
+    areas = run.multi_region_mart.where("geography is not null").select("census_block_group", "total_population")
+    located = run.all_centroids.join(areas, "census_block_group", "left_semi").select("census_block_group", "centroid_lon", "centroid_lat")
+    return areas, materialize(analysis.radius_pairs(located, run.all_facilities, run.cfg.outer_radius_m))
+
+
+def facility_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly opening minutes and person-hours of every place with service details."""
+    return service.facility_supply(Run.of(spark, data_dir).src.read("place_service"))
+
+
+def capacity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly facility hours per resident of every area, each facility shared by all within a mile."""
+    return service.capacity_coverage(*_reach(Run.of(spark, data_dir)), facility_supply(spark, data_dir))
+
+
+def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents within a mile of an open facility, for each hour of the week."""
+    run = Run.of(spark, data_dir)
+    return service.hourly_coverage(*_reach(run), run.src.read("place_service"), run.all_facilities)
+
+
+def catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities ranked by how many residents of their catchment others reach too."""
+    run = Run.of(spark, data_dir)
+    return service.catchment_overlap(*_reach(run), run.all_facilities)
+
+
+def tier_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly each area keeps its tier when the demand score's weights vary."""
+    return review.tier_robustness(Run.of(spark, data_dir).multi_region_mart)
+
+
+def exclusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exclusion list against land and water area."""
+    src = Run.of(spark, data_dir).src
+    return review.exclusion_review(
+        src.area_exclusions(), src.block_groups(["census_block_group"]), src.read("area_measures"), oversized_areas(spark, data_dir)
+    )
 
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,19 @@ METRIC_STOPS = {
 }
 
 
+CAPTIONS = {
+    "opportunity_score": "Opportunity Score (Green = High Opportunity)",
+    "gyms_within_half_mile": "Gyms within 0.5 miles (Green = More Gyms)",
+    "distance_to_nearest_gym_miles": "Distance to Nearest Gym (Red = Farther)",
+}
+
+
+def legend(domain: DataFrame) -> DataFrame:
+    """The scale of each map metric with its caption."""
+    caption = F.coalesce(*[F.when(F.col("metric") == m, text) for m, text in CAPTIONS.items()])
+    return domain.select("metric", "vmin", "vmax", caption.alias("caption"))
+
+
 def interpolate_color(value: Column, vmin: Column, vmax: Column, stops=SCORE_STOPS) -> Column:
     """'#rrggbb' of ``value`` on evenly spaced stops from vmin to vmax.
 

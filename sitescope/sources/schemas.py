@@ -98,6 +98,27 @@ AREA_EXCLUSIONS = _s(
     ("added_at", TimestampType()),
 )
 
+AREA_MEASURES = _s(("census_block_group", StringType()), ("amount_land", LongType()), ("amount_water", LongType()))
+
+PLACE_SERVICE = _s(
+    ("place_id", StringType()),
+    ("capacity", LongType()),
+    ("opening_hours", ArrayType(_s(("day", LongType()), ("opens", LongType()), ("closes", LongType())))),
+)
+
+DEMOGRAPHIC_REVISIONS = _s(
+    ("change_id", LongType()),
+    ("census_block_group", StringType()),
+    ("total_population", LongType()),
+    ("pop_age_18_54", LongType()),
+    ("median_household_income", DoubleType()),
+    ("median_age", DoubleType()),
+    ("households", LongType()),
+    ("estimate_status", StringType()),
+    ("updated_at", TimestampType()),
+    ("ingested_at", TimestampType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "block_groups": BLOCK_GROUPS,
     "age_sex": AGE_SEX,
@@ -107,4 +128,7 @@ SCHEMAS: dict[str, StructType] = {
     "demographic_updates": DEMOGRAPHIC_UPDATES,
     "test_results": TEST_RESULTS,
     "area_exclusions": AREA_EXCLUSIONS,
+    "area_measures": AREA_MEASURES,
+    "place_service": PLACE_SERVICE,
+    "demographic_revisions": DEMOGRAPHIC_REVISIONS,
 }
