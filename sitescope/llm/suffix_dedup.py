@@ -82,17 +82,16 @@ class Block:
             keys.append(K.range_hashes(K.byte_values(data), s, e))
         return np.concatenate(starts), np.concatenate(ends), np.concatenate(keys)
 
-    def suffixes(self, tied: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place and key of each suffix that may tie; tied: sample positions, covered: bytes of repeated sections."""
+    def suffixes(self, tied: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and key of each suffix that may tie; tied: sample positions, known: places whose key an earlier document sends."""
         places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         near = np.zeros(len(self.data) + self.period + 1, np.int32)
         near[tied + 1] = 1
         near = np.cumsum(near, dtype=np.int32)
-        new = np.concatenate([np.zeros(1, np.int32), np.cumsum(~covered, dtype=np.int32)])
         for base, data, offsets in self.pieces():
             at = K.full_windows(offsets, self.width)
             g = at + base
-            at = at[(near[g + self.period] > near[g]) & (new[g + self.width] > new[g])]
+            at = at[(near[g + self.period] > near[g]) & ~known[g]]
             places.append(at + base)
             keys.append(K.byte_window_hashes(data, at, self.width))
         return np.concatenate(places), np.concatenate(keys)
@@ -111,13 +110,16 @@ class Block:
         return out
 
 
-def _sections_and_ties(block: Block, hits: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _sections_and_ties(block: Block, hits: list[dict], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tied sample positions, places whose full width lies in one repeated section, and all bytes of such sections."""
     places, keys = block.samples()
     known, _ = K.distinct(keys)
     tied = places[np.isin(keys, known[read_hits(hits, known, parts, block.bits)])]
     starts, ends, keys = block.sections()
     whole = block.repeats_earlier(starts, keys, read_hits(hits, K.distinct(keys)[0], parts, first=parts))
-    return tied, K.covered(len(block.data), starts[whole], ends[whole])
+    starts, ends = starts[whole], ends[whole]
+    # Bytes that only several sections cover together need not stand in any one earlier document.
+    return tied, K.covered(len(block.data), starts, ends - block.width + 1), K.covered(len(block.data), starts, ends)
 
 
 def _result(block: Block, removed: np.ndarray, with_text: bool) -> pa.Table:
@@ -164,15 +166,16 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, with_text: bool
         if not len(table):
             return key_rows(0, np.zeros(0, np.uint64), None, parts)
         block = Block(table, width, bits)
-        _, keys = block.suffixes(*_sections_and_ties(block, hits.to_pylist(), parts))
+        tied, known, _ = _sections_and_ties(block, hits.to_pylist(), parts)
+        _, keys = block.suffixes(tied, known)
         return key_rows(table["block"][0].as_py(), K.distinct(keys)[0], None, parts, first=2 * parts)
 
     def remove(table: pa.Table, hits: pa.Table) -> pa.Table:
         if not len(table):
             return RESULT_TYPES.empty_table()
         block, rows = Block(table, width, bits), hits.to_pylist()
-        tied, removed = _sections_and_ties(block, rows, parts)
-        places, keys = block.suffixes(tied, removed)
+        tied, known, removed = _sections_and_ties(block, rows, parts)
+        places, keys = block.suffixes(tied, known)
         places = places[block.repeats_earlier(places, keys, read_hits(rows, K.distinct(keys)[0], parts, first=2 * parts))]
         return _result(block, removed | K.covered(len(removed), places, places + width), with_text)
 

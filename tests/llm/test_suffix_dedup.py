@@ -1,9 +1,10 @@
 import hashlib
+import itertools
 import random
 
 import pytest
 
-from sitescope.llm.suffix_dedup import COVERS, remove_repeated_bytes
+from sitescope.llm.suffix_dedup import COVERS, SECTION_BITS, remove_repeated_bytes
 
 
 def brute_force(rows, width):
@@ -46,6 +47,20 @@ def test_equals_brute_force(spark, width):
     assert sorted((*r[:4], bytes(r[4]), r[5]) for r in found) == sorted(brute_force(rows, width))
 
 
+def test_string_across_two_repeated_sections(spark):
+    """Earlier documents hold either side of a string but not all of it, so a later quote repeats the third document."""
+    pick = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    ends_section = next(q for q in map("".join, itertools.product(letters, repeat=4)) if (int.from_bytes(q.encode(), "little") * 0x9E3779B1) % 2**32 >> (32 - SECTION_BITS) == 0)
+    filler = lambda n: "".join(pick.choice(letters) for _ in range(n))
+    rows = []
+    for i in range(0, 40, 4):
+        text = filler(96) + ends_section + filler(26) + ends_section + filler(170)  # sections end at 100 and 130
+        rows += [(i, text[:155]), (i + 1, text[120:]), (i + 2, text), (i + 3, text[110:160])]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert sorted((*r[:4], bytes(r[4]), r[5]) for r in found) == sorted(brute_force(rows, 50))
+
+
 def test_empty_table_and_missing_ids(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     found = remove_repeated_bytes(spark.createDataFrame([(None, "x" * 60), (1, "x" * 60)], "doc_id long, text string")).collect()
