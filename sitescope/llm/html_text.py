@@ -9,7 +9,6 @@ branches whose element or class says so, which also serves sites of a few pages.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +28,8 @@ FURNITURE_WORDS = set(
     "newsletter notice notices popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 MAIN = {"article", "main"}
+#: Elements that hold the page's text, whatever their classes say about what stands beside it.
+HOLDERS = MAIN | {"html", "body"}
 #: Pages from which on a site's statistics count, and the entropy (0 to 1) under which a branch is furniture.
 MIN_PAGES, MIN_IMPORTANCE = 10, 0.3
 
@@ -68,7 +69,7 @@ class Page(HTMLParser):
             self.end_block()
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        marked = not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        marked = tag not in HOLDERS and not FURNITURE_WORDS.isdisjoint(names.split())
         if tag in INLINE:
             if not marked:
                 return

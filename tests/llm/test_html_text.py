@@ -17,5 +17,12 @@ def test_cuts_furniture_and_keeps_the_article(spark):
     assert found[101].text == found[102].text == "" and found[103].n_chars == 5 * 50_000 - 1
 
 
+def test_class_names_of_the_whole_page(spark):
+    """Made-up pages whose class names mention furniture that stands beside the text."""
+    bodies = ["<body class='has-sidebar'><p>One", "<body><main class='no-sidebar'><p>Two</main>", "<body><article class='post category-social'><p>Three</article>", "<body class='sidebar'><div class='wide no-banner'><p>Four</div><div class='wide banner'>Buy"]
+    found = extract_text(spark.createDataFrame([(i, f"https://s{i}.example.com/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(found)] == ["One", "Two", "Three", "Four"]
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
