@@ -1,14 +1,17 @@
 """Extract the main text of web pages with the help of the other pages of the same site.
 
 The pages of a host are merged into one style tree: nodes are chains of block elements with their
-classes, and each keeps how its child elements and its text vary over the site's distinct pages. A
-branch whose layout and text both have low entropy is furniture and is cut from every page; so are
-branches whose element or class says so, which also serves sites of a few pages.
+classes, and each keeps how its child elements and its text vary over the site's distinct pages. Where
+a branch's layout and text both have low entropy, the texts that repeat over the site are furniture and
+are cut; a page with a text of its own there keeps it. Branches whose element or class says that they
+are furniture are always cut, which also serves sites of a few pages. An article's own headings may
+repeat as well, so inside it a repeated text goes only if part of a class name hints at furniture.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +35,8 @@ MAIN = {"article", "main"}
 HOLDERS = MAIN | {"html", "body"}
 #: Pages from which on a site's statistics count, and the entropy (0 to 1) under which a branch is furniture.
 MIN_PAGES, MIN_IMPORTANCE = 10, 0.3
+#: A text repeats if it stands on so many of a site's distinct pages, and on this share of those with its branch.
+MIN_REPEATS, MIN_SHARE = 5, 0.1
 
 
 def _hash(text: str) -> int:
@@ -45,6 +50,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, branch, furniture, main
         self.children: dict[str, list[str]] = {}
+        self.hinted: set[str] = set()  # branches of the main part with a furniture word as part of a name
         self.blocks: list[tuple[str, bool, str]] = []
         self.text: list[str] = []
         self.feed(html)
@@ -83,6 +89,8 @@ class Page(HTMLParser):
         header = tag == "header" and not main
         if tag in INLINE:
             self.end_block()
+        if main and names and tag not in HOLDERS and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
+            self.hinted.add(f"{branch}/{label}")
         self.stack.append((tag, f"{branch}/{label}", furniture or marked or header or tag in FURNITURE, main or tag in MAIN))
 
     def handle_endtag(self, tag: str) -> None:
@@ -106,16 +114,21 @@ def _branches(branch: str) -> Iterator[str]:
         at = branch.rfind("/", 0, at)
 
 
+def _branch_texts(page: Page) -> dict[str, list[str]]:
+    texts: dict[str, list[str]] = {}
+    for branch, _, text in page.blocks:
+        for b in _branches(branch):
+            texts.setdefault(b, []).append(text)
+    return texts
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each branch of a page, hashes of its layout and its text."""
     for batch in batches:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             page = Page(html.as_py() or "")
-            texts: dict[str, list[str]] = {}
-            for branch, _, text in page.blocks:
-                for b in _branches(branch):
-                    texts.setdefault(b, []).append(text)
+            texts = _branch_texts(page)
             whole = _hash("\n".join(t for *_, t in page.blocks))
             for branch, own in texts.items():
                 rows += [(host, _hash(branch), True, _hash(" ".join(page.children.get(branch, []))), whole), (host, _hash(branch), False, _hash("\n".join(own)), whole)]
@@ -124,28 +137,30 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "branch", "layout", "value", "page"])
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """Per host the branches that are much the same on all its pages: host, low (hashes)."""
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """Per host the texts that repeat in branches that are much the same on all its pages: host, low (hashes of both)."""
     features = pages.select("host", "html").mapInArrow(_features, "host string, branch long, layout boolean, value long, page long")
     counts = features.distinct().groupBy("host", "branch", "layout", "value").agg(F.count("*").alias("n"))
     total = F.sum("n")
     entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-    spread = counts.groupBy("host", "branch", "layout").agg(total.alias("pages"), F.when(total > 1, entropy).otherwise(1.0).alias("entropy"))
-    nodes = spread.groupBy("host", "branch").agg(F.max("entropy").alias("importance"), F.max("pages").alias("pages"))
-    return nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE)).groupBy("host").agg(F.collect_list("branch").alias("low"))
+    # Only the most frequent texts can have the share, so a few go on from each branch.
+    frequent = F.slice(F.sort_array(F.collect_list(F.when(~F.col("layout") & (F.col("n") >= MIN_REPEATS), F.struct("n", "value"))), asc=False), 1, round(1 / MIN_SHARE))
+    spread = counts.groupBy("host", "branch", "layout").agg(total.alias("pages"), F.when(total > 1, entropy).otherwise(1.0).alias("entropy"), frequent.alias("texts"))
+    nodes = spread.groupBy("host", "branch").agg(F.max("entropy").alias("importance"), F.max("pages").alias("pages"), F.flatten(F.collect_list("texts")).alias("texts"))
+    low = nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE)).select("host", "branch", "pages", F.explode("texts").alias("text"))
+    return low.where(F.col("text.n") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list(F.struct("branch", "text.value")).alias("low"))
 
 
-def _main_text(html: str, low: set[int]) -> str:
+def _main_text(html: str, low: list[dict]) -> str:
     page = Page(html)
-    known: dict[str, bool] = {}
-
-    def stays(branch: str) -> bool:
-        if branch not in known:
-            known[branch] = not any(_hash(b) in low for b in _branches(branch)) if low else True
-        return known[branch]
-
     has_main = any(main for _, main, _ in page.blocks)
-    return "\n".join(text for branch, main, text in page.blocks if main >= has_main and stays(branch))
+    cut: set[str] = set()
+    if low and (page.hinted or not has_main):
+        branches, repeated = {r["branch"] for r in low}, {(r["branch"], r["value"]) for r in low}
+        for branch, own in _branch_texts(page).items():
+            if (branch in page.hinted or not has_main) and (key := _hash(branch)) in branches and (key, _hash("\n".join(own))) in repeated:
+                cut.add(branch)
+    return "\n".join(text for branch, main, text in page.blocks if main >= has_main and not (cut and any(b in cut for b in _branches(branch))))
 
 
 def extract_text(pages: DataFrame, broadcast_hosts: int = 20_000) -> DataFrame:
@@ -156,14 +171,14 @@ def extract_text(pages: DataFrame, broadcast_hosts: int = 20_000) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    low = low_branches(pages).persist()
-    # A host has a few such branches, so this many hosts fit every task; beyond, the join shuffles.
+    low = repeated_texts(pages).persist()
+    # A host has a few such texts, so this many hosts fit every task; beyond, the join shuffles.
     small = low.limit(broadcast_hosts + 1).count() <= broadcast_hosts
     joined = pages.join(F.broadcast(low) if small else low, "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_main_text(html.as_py() or "", set(low or ())) for html, low in zip(batch.column("html"), batch.column("low").to_pylist(), strict=True)]
+            texts = [_main_text(html.as_py() or "", low or []) for html, low in zip(batch.column("html"), batch.column("low").to_pylist(), strict=True)]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

@@ -24,5 +24,17 @@ def test_class_names_of_the_whole_page(spark):
     assert [r.text for r in sorted(found)] == ["One", "Two", "Three", "Four"]
 
 
+def test_repeated_headings_do_not_take_real_text(spark):
+    """Made-up sites: an article heading on every page, and many near copies with one title beside pages with their own."""
+    title = lambda i: "Same" if i < 45 else f"Title {i}"
+    rows = [page(i, f"<article><h1>{title(i)}</h1><h2>Summary</h2><p>Text {i}</p><div class='share-box'>Tell others</div></article>") for i in range(50)]
+    rows += [(100 + i, f"https://plain.example.com/{i}", f"<body><div class='x'>Buy now</div><h1>{title(i)}</h1><p>Text {i}</p>") for i in range(50)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(50):
+        assert found[i] == f"{title(i)}\nSummary\nText {i}"
+    for i in range(45, 50):
+        assert found[100 + i] == f"{title(i)}\nText {i}"
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
