@@ -1,7 +1,7 @@
 """Find license notices in documents: fixed phrases, and text lines close to a known notice.
 
 Lines and templates are sets of words. A line matches a template if it has at least a threshold share
-of the template's words. Words are ordered by how rare they are in the whole corpus; a match must
+of the template's words, and all that name the license. Words are ordered by how rare they are in the whole corpus; a match must
 then share one of the first few words of the template, its prefix, so only lines with such a word
 are candidates, and the positions of the shared word bound the overlap still possible.
 """
@@ -29,6 +29,9 @@ TEMPLATES = [
     ("cc", "This work is licensed under a Creative Commons Attribution International License"),
 ]
 
+#: Words that tell a license from others with much the same notice; a match has those of its template.
+NAMES = {"apache", "mit", "general", "mozilla", "creative", "commons"}
+
 
 def _phrase_places(spaced: str, phrase: str) -> Column:
     """Number of the phrase's places and the first and last of them as word numbers, from the spaces between."""
@@ -54,8 +57,8 @@ def _template_index(documents: DataFrame, templates: list[tuple[str, str]], thre
     for template, (label, own) in sets.items():
         own = sorted(own, key=order.index)
         needed = math.ceil(threshold * len(own) - 1e-9)
-        rows += [(word, at, template, label, own, needed) for at, word in enumerate(own[: len(own) - needed + 1])]
-    return order, spark.createDataFrame(rows, "word string, at int, template int, label string, words array<string>, needed int")
+        rows += [(word, at, template, label, own, [w for w in own if w in NAMES], needed) for at, word in enumerate(own[: len(own) - needed + 1])]
+    return order, spark.createDataFrame(rows, "word string, at int, template int, label string, words array<string>, naming array<string>, needed int")
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
@@ -81,5 +84,5 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
     # Length and position filters, then the overlap itself.
     possible = (F.size("own") >= F.col("needed")) & (1 + F.least(F.size("words") - F.col("at") - 1, F.size("own") - F.col("own_at") - 1) >= F.col("needed"))
     share = F.when(possible, F.size(F.array_intersect("own", "words")) / F.size("words"))
-    notice = F.when(share * F.size("words") >= F.col("needed"), F.struct("label", "line", share.alias("containment")))
+    notice = F.when((share * F.size("words") >= F.col("needed")) & (F.size(F.array_except("naming", "own")) == 0), F.struct("label", "line", share.alias("containment")))
     return found.groupBy("row", "doc_id", "n_words", "phrases").agg(F.collect_set(notice).alias("notices")).drop("row")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from sitescope.llm.licenses import PHRASES, TEMPLATES, find_licenses
+from sitescope.llm.licenses import NAMES, PHRASES, TEMPLATES, find_licenses
 
 
 def words_of(text):
@@ -17,7 +17,7 @@ def brute_force(text):
     for line in (text or "").split("\n"):
         for label, template in TEMPLATES:
             own = set(words_of(template))
-            if len(own & set(words_of(line))) >= 0.8 * len(own) - 1e-9:
+            if len(own & set(words_of(line))) >= 0.8 * len(own) - 1e-9 and own & NAMES <= set(words_of(line)):
                 notices.add(label)
     return len(words), phrases, notices
 
@@ -39,5 +39,11 @@ def test_equals_brute_force(spark):
         assert (r.n_words, [tuple(p) for p in r.phrases], {n.label for n in r.notices}) == brute_force(text), text
 
 
+def test_other_licenses_get_no_label(spark):
+    texts = ["Released under the BSD License", "Licensed under the Educational Community License, Version 2.0", "This Source Code Form is subject to the terms of the Example Public License"]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.notices for r in found] == [[]] * len(texts)
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
