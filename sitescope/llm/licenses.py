@@ -1,9 +1,10 @@
-"""Find license notices in documents: fixed phrases, and text lines close to a known notice.
+"""Find license notices in documents: fixed phrases, and runs of words close to a known notice.
 
-Lines and templates are sets of words. A line matches a template if it has at least a threshold share
-of the template's words, and all that name the license. Words are ordered by how rare they are in the whole corpus; a match must
-then share one of the first few words of the template, its prefix, so only lines with such a word
-are candidates, and the positions of the shared word bound the overlap still possible.
+A run matches a template if it has at least a threshold share of the template's words, and all that
+name the license: many licenses differ in little else. Runs are at most twice as long as the template
+and pass over line breaks and comment signs. Template words are ordered by how rare they are in the
+whole corpus; a match must have a naming word or else one of the first few words of the template, its
+prefix, so only the surroundings of such words are searched.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ TEMPLATES = [
     ("cc", "This work is licensed under a Creative Commons Attribution International License"),
 ]
 
-#: Words that tell a license from others with much the same notice; a match has those of its template.
-NAMES = {"apache", "mit", "general", "mozilla", "creative", "commons"}
+#: Phrases that tell a license from others with much the same notice; a match has those of its template.
+NAMES = ["apache", "mit", "general public", "mozilla", "creative commons", "this software"]
 
 
 def _phrase_places(spaced: str, phrase: str) -> Column:
@@ -43,46 +44,56 @@ def _phrase_places(spaced: str, phrase: str) -> Column:
     return F.expr(f"if(contains({spaced}, ' {phrase} '), named_struct('n', size({pieces}) - 1, 'first', {spaces(f'{pieces}[0]')}, 'last', {last}), named_struct('n', 0, 'first', null, 'last', null))")
 
 
-def _template_index(documents: DataFrame, templates: list[tuple[str, str]], threshold: float) -> tuple[list[str], DataFrame]:
-    """All template words, rarest in the corpus first, and per prefix word: template, position and words."""
+def _template_index(documents: DataFrame, templates: list[tuple[str, str]], names: list[str], threshold: float) -> DataFrame:
+    """Per word that leads to a template: its label, words, naming phrases, words needed and longest run."""
     spark = documents.sparkSession
-    sets = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
-    sets = {r.template: (r.label, r.words) for r in sets.select("template", "label", F.array_distinct(word_array(spaced_words(F.col("text")))).alias("words")).collect()}
-    vocabulary = sorted({w for _, words in sets.values() for w in words})
+    texts = spark.createDataFrame(templates, "label string, text string").select("label", spaced_words(F.col("text")).alias("spaced")).collect()
+    vocabulary = sorted({w for r in texts for w in r.spaced.split()})
     words = word_array(spaced_words(F.col("text")))
     used = documents.select(F.explode(F.array_intersect(words, F.lit(vocabulary))).alias("word")).groupBy("word").count()
     documents_with = {r["word"]: r["count"] for r in used.collect()}
-    order = sorted(vocabulary, key=lambda w: (documents_with.get(w, 0), w))
     rows = []
-    for template, (label, own) in sets.items():
-        own = sorted(own, key=order.index)
+    for template, (label, spaced) in enumerate(texts):
+        rarest_first = lambda own: sorted(set(own), key=lambda w: (documents_with.get(w, 0), w))
+        own = rarest_first(spaced.split())
         needed = math.ceil(threshold * len(own) - 1e-9)
-        rows += [(word, at, template, label, own, [w for w in own if w in NAMES], needed) for at, word in enumerate(own[: len(own) - needed + 1])]
-    return order, spark.createDataFrame(rows, "word string, at int, template int, label string, words array<string>, naming array<string>, needed int")
+        naming = [f" {n} " for n in names if f" {n} " in spaced]
+        leads = rarest_first(" ".join(naming).split())[:1] or own[: len(own) - needed + 1]
+        rows += [(word, template, label, own, naming, needed, 2 * len(spaced.split())) for word in leads]
+    return spark.createDataFrame(rows, "word string, template int, label string, words array<string>, naming array<string>, needed int, longest int")
 
 
-def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, n_words, phrases (n, first, last by phrase) and notices (label, line, containment).
+def _best_run(reach: int) -> Column:
+    """Share of the template's words and start of the closest run among those that start in the first reach words of a block."""
+    run = lambda i: F.slice("block", i + 1, F.col("longest"))
+    named = lambda i: F.forall("naming", lambda n: F.contains(F.concat(F.lit(" "), F.array_join(run(i), " "), F.lit(" ")), n))
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.size("block"), F.lit(reach)) - 1), lambda i: F.array_contains("words", F.get("block", i)))
+    shares = F.transform(F.filter(starts, named), lambda i: F.struct((F.size(F.array_intersect("words", run(i))) / F.size("words")).alias("containment"), i.alias("start")))
+    return F.array_max(shares)
 
-    Words are as in `text.spaced_words`. A null or empty text has none. Lines end at line feeds.
-    Rows with the same or no id are reported one by one; other columns are ignored.
+
+def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8, names: list[str] | None = None) -> DataFrame:
+    """One row per document: doc_id, n_words, phrases (n, first, last by phrase) and notices (label, word, containment).
+
+    word is the number of a notice's first word. Words are as in `text.spaced_words`. A null or empty
+    text has none. Rows with the same or no id are reported one by one; other columns are ignored.
     """
-    order, index = _template_index(documents, templates or TEMPLATES, threshold)
-    prefix = [r[0] for r in index.select("word").distinct().collect()]
+    index = _template_index(documents, templates or TEMPLATES, NAMES if names is None else names, threshold)
+    known = index.select("word", "longest").collect()
+    leads, reach = sorted({r.word for r in known}), max(r.longest for r in known)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", spaced_words(F.col("text")).alias("spaced"))
     rows = rows.withColumn("phrases", F.struct(*[_phrase_places("spaced", p).alias(p) for p in PHRASES]))
-    # Only lines with a prefix word go on; each keeps its template words in the global order.
-    has_prefix = lambda spaced: F.arrays_overlap(word_array(spaced), F.lit(prefix))
-    lines = F.when(has_prefix(F.col("spaced")), F.transform(F.split("text", "\n"), spaced_words))
-    own = lambda line: F.array_intersect(F.lit(order), word_array(line))
-    sets = F.transform(F.filter(lines, has_prefix), own)
     n_words = F.when(F.length("spaced") > 2, F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit(""))) - 1).otherwise(0)
-    rows = rows.select("row", "doc_id", n_words.cast("long").alias("n_words"), "phrases", sets.alias("sets"))
-    found = rows.select("row", "doc_id", "n_words", "phrases", F.posexplode_outer("sets").alias("line", "own"))
-    found = found.select("row", "doc_id", "n_words", "phrases", "line", "own", F.posexplode_outer("own").alias("own_at", "word"))
+    rows = rows.select("row", "doc_id", n_words.cast("int").alias("n_words"), "phrases", word_array(F.col("spaced")).alias("all"))
+    # Blocks overlap by the longest run, so each run lies whole in the block where it starts.
+    has_lead = lambda words: F.arrays_overlap(words, F.lit(leads))
+    blocks = F.transform(F.sequence(F.lit(0), F.col("n_words") - 1, F.lit(reach)), lambda i: F.struct(i.alias("at"), F.slice("all", i + 1, 2 * reach).alias("block")))
+    blocks = F.when((F.col("n_words") > 0) & has_lead(F.col("all")), F.filter(blocks, lambda b: has_lead(b["block"])))
+    found = rows.select("row", "doc_id", F.col("n_words").cast("long").alias("n_words"), "phrases", F.explode_outer(blocks).alias("b"))
+    found = found.select("row", "doc_id", "n_words", "phrases", "b.at", "b.block", F.explode_outer(F.array_intersect("b.block", F.lit(leads))).alias("word"))
     found = found.join(F.broadcast(index), "word", "left")
-    # Length and position filters, then the overlap itself.
-    possible = (F.size("own") >= F.col("needed")) & (1 + F.least(F.size("words") - F.col("at") - 1, F.size("own") - F.col("own_at") - 1) >= F.col("needed"))
-    share = F.when(possible, F.size(F.array_intersect("own", "words")) / F.size("words"))
-    notice = F.when((share * F.size("words") >= F.col("needed")) & (F.size(F.array_except("naming", "own")) == 0), F.struct("label", "line", share.alias("containment")))
+    enough = F.size(F.array_intersect("words", "block")) >= F.col("needed")
+    found = found.withColumn("best", F.when(enough, _best_run(reach)))
+    close = F.col("best.containment") * F.size("words") >= F.col("needed") - 1e-9
+    notice = F.when(close, F.struct("label", (F.col("at") + F.col("best.start")).alias("word"), F.col("best.containment").alias("containment")))
     return found.groupBy("row", "doc_id", "n_words", "phrases").agg(F.collect_set(notice).alias("notices")).drop("row")
