@@ -2,17 +2,20 @@
 
 The items' n-grams of normalised words form a small hash set that goes to every task. A document is
 first probed with short grams at wide steps, of which every full window holds one; only documents
-with a match are searched window by window, and each find is verified word by word.
+with a match are searched window by window, and each find is verified word by word. A large benchmark
+goes out in parts of bounded size, one after the other, and the finds of all parts are merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sitescope.llm.text import spaced_words, word_array
+from sitescope.llm.text import shared_folder, spaced_words, word_array
 
 HITS = "array<struct<start:int,length:int,gram:string>>"
+#: Columns that marking adds, in place of any of these names.
+ADDED = ("n_words", "n_hit", "hits", "_words", "_probed")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -38,13 +41,43 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     hits lists every place where a benchmark window stands (first word from 0, length, words), and
     n_hit counts the words inside any of them. Words are runs of ASCII letters and digits and of all
     characters beyond ASCII, with A to Z lower-cased. Null and empty texts have no words; items without
-    words or id match nothing. The windows go to every task, so a benchmark with more than max_windows
-    of them is refused: check it in parts.
+    words or id match nothing. The windows go to every task, about max_windows of them at a time; with
+    more, the documents are first stored in the session's checkpoint directory and read once for each part.
     """
+    windows = benchmark_windows(benchmark, width).select("length", "gram").distinct()
+    known = windows.limit(max_windows + 1).collect()
+    if len(known) <= max_windows:
+        return _counted(_with_hits(documents, known))
+    return _counted(_with_hits_by_parts(documents, windows, max_windows))
+
+
+def _with_hits_by_parts(documents: DataFrame, windows: DataFrame, max_windows: int) -> DataFrame:
+    """As _with_hits, for any number of windows."""
+    spark, folder = documents.sparkSession, shared_folder(documents.sparkSession, "contamination")
+    windows.write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    # Stored with a key of its own for each row, which every part then sees alike.
+    documents.drop(*ADDED).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    stored = spark.read.parquet(f"{folder}/documents")
+    n_parts = -(-windows.count() // max_windows)
+    for part in range(n_parts):
+        known = windows.where(F.pmod(F.xxhash64("gram"), F.lit(n_parts)) == part).collect()
+        # Filtered when read again: a filter here would search each text twice.
+        _with_hits(stored.select("_row", "text"), known).select("_row", "hits").write.parquet(f"{folder}/hits/part={part}")
+    by_length = F.expr("array_sort(flatten(collect_list(hits)), (a, b) -> if(a.length = b.length, a.start - b.start, a.length - b.length))")
+    hits = spark.read.schema(f"_row long, hits {HITS}").parquet(f"{folder}/hits").where("size(hits) > 0").groupBy("_row").agg(by_length.alias("hits"))
+    rows = stored.join(hits, "_row", "left").withColumn("hits", F.coalesce("hits", F.expr(f"cast(array() as {HITS})")))
+    return rows.drop("_row").withColumn("_words", word_array(spaced_words(F.col("text"))))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    inside = "size(array_distinct(flatten(transform(hits, h -> sequence(h.start, h.start + h.length - 1)))))"
+    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c[0] != "_"], F.expr("cast(size(_words) as long)").alias("n_words"), F.expr(f"cast({inside} as long)").alias("n_hit"))
+
+
+def _with_hits(documents: DataFrame, known: list[Row]) -> DataFrame:
+    """The documents with their words and every place of the known windows (length, gram)."""
     spark = documents.sparkSession
-    known = benchmark_windows(benchmark, width).select("length", "gram").distinct().limit(max_windows + 1).collect()
-    if len(known) > max_windows:
-        raise ValueError(f"the benchmark has more than {max_windows} windows; check it in parts")
     by_length: dict[int, list[list[str]]] = {}
     for length, gram in known:
         by_length.setdefault(length, []).append(gram.split(" "))
@@ -64,17 +97,16 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
         found = f"transform({places}, i -> struct(i as start, {length} as length, array_join(slice(_words, i + 1, {length}), ' ') as gram))"
         texts = ", ".join(f"'{' '.join(g)}'" for g in grams)
         finds.append(f"filter({found}, h -> h.gram in ({texts}))")
-    rows = documents.drop("n_words", "n_hit", "hits", "_words", "_probed").withColumn("_words", word_array(spaced_words(F.col("text"))))
+    rows = documents.drop(*ADDED).withColumn("_words", word_array(spaced_words(F.col("text"))))
     rows = rows.withColumn("_probed", F.expr(" or ".join(probes)))
-    rows = rows.withColumn("hits", F.expr(f"if(_probed, concat({', '.join(finds)}), cast(array() as {HITS}))"))
-    inside = "size(array_distinct(flatten(transform(hits, h -> sequence(h.start, h.start + h.length - 1)))))"
-    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c[0] != "_"], F.expr("cast(size(_words) as long)").alias("n_words"), F.expr(f"cast({inside} as long)").alias("n_hit"))
+    return rows.withColumn("hits", F.expr(f"if(_probed, concat({', '.join(finds)}), cast(array() as {HITS}))"))
 
 
-def items_met(marked: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def items_met(marked: DataFrame, benchmark: DataFrame, width: int = 10, max_windows: int = 200_000) -> DataFrame:
     """For each row of marked (doc_id, n_words, n_hit, hits) the sorted distinct ids, as text, of the items it met."""
     rows = marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "n_hit", F.array_distinct("hits.gram").alias("grams"))
     met = rows.select("row", "doc_id", "n_words", "n_hit", F.explode_outer("grams").alias("gram"))
     windows = benchmark_windows(benchmark, width).select("gram", F.col("item_id").cast("string").alias("item_id"))
-    found = met.join(F.broadcast(windows), "gram", "left").groupBy("row", "doc_id", "n_words", "n_hit")
+    small = windows.limit(max_windows + 1).count() <= max_windows  # beyond, the join shuffles
+    found = met.join(F.broadcast(windows) if small else windows, "gram", "left").groupBy("row", "doc_id", "n_words", "n_hit")
     return found.agg(F.sort_array(F.collect_set("item_id")).alias("items")).drop("row")
