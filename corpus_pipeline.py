@@ -26,9 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id, and all rows without an id."""
-    surplus = link_near_duplicates(docs, width=5, threshold_percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates keep one row: that with the smallest id, or any if none has an id."""
+    # Ids may repeat or be missing, so rows are linked and kept by a stored key of their own.
+    folder = shared_folder(spark, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    linked = link_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width=5, threshold_percent=80)
+    members = linked.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from corpus_pipeline import keep_one_of_each
 from sitescope.llm.near_duplicates import link_near_duplicates
 
 
@@ -44,3 +45,11 @@ def test_empty_table_and_missing_ids(spark):
     assert link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     found = link_near_duplicates(spark.createDataFrame([(None, "a b"), (2, "a b"), (3, "a b")], "doc_id long, text string")).collect()
     assert {tuple(r) for r in found} == {(None, 1, None, True), (2, 1, 2, True), (3, 1, 2, False)}
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    """Repeated rows, an id used for two texts, and copies without an id."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(9, text("a")), (4, text("a") + " end"), (5, text("b")), (5, text("b")), (9, text("c")), (None, text("d")), (None, text("d")), (None, text("b")), (None, None), (7, "")]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[i] for i in (1, 2, 4, 5, 8, 9)], key=str)
