@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.llm.centroids import cluster_vectors, with_inertia
 from sitescope.llm.decontamination import items_met, mark_contamination
+from sitescope.llm.hard_negatives import mine_hard_negatives
 from sitescope.llm.html_text import extract_text
 from sitescope.llm.licenses import PHRASES, find_licenses
 from sitescope.llm.near_duplicates import link_near_duplicates
@@ -16,6 +18,7 @@ from sitescope.llm.repeated_windows import remove_repeated_windows
 from sitescope.llm.secrets import BASE, scan_secrets, spans_text
 from sitescope.llm.suffix_dedup import remove_repeated_bytes
 from sitescope.llm.text import shared_folder
+from sitescope.llm.token_counts import count_tokens
 
 #: A document passes as good from this score on: losing good text costs more than keeping some poor text.
 MIN_QUALITY = 0.3
@@ -113,3 +116,26 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, searched among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+#: Longest document that a training sample of one context window takes whole.
+TOKEN_LIMIT = 512
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every document and mark those that are too long for one sample."""
+    counted = count_tokens(_table(spark, data_dir, "documents"), "byte_bpe_50k.json")
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with every seventh label moved on as noise that mining has to bear."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings around 16 centroids in three rounds, from a start drawn by hashed ids."""
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    return with_inertia(*cluster_vectors(_table(spark, data_dir, "embeddings"), k=16, rounds=3, start=drawn))
