@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
+#: The vocabulary as the tokenizer's file and as a file of ranks.
+VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 PIECE_TYPES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.list_(pa.int32()))])
@@ -38,10 +40,10 @@ class Encoder:
         import tiktoken
         from tokenizers import Tokenizer
 
-        path = os.path.join(folder, "byte_bpe_50k.json")
+        path = os.path.join(folder, VOCABULARY)
         with open(path, encoding="utf-8") as f:
             self.special = [t["content"] for t in json.load(f)["added_tokens"]]
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        with open(os.path.join(folder, RANKS), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.full = Tokenizer.from_file(path)
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescope.llm.packing import RANKS, VOCABULARY, Encoder
+
 #: Characters in a chunk of a long text, and in the first overlap of two chunks. Short texts are encoded together up to a chunk's size.
-CHUNK, OVERLAP = 200_000, 500
+CHUNK, OVERLAP = 50_000, 500
 
 #: How vocabularies write a space and a line feed.
 MARKS = {" ": " Ġ▁", "\n": "\nĊ"}
@@ -53,6 +55,11 @@ class Counter:
             model.no_padding()
             pieces = model.get_vocab(with_added_tokens=True)
             self.sizes = lambda texts: [len(e) for e in model.encode_batch(texts, add_special_tokens=False)]
+            folder, name = os.path.split(path)
+            if name == VOCABULARY and os.path.exists(os.path.join(folder, RANKS)):
+                # The rank file gives the same ids several times faster, save for characters newer than its split pattern.
+                encode, whole = Encoder(folder), self.sizes
+                self.sizes = lambda texts: [len(encode(t)) if t.isascii() or max(t) < "\U00030000" else whole([t])[0] for t in texts]
             self.spans = lambda text: model.encode(text, add_special_tokens=False).offsets
         every = "".join(MARKS.values())
         self.breaks = "".join(c for c, marks in MARKS.items() if not any(re.search(f"[^{every}][{marks}]", p) for p in pieces))

@@ -7,7 +7,7 @@ from sitescope.llm.token_counts import Counter, count_tokens
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 
-PARTS = ["word ", "  ", "Ünï ", "12 ", "\n", "\n\n ", "语言。", "!!", "it's ", "\t", "é", "<|endoftext|>", "a" * 40, " ", "　x", "\r\n"]
+PARTS = ["word ", "  ", "Ünï ", "12 ", "\n", "\n\n ", "语言。", "!!", "it's ", "\t", "é", "<|endoftext|>", "a" * 40, " ", "　x", "\r\n", "\U0003134a", "🧪"]
 
 
 def whole(name, text):
