@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.operators import quality, spatial, timeseries
-from sitescope.plans import analysis, category_model, contracts, layers, maintenance, monitoring, reporting, review, service
+from sitescope.plans import analysis, category_model, contracts, duplicates, layers, maintenance, monitoring, reporting, review, service, site_gain
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import Run
 from sitescope.sources import store
@@ -520,6 +520,23 @@ def demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.demand_clusters(run.multi_region_mart, run.cfg.outer_radius_m)
 
 
+def site_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents that each further greedily chosen site adds, per county, until all underserved ones are covered."""
+    run = Run.of(spark, data_dir)
+    areas = run.multi_region_mart.where("geography is not null").select("census_block_group", "total_population", "is_underserved")
+    return site_gain.site_gain_curve(areas.join(run.all_centroids, "census_block_group"), run.cfg.outer_radius_m)
+
+
+def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that list the same place, grouped."""
+    return duplicates.duplicate_places(Run.of(spark, data_dir).src.places(["id", "names", "geometry"]))
+
+
+def place_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real place, merged from all its listings and ids."""
+    return duplicates.place_master(Run.of(spark, data_dir).src.places(), duplicate_places(spark, data_dir))
+
+
 def _reach(run: Run) -> tuple[DataFrame, DataFrame]:
     """Areas of all regions with their residents, and the facilities within a mile of each."""
     areas = run.multi_region_mart.where("geography is not null").select("census_block_group", "total_population")

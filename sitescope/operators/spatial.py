@@ -176,6 +176,17 @@ def radius_join(
     )
 
 
+def points_near(points: DataFrame, others: DataFrame, radius_m: float, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Rows of ``points`` that may lie within ``radius_m`` of one of ``others`` (longitude, latitude).
+
+    None in reach is missing, and some may be up to a few radii away: whole cubes are kept, no distance is computed.
+    """
+    pad, side = _cell_side(min(radius_m, MAX_DISTANCE_M))
+    near = _facility_cells(_with_xyz(others.select("longitude", "latitude").dropna(), "longitude", "latitude", "_f"), pad, side)
+    own = _area_cells(_with_xyz(points, lon, lat, "_a"), side)
+    return own.join(near.select(*CELL).distinct(), CELL, "left_semi").select(*points.columns)
+
+
 def nearest_per_id(pairs: DataFrame, area_key: str, fac_key: str, payload: Sequence[str] = ()) -> DataFrame:
     """One row per (area, facility id): the id's closest row within the pairs."""
     best = F.min_by(
