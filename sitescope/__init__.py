@@ -8,6 +8,9 @@ a ``DataFrame -> DataFrame`` function built from Spark's own column
 expressions, so Catalyst plans and distributes all of the work.
 """
 
+#: Stored models are built again when this changes, so raise it with any rule that shapes them.
+__version__ = "0.3.0"
+
 from sitescope.config import DEFAULTS, AnalysisConfig, Region
 
-__all__ = ["AnalysisConfig", "DEFAULTS", "Region"]
+__all__ = ["AnalysisConfig", "DEFAULTS", "Region", "__version__"]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sitescope.operators import quality, spatial, timeseries
 from sitescope.plans import analysis, category_model, contracts, duplicates, layers, maintenance, monitoring, reporting, review, service, site_gain
 from sitescope.plans import mart as mart_plan
-from sitescope.plans.context import Run
+from sitescope.plans.context import MART_SOURCES, Run
 from sitescope.sources import store
+from sitescope.sources.readers import Sources
 from sitescope.operators.lineage import materialize
 
 
@@ -95,16 +96,16 @@ def outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accessibility_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the accessibility mart of the region from the sources as they are now."""
-    run = Run.fresh(spark, data_dir)
+    run = Run.of(spark, data_dir)
     run.publish_views()
-    return run.write(mart_plan.build_mart(run.demand, run.facilities, run.cfg), "accessibility_mart")
+    return run.build_mart()
 
 
 # Dashboard ------------------------------------------------------------------
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty flat columns of the stored mart, geometry as GeoJSON, best score first."""
-    return reporting.mart_extract(Run.of(spark, data_dir).mart)
+    return reporting.mart_extract(Run.of(spark, data_dir).last_mart)
 
 
 def _filtered(run: Run, **params) -> DataFrame:
@@ -280,22 +281,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pass rate and failing rows per target and model."""
-    return monitoring.quality_trend(Run.of(spark, data_dir).src.test_results())
+    return monitoring.quality_trend(Sources(spark, data_dir).test_results())
 
 
 def latest_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state and failing streak of every data test."""
-    return monitoring.latest_test_status(Run.of(spark, data_dir).src.test_results())
+    return monitoring.latest_test_status(Sources(spark, data_dir).test_results())
 
 
 def test_runtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily execution time of the data tests per target and model."""
-    return monitoring.test_runtime_trend(Run.of(spark, data_dir).src.test_results())
+    return monitoring.test_runtime_trend(Sources(spark, data_dir).test_results())
 
 
 def update_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose delivered change volume spikes or drops against the trailing week."""
-    feed = Run.of(spark, data_dir).src.demographic_updates(["ingested_at"])
+    feed = Sources(spark, data_dir).demographic_updates(["ingested_at"])
     return timeseries.daily_volume_anomalies(feed, "ingested_at")
 
 
@@ -304,7 +305,7 @@ FRESHNESS_AS_OF = datetime(2025, 8, 1, tzinfo=timezone.utc)
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours since the newest data in each source time column, against one day."""
-    src = Run.of(spark, data_dir).src
+    src = Sources(spark, data_dir)
     return monitoring.source_freshness(
         [
             ("demographic_updates", "updated_at", src.demographic_updates(["updated_at"])),
@@ -318,7 +319,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed reduced to one latest row per block-group key."""
-    return monitoring.latest_demographics(Run.of(spark, data_dir).src.demographic_updates())
+    return monitoring.latest_demographics(Sources(spark, data_dir).demographic_updates())
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +352,7 @@ CONTACT_SALT = "k7q2:"
 
 def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places with phones and address text replaced by salted digests."""
-    return maintenance.mask_contacts(Run.of(spark, data_dir).src.places(), CONTACT_SALT)
+    return maintenance.mask_contacts(Sources(spark, data_dir).places(), CONTACT_SALT)
 
 
 def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,8 +387,7 @@ def _all_centroids(run: Run) -> DataFrame:
 
 def multi_region_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart over every county, facilities from all places, stored as a table."""
-    run = Run.of(spark, data_dir)
-    return run.write(run.build_multi_region_mart(), "multi_region_mart")
+    return Run.of(spark, data_dir).build_multi_region_mart()
 
 
 def county_top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,10 +490,13 @@ def edge_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.edge_undercount(run.mart, run.all_facilities, run.cfg)
 
 
+REFRESH_SOURCES = (*MART_SOURCES, "demographic_updates")
+
+
 def refreshed_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rebuilt with each area's latest demographics from the feed, stored as a new version."""
     run = Run.of(spark, data_dir)
-    return run.write(_refreshed(run), "refreshed_mart")
+    return run.write(_refreshed(run), "refreshed_mart", REFRESH_SOURCES)
 
 
 def _refreshed(run: Run) -> DataFrame:
@@ -505,7 +508,7 @@ def _refreshed(run: Run) -> DataFrame:
 def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose tier or underserved flag changes with the latest demographics."""
     run = Run.of(spark, data_dir)
-    return analysis.tier_changes(run.mart, run.stored("refreshed_mart", lambda: _refreshed(run)))
+    return analysis.tier_changes(run.mart, run.stored("refreshed_mart", lambda: _refreshed(run), REFRESH_SOURCES))
 
 
 def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,12 +532,12 @@ def site_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that list the same place, grouped."""
-    return duplicates.duplicate_places(Run.of(spark, data_dir).src.places(["id", "names", "geometry"]))
+    return duplicates.duplicate_places(Sources(spark, data_dir).places(["id", "names", "geometry"]))
 
 
 def place_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per real place, merged from all its listings and ids."""
-    return duplicates.place_master(Run.of(spark, data_dir).src.places(), duplicate_places(spark, data_dir))
+    return duplicates.place_master(Sources(spark, data_dir).places(), duplicate_places(spark, data_dir))
 
 
 def _reach(run: Run) -> tuple[DataFrame, DataFrame]:
@@ -546,7 +549,7 @@ def _reach(run: Run) -> tuple[DataFrame, DataFrame]:
 
 def facility_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly opening minutes and person-hours of every place with service details."""
-    return service.facility_supply(Run.of(spark, data_dir).src.read("place_service"))
+    return service.facility_supply(Sources(spark, data_dir).read("place_service"))
 
 
 def capacity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,7 +576,7 @@ def tier_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exclusion list against land and water area."""
-    src = Run.of(spark, data_dir).src
+    src = Sources(spark, data_dir)
     return review.exclusion_review(
         src.area_exclusions(), src.block_groups(["census_block_group"]), src.read("area_measures"), oversized_areas(spark, data_dir)
     )
@@ -581,7 +584,7 @@ def exclusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct places per lower-cased basic category."""
-    places = Run.of(spark, data_dir).src.places(["id", "basic_category"])
+    places = Sources(spark, data_dir).places(["id", "basic_category"])
     return places.groupBy(F.lower("basic_category").alias("basic_category")).agg(
         F.approx_count_distinct("id", 0.01).alias("approx_places")
     )

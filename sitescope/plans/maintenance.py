@@ -75,7 +75,7 @@ def _batches(spark: SparkSession, target_path: str, load: str) -> DataFrame:
 
 def target_after(spark: SparkSession, target_path: str, batch: str) -> DataFrame:
     """The target's version named ``batch``: its rows once that batch and those named before it were in."""
-    version, _, schema, _ = store.latest_version(spark, target_path, "current")
+    version, _, schema, *_ = store.latest_version(spark, target_path, "current")
     taken = _batches(spark, target_path, version).where(F.col(BATCH) <= batch)
     changes = spark.read.schema(StructType([*schema.fields]).add(BATCH, "string").add("load", "string"))
     changes = changes.parquet(f"{target_path}/changes").join(taken, [BATCH, "load"], "left_semi")

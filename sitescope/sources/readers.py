@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitescope.sources.schemas import SCHEMAS
@@ -31,6 +32,18 @@ def scan_source(
     return spark.read.schema(schema).parquet(table_path(location, table))
 
 
+def fingerprints(spark: SparkSession, location: str) -> dict[str, str]:
+    """Per source table a text that changes whenever one of its files is added, removed or rewritten.
+
+    Only the files' names, sizes and times are looked at, and one row per table reaches the Spark driver.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(location)
+    table = F.regexp_extract("path", f"/({'|'.join(SCHEMAS)})\\.parquet(/.*)?$", 1)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.select(table.alias("table"), mark.alias("mark")).where("table != ''").groupBy("table").agg(F.count("*"), F.sum("mark"))
+    return {name: f"{n}:{total}" for name, n, total in found.collect()}
+
+
 class Sources:
     """The source tables of one location, read lazily and pruned per use."""
 

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,7 @@ from pyspark.sql.types import StructType
 
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse directory, where stored tables live."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_version() -> str:
@@ -35,7 +33,17 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-COMMIT = "version string, path string, schema string, format string, committed_at timestamp"
+COMMIT = "version string, path string, schema string, format string, inputs string, committed_at timestamp"
+
+
+class Commit(NamedTuple):
+    """A committed version; ``inputs`` is the fingerprint of the sources it was built from, if the writer gave one."""
+
+    version: str
+    path: str
+    schema: StructType
+    format: str
+    inputs: str | None
 
 
 def _commit_log(root: str, name: str) -> str:
@@ -50,6 +58,7 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     version: str | None = None,
     fmt: str = "parquet",
+    inputs: str | None = None,
 ) -> str:
     """Write ``df`` as a new committed version of table ``name``; return its path."""
     version = version or new_version()
@@ -62,7 +71,7 @@ def write_table(
     writer.save(path)
     spark = df.sparkSession
     commit = spark.createDataFrame(
-        [(version, path, df.schema.json(), fmt)], "version string, path string, schema string, format string"
+        [(version, path, df.schema.json(), fmt, inputs)], "version string, path string, schema string, format string, inputs string"
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("overwrite").parquet(f"{_commit_log(root, name)}/{version}")
     return path
@@ -73,8 +82,8 @@ def write_table_as(df: DataFrame, root: str, name: str, fmt: str) -> str:
     return write_table(df, root, name, fmt=fmt)
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str, StructType, str] | None:
-    """(version, path, schema, format) of the newest committed version, or None."""
+def latest_version(spark: SparkSession, root: str, name: str) -> Commit | None:
+    """The newest committed version, or None."""
     try:
         row = spark.read.schema(COMMIT).parquet(f"{_commit_log(root, name)}/*").orderBy(F.desc("version")).first()
     except AnalysisException as e:
@@ -83,7 +92,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str,
         return None  # the table was never built
     if row is None:
         return None
-    return row["version"], row["path"], StructType.fromJson(json.loads(row["schema"])), row["format"] or "parquet"
+    return Commit(row["version"], row["path"], StructType.fromJson(json.loads(row["schema"])), row["format"] or "parquet", row["inputs"])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,8 +100,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     found = latest_version(spark, root, name)
     if found is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    _, path, schema, fmt = found
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
+    return read_version(spark, found)
+
+
+def read_version(spark: SparkSession, commit: Commit) -> DataFrame:
+    """One committed version, columns in written order."""
+    reader = spark.read.schema(commit.schema).format(commit.format)
+    if commit.format == "csv":
         reader = reader.option("header", True)
-    return reader.load(path).select(*schema.fieldNames())
+    return reader.load(commit.path).select(*commit.schema.fieldNames())
