@@ -2,10 +2,10 @@
 
 MinHash with tensored banding: two small collections of bands are computed, and every pair of a left
 and a right band forms one table key. The tables number the product of the collections, so few hash
-functions are needed. Documents with equal sets count once. In each table row the document with the
-smallest id is compared with the others, on full sets. Those that are then joined need no comparison
-with each other; the few that stand apart are compared with the rest in further passes, until no two
-documents of a row are left both unjoined and uncompared.
+functions are needed. Documents with equal sets count once. In each table row one central document is
+compared with the others, on full sets. Those that are then joined need no comparison with each other;
+the few that stand apart are looked up among the rest, block by block, until no two documents of a row
+are left both unjoined and uncompared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from sitescope.llm.text import shared_folder
 
 #: Bands on each side and minhashes in a band: a pair of similarity 0.8 is missed once in 1,800 times.
 BANDS, BAND_ROWS = 8, 2
-RANDOM_PASSES = 3
+#: Documents on each side when loose members of a large cluster are looked up.
+BLOCK = 512
 
 SIGNATURES = "doc_id long, n_shingles long, whole string, left array<long>, right array<long>"
 SIGNATURE_TYPES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("whole", pa.string()), ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64()))])
@@ -133,19 +134,70 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataF
     return sides.mapInArrow(_similar(threshold_percent), "a long, b long, linked boolean")
 
 
-def _common_shingles(sets: DataFrame) -> DataFrame:
-    """For each id its number of shingles, and how many of them any other of these documents has."""
+def _cross_links(threshold_percent: int):
+    """Links between the loose members and all members of each cell; rows of a cell follow each other, loose ones first.
+
+    A loose member gets one link to every component that it has a similar member of, so links are few.
+    """
+
+    def links(cell: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, component, loose = (cell.column(c).to_numpy() for c in ("id", "component", "loose"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell.column("shingles")]
+        size = np.array([len(s) for s in sets])
+        n = int(loose.sum())
+        if not n or n == len(sets):
+            return
+        words, at = np.unique(np.concatenate(sets), return_inverse=True)
+        first = np.cumsum(size) - size
+        members, starts = at[first[n] :], first[n:] - first[n]
+        for i in range(n):
+            own = np.zeros(len(words), np.int64)
+            own[at[first[i] : first[i] + size[i]]] = 1
+            both = np.add.reduceat(own[members], starts)
+            near = 100 * both >= threshold_percent * (size[i] + size[n:] - both)
+            found = np.flatnonzero(near & (component[n:] != component[i]))
+            for j in found[np.unique(component[n:][found], return_index=True)[1]]:
+                yield int(ids[i]), int(ids[n + j])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def finished() -> pa.RecordBatch:
+            found = list(links(pa.Table.from_batches(waiting))) if waiting else []
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array([f[side] for f in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, own in zip(batch.column("id"), batch.column("shingles"), strict=True):
-                keys = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), doc.as_py())), pa.array(keys)], ["id", "shingle"])
+            cells = batch.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if start < end:
+                    if waiting and waiting[-1].column("cell")[0].as_py() != cells[start]:
+                        yield finished()
+                    waiting.append(batch.slice(start, end - start))
+        yield finished()
 
-    single = sets.mapInArrow(spread, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    single = single.where("id = last").groupBy("id").agg(F.count("*").alias("single"))
-    size = sets.groupBy("id").agg((F.max(F.octet_length("shingles")) / 8).cast("long").alias("size"))
-    return size.join(single, "id", "left").select("id", "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("common"))
+    return check
+
+
+def _loose_links(clusters: DataFrame, labels: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) between members of one cluster whose components differ. clusters: hub, id.
+
+    Only members outside a cluster's largest component are looked up among the others. Both sides are cut
+    to blocks, and each pair of blocks is one cell, so no cluster has to fit a task and no pairs are sent.
+    """
+    members = clusters.join(labels, "id", "left").select("hub", "id", F.coalesce("component", "id").alias("component"))
+    groups = members.groupBy("hub", "component").agg(F.count("*").alias("n")).groupBy("hub")
+    groups = groups.agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where("n > most.n and n > 2")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    members = members.join(groups.select("hub", F.col("most.component").alias("largest"), blocks(F.col("n")).alias("down"), blocks(F.col("n") - F.col("most.n")).alias("across")), "hub")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    placed = members.withColumn("loose", F.lit(0)).withColumn("i", own("down")).withColumn("j", every("across"))
+    loose = members.where("component != largest").withColumn("loose", F.lit(1)).withColumn("j", own("across")).withColumn("i", every("down"))
+    cells = placed.unionByName(loose).select(F.xxhash64("hub", "i", "j").alias("cell"), "loose", "id", "component").join(sets, "id")
+    cells = cells.repartition("cell").sortWithinPartitions("cell", F.desc("loose"))
+    return cells.select("cell", "loose", "id", "component", "shingles").mapInArrow(_cross_links(threshold_percent), "a long, b long")
 
 
 def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent: int = 80) -> DataFrame:
@@ -164,46 +216,20 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent
     bands = rows.join(nodes, "whole").where("doc_id = id").select("id", "left", "right")
     keys = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64(x, y))))
     table = bands.select("id", F.posexplode(keys).alias("at", "key")).select("id", F.xxhash64("at", "key").alias("key"))
-    shared = table.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").drop("last")
-    table = _saved(table.join(shared, "key"), folder, "table-0")
-    involved = table.select("id").distinct()
-    sets = documents.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary")
+    # Whoever shares most rows with others is close to what they have in common, so it is the hub of its rows.
+    rows_of = table.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    table = _saved(table.join(rows_of, "key"), folder, "table")
+    crowd = table.groupBy("id").agg(F.sum("n").alias("crowd"))
+    hubs = table.join(crowd, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", -F.col("id"))).alias("hub"))
+    clusters = _saved(table.join(hubs, "key").select("hub", "id").distinct(), folder, "clusters")
+    sets = documents.withColumnRenamed("doc_id", "id").join(clusters.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary")
     sets = _saved(sets, folder, "sets")
-
-    compared = _saved(_compare(table.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets, threshold_percent), folder, "compared-0")
-    table = table.where("id != hub").select("key", "id")
-    for step in range(1, 64):
-        labels = components(compared.where("linked"), f"{folder}/components-{step}")
-        # Rows of the table go on while they hold documents of several groups. First a random document of the
-        # row's largest group is compared with those of other groups, which most of them then join. Those
-        # that still stand apart are compared with all of other groups, 16, 256 ... at a time, save for
-        # pairs that cannot be similar because too few of their shingles occur in any other document here.
-        table = table.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        groups = table.groupBy("key", "component").agg(F.count("*").alias("n"))
-        groups = groups.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
-        apart = F.col("component") != F.col("largest")
-        table = table.join(groups.select("key", (F.col("n") - F.col("most.n")).alias("n_apart"), F.col("most.component").alias("largest")), "key")
-        if step <= RANDOM_PASSES:
-            drawn = table.where(~apart).groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)).alias("lot"), "id")).alias("drawn"))
-            table = table.join(drawn, "key").withColumn("hub", F.col("id") == F.col("drawn.id"))
-        else:
-            turn = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil(F.col("n_apart") / 16 ** (step - RANDOM_PASSES))) == 0
-            table = table.withColumn("hub", apart & turn)
-        table = _saved(table.select("key", "id", "component", "hub"), folder, f"table-{step}")
-        if table.isEmpty():
-            break
-        possible, sides = F.lit(True), table
-        if step > RANDOM_PASSES:
-            if step == RANDOM_PASSES + 1:
-                common = _saved(_common_shingles(sets.join(table.select("id").distinct(), "id", "left_semi")), folder, "common")
-            sides = table.join(common, "id").where(f"100 * common >= {threshold_percent} * size")
-            both = F.least("common", "hub_common")
-            possible = 100 * both >= threshold_percent * (F.col("size") + F.col("hub_size") - both)
-        hubs = sides.where("hub").select("key", *[F.col(c).alias(f"hub_{c}") for c in sides.columns if c not in ("key", "hub")])
-        pairs = sides.join(hubs, "key").where((F.col("component") != F.col("hub_component")) & possible)
-        pairs = pairs.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-        compared = compared.union(_saved(_compare(pairs, sets, threshold_percent), folder, f"compared-{step}"))
-        table = table.where("not hub").select("key", "id")
+    compared = _compare(clusters.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")), sets, threshold_percent)
+    links = _saved(compared.where("linked").select("a", "b"), folder, "hub-links")
+    labels = components(links, f"{folder}/hub-components")
+    further = _saved(_loose_links(clusters, labels, sets, threshold_percent), folder, "loose-links")
+    if not further.isEmpty():
+        labels = components(links.union(further), f"{folder}/components")
     named = nodes.join(labels, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
     result = rows.join(named, "whole", "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -53,3 +53,21 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     rows = [(9, text("a")), (4, text("a") + " end"), (5, text("b")), (5, text("b")), (9, text("c")), (None, text("d")), (None, text("d")), (None, text("b")), (None, None), (7, "")]
     kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[i] for i in (1, 2, 4, 5, 8, 9)], key=str)
+
+
+def test_large_group_just_under_the_threshold(spark, monkeypatch):
+    """Near copies of which most pairs are about 75 percent similar: some link, some don't, and none may be missed."""
+    from sitescope.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    pick = random.Random(2)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(500):
+        own = list(base)
+        for _ in range(pick.randrange(1, 8)):
+            own[pick.randrange(len(own))] = f"x{pick.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    found = sorted(map(tuple, link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()))
+    assert found == brute_force(rows, 4)
+    assert 1 < len({component for _, _, component, _ in found}) < 400
