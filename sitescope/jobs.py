@@ -340,10 +340,11 @@ RETENTION_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def demographic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed without changes older than 365 days, stored as a new version."""
+    """The stored change feed without changes older than 365 days."""
     run = Run.of(spark, data_dir)
-    kept = maintenance.apply_retention(run.src.demographic_updates(), "updated_at", RETENTION_AS_OF, 365)
-    return run.write(kept, "demographic_updates_retained")
+    return maintenance.apply_retention(
+        run.src.demographic_updates(), "updated_at", RETENTION_AS_OF, 365, run.root, "retained_updates", run.inputs(["demographic_updates"])
+    )
 
 
 # Salt of the contact-column digests.

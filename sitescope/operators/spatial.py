@@ -16,13 +16,14 @@ Plan shape:
   hash-partitioned by area key, so nothing downstream reshuffles pairs.
 * Otherwise both sides shuffle on the cube.  Cubes whose candidate work
   (areas x facility copies) exceeds ``task_pairs`` are hot: their areas are
-  split over ``n`` salts by a hash of the area key and their facility copies
-  are replicated ``n`` times, so one dense city cannot land in one task.
+  split into rows and their facilities into columns of a grid, each by a hash
+  of its key, and every field of the grid is a task of its own.  So neither a
+  city with many areas nor one area amid very many facilities lands in one task.
 
 Either way the output carries the partition columns ``_cx, _cy, _cz, _salt``.
-Grouping by them plus the area key needs no new shuffle, because the join
-output is already clustered by a subset of those keys; every aggregation in
-this module groups that way.
+Grouping by them plus area and facility key needs no new shuffle, because the
+join output is already clustered by a subset of those keys.  An area's
+facilities may be spread over several fields, so its totals group by its key alone.
 """
 
 from __future__ import annotations
@@ -93,6 +94,7 @@ def radius_join(
     radius_m: float,
     *,
     area_key: str = "census_block_group",
+    fac_key: str = "place_id",
     area_lon: str = "centroid_lon",
     area_lat: str = "centroid_lat",
     fac_lon: str = "longitude",
@@ -105,8 +107,9 @@ def radius_join(
 
     Returns every column of both inputs plus ``distance_m`` and the partition
     columns ``PART``.  Rows with NULL coordinates never match.  Column names of
-    the two sides must not overlap.  ``facility_rows`` may pass a known row
-    count of ``facilities`` to skip the size check's count.
+    the two sides must not overlap.  Rows with one ``fac_key`` stay together; without
+    such a column, facilities are told apart by their coordinates.  ``facility_rows`` may
+    pass a known row count of ``facilities`` to skip the size check's count.
     """
     pad, side = _cell_side(min(radius_m, MAX_DISTANCE_M))
     a = _with_xyz(
@@ -129,37 +132,26 @@ def radius_join(
     else:
         area_counts = a.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_na"))
         fac_counts = fx.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_nf"))
-        hot = (
-            area_counts.join(fac_counts, CELL, "inner")
-            .filter(F.col("_na") * F.col("_nf") > task_pairs)
-            .select(
-                *CELL,
-                F.least(F.col("_na"), F.ceil(F.col("_na") * F.col("_nf") / task_pairs))
-                .cast("int")
-                .alias("_n"),
-            )
-        )
+        # As many fields as the work needs, about as wide as they are high.
+        fields = F.ceil(F.col("_na") * F.col("_nf") / task_pairs)
+        rows = F.least(F.col("_na"), F.ceil(F.sqrt(fields * F.col("_na") / F.col("_nf"))))
+        hot = area_counts.join(fac_counts, CELL, "inner").filter(F.col("_na") * F.col("_nf") > task_pairs)
+        hot = hot.withColumn("_rows", rows.cast("int")).select(*CELL, "_rows", F.least("_nf", F.ceil(fields / F.col("_rows"))).cast("int").alias("_columns"))
         n_hot = hot.count()
         if n_hot == 0:
             a = a.withColumn("_salt", F.lit(0))
             fx = fx.withColumn("_salt", F.lit(0))
         else:
             hot_side = F.broadcast(hot) if n_hot <= DEFAULT_HOT_BROADCAST_ROWS else hot
-            a = (
-                a.join(hot_side, CELL, "left")
-                .withColumn(
-                    "_salt",
-                    F.when(F.col("_n").isNull(), F.lit(0)).otherwise(
-                        F.pmod(F.xxhash64(F.col(area_key)), F.col("_n")).cast("int")
-                    ),
-                )
-                .drop("_n")
-            )
-            fx = (
-                fx.join(hot_side, CELL, "left")
-                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1)))
-                .drop("_n")
-            )
+            n_rows, n_columns = (F.coalesce(F.col(c), F.lit(1)) for c in ("_rows", "_columns"))
+            part = lambda n, *key: F.pmod(F.xxhash64(*key), n).cast("int")
+            every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+            names = [fac_key] if fac_key in facilities.columns else [fac_lon, fac_lat]
+            a = a.join(hot_side, CELL, "left").withColumn("_column", every(n_columns))
+            a = a.withColumn("_salt", part(n_rows, area_key) * n_columns + F.col("_column"))
+            fx = fx.join(hot_side, CELL, "left").withColumn("_row", every(n_rows))
+            fx = fx.withColumn("_salt", F.col("_row") * n_columns + part(n_columns, *names)).drop("_row", "_rows", "_columns")
+            a = a.drop("_column", "_rows", "_columns")
         pairs = a.join(fx, PART, "inner")
 
     chord2 = (
@@ -316,6 +308,6 @@ def radius_counts(
 
     Returns ``area_key`` and one column ``within_<i>`` per radius, in order.
     """
-    return pairs_per_id.groupBy(*PART, area_key).agg(
+    return pairs_per_id.groupBy(area_key).agg(
         *[F.count_if(F.col("distance_m") <= r).alias(f"within_{i}") for i, r in enumerate(radii)]
-    ).drop(*PART)
+    )

@@ -1,89 +1,47 @@
-"""Exact percentiles whose memory does not grow with the group size.
+"""Exact percentiles of groups of any size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, which a county holding a quarter of all areas would overflow.  Here
-``percentile_approx`` first brackets each wanted order statistic: with
-accuracy ``A`` its rank error is at most ``n / A``, so for a group of more
-than ``A`` values the approximate quantiles at ``p - 3/A`` and ``p + 3/A``
-enclose the two order statistics around ``p``.  A second pass counts the
-values below the bracket and keeps only the distinct values inside it, about
-``6n / A`` per percentile, from which the exact order statistics are read.
-Groups of at most ``A`` values keep all of them.  The result interpolates linearly at position ``p * (n - 1)``, the
-rule of Spark's ``percentile`` and of pandas.
+the distinct values and their counts are stored in ranges that follow each
+other.  The totals of the ranges, a few rows, tell which range holds a wanted
+rank, and only there are values counted up to that rank.  No task holds more
+than one range and no array of values is built.  The result interpolates
+linearly at position ``p * (n - 1)``, the rule of Spark's ``percentile`` and
+of pandas.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.operators.lineage import ordered_parts
 
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    ps: Sequence[float],
-    group_cols: Sequence[str] = (),
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Exact percentiles ``p_0..`` of ``value`` per group (NULL values ignored).
 
-    Returns the group columns, ``n`` and one column ``p<i>`` per percentile,
-    NULL for groups without values.
+def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact percentiles ``p0..`` of ``value`` per group (NULL values ignored).
+
+    Returns the group columns, ``n`` and one column ``p<i>`` per percentile.  Groups without values are
+    absent; without group columns there is always one row, with NULL percentiles if there are no values.
     """
     groups = list(group_cols)
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    eps = 3.0 / accuracy
-    lows = [max(p - eps, 0.0) for p in ps]
-    highs = [min(p + eps, 1.0) for p in ps]
-    brackets = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-    )
-    # Equal values are counted once per task before anything moves, so a
-    # value repeated a million times is one (value, count) entry.
-    counted = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    joined = counted.join(brackets, groups, "inner") if groups else counted.join(F.broadcast(brackets), how="inner")
-    aggs = []
-    for i in range(len(ps)):
-        # Groups of at most ``accuracy`` values keep them all, which also
-        # covers the rank granularity 1/n that the margin cannot absorb.
-        small = F.col("n") <= accuracy
-        lo = F.when(small, F.lit(float("-inf"))).otherwise(F.get("_lo", i))
-        hi = F.when(small, F.lit(float("inf"))).otherwise(F.get("_hi", i))
-        aggs.append(F.coalesce(F.sum(F.when(F.col("_v") < lo, F.col("_c"))), F.lit(0)).alias(f"_below{i}"))
-        inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
-        aggs.append(F.sort_array(F.collect_list(F.when(inside, F.struct("_v", "_c")))).alias(f"_band{i}"))
-    banded = joined.groupBy(*groups, "n").agg(*aggs)
-
-    def value_at(band: Column, rank: Column) -> Column:
-        """Value of 0-based ``rank`` within a sorted (value, count) band."""
-        start = F.struct(F.lit(0).cast("bigint").alias("cum"), F.lit(None).cast("double").alias("v"))
-        return F.aggregate(
-            band,
-            start,
-            lambda acc, e: F.struct(
-                (acc["cum"] + e["_c"]).alias("cum"),
-                F.when(acc["v"].isNull() & (acc["cum"] + e["_c"] > rank), e["_v"]).otherwise(acc["v"]).alias("v"),
-            ),
-        )["v"]
-
-    def pick(i: int, p: float) -> Column:
-        pos = F.lit(p) * (F.col("n") - 1)
-        k1 = F.floor(pos)
-        k2 = F.ceil(pos)
-        band = F.col(f"_band{i}")
-        below = F.col(f"_below{i}")
-        a = value_at(band, k1 - below)
-        b = value_at(band, k2 - below)
-        return a + (b - a) * (pos - k1)
-
-    return banded.select(*groups, "n", *[pick(i, p).alias(f"p{i}") for i, p in enumerate(ps)])
-
-
-def band_size_bound(n: int, accuracy: int = 10000) -> int:
-    """Upper bound of the distinct values kept per percentile for ``n`` values."""
-    return int(math.ceil(6.0 * n / accuracy)) + 1
+    values = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    parts = ordered_parts(values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")), *groups, "_v")
+
+    # Ranks before each range and in its whole group, from one row per group and range.
+    group, up_to = Window.partitionBy(*groups), (Window.unboundedPreceding, Window.currentRow)
+    totals = parts.groupBy(*groups, "_part").agg(F.sum("_c").alias("_m"))
+    totals = totals.withColumn("n", F.sum("_m").over(group)).withColumn("_end", F.sum("_m").over(group.orderBy("_part").rowsBetween(*up_to)))
+    places = [F.lit(p) * (F.col("n") - 1) for p in ps]
+    ranks = [rank(place) for place in places for rank in (F.floor, F.ceil)]
+    wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("_end") - F.col("_m")) & (r < F.col("_end")))
+    ranges = totals.where(wanted).select(*groups, "_part", "n", (F.col("_end") - F.col("_m")).alias("_before"))
+
+    inside = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(*up_to)
+    rows = parts.join(ranges, [*groups, "_part"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+    at = lambda r: F.max(F.when((r >= F.col("_end") - F.col("_c")) & (r < F.col("_end")), F.col("_v")))
+    found = rows.groupBy(*groups).agg(F.max("n").alias("n"), *[at(r).alias(f"_r{i}") for i, r in enumerate(ranks)])
+    between = [F.col(f"_r{2 * i}") + (F.col(f"_r{2 * i + 1}") - F.col(f"_r{2 * i}")) * (place - F.floor(place)) for i, place in enumerate(places)]
+    return found.select(*groups, F.coalesce("n", F.lit(0)).alias("n"), *[v.alias(f"p{i}") for i, v in enumerate(between)])

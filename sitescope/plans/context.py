@@ -137,18 +137,19 @@ class Run:
         self.demand.createOrReplaceTempView("area_demand")
 
     # Stored tables -----------------------------------------------------
-    def _inputs(self, sources: Sequence[str]) -> str:
+    def inputs(self, sources: Sequence[str]) -> str:
+        """Fingerprint of the sources' files, which a table built from them is stored with."""
         return hashlib.sha1(repr([__version__, *[(s, self.marks.get(s)) for s in sorted(sources)]]).encode()).hexdigest()
 
     def write(self, df: DataFrame, name: str, sources: Sequence[str] = (), **kwargs) -> DataFrame:
         """Store ``df`` as a new version of ``name``, built from ``sources`` as they are now, and return the stored rows."""
-        store.write_table(df, self.root, name, inputs=self._inputs(sources) if sources else None, **kwargs)
+        store.write_table(df, self.root, name, inputs=self.inputs(sources) if sources else None, **kwargs)
         return store.read_table(self.spark, self.root, name)
 
     def stored(self, name: str, build: Callable[[], DataFrame], sources: Sequence[str]) -> DataFrame:
         """The newest stored version of table ``name``; ``build()`` makes a new one if any of ``sources`` has changed."""
         commit = store.latest_version(self.spark, self.root, name)
-        if commit is None or commit.inputs != self._inputs(sources):
+        if commit is None or commit.inputs != self.inputs(sources):
             return self.write(build(), name, sources)
         return store.read_version(self.spark, commit)
 

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from sitescope.operators.lineage import ordered_parts
 from sitescope.operators.timeseries import latest_per_key
 from sitescope.plans.monitoring import FEED_COLUMNS
+from sitescope.sources import days as by_day
 from sitescope.sources import store
 
 # Batches are named by their arrived file.
@@ -82,10 +83,17 @@ def target_after(spark: SparkSession, target_path: str, batch: str) -> DataFrame
     return latest_per_key(changes, "census_block_group", ["updated_at", "change_id"], FEED_COLUMNS)
 
 
-def apply_retention(feed: DataFrame, ts: str, as_of: datetime, days: int) -> DataFrame:
-    """Rows with ``ts`` at or after ``as_of - days``; everything else is dropped."""
-    cutoff = as_of - timedelta(days=days)
-    return feed.filter(F.col(ts) >= F.lit(cutoff).cast("timestamp"))
+def apply_retention(feed: DataFrame, ts: str, as_of: datetime, days: int, root: str, name: str, inputs: str) -> DataFrame:
+    """The stored feed without rows whose ``ts`` is more than ``days`` before ``as_of``.
+
+    The feed is kept by day (``sources.days``): it is taken in when its source has changed (``inputs``), and
+    then whole days expire without a rewrite. The previous version stays until the new one is committed.
+    """
+    spark, stored = feed.sparkSession, store.latest_version(feed.sparkSession, root, f"{name}/versions")
+    if stored is None or stored.inputs != inputs:
+        by_day.write_days(feed, ts, root, name, inputs)
+    by_day.drop_before(spark, ts, as_of - timedelta(days=days), root, name)
+    return by_day.read_days(spark, root, name, feed)
 
 
 def mask_contacts(places: DataFrame, salt: str) -> DataFrame:

@@ -59,13 +59,13 @@ def coverage(
     if not nearest:
         # Counts only: plain hash aggregates, no payload carried through the pairs.
         per_id = spatial.nearest_per_id(pairs, key, "place_id")
-        return materialize(per_id.groupBy(*spatial.PART, key).agg(*counts).drop(*spatial.PART))
+        return materialize(per_id.groupBy(key).agg(*counts))
     per_id = spatial.nearest_per_id(pairs, key, "place_id", FACILITY_PAYLOAD)
     best = F.min_by(
         F.struct("place_id", *FACILITY_PAYLOAD, "distance_m"),
         F.struct("distance_m", "place_id", *FACILITY_PAYLOAD),
     )
-    cover = per_id.groupBy(*spatial.PART, key).agg(*counts, best.alias("_b"))
+    cover = per_id.groupBy(key).agg(*counts, best.alias("_b"))
     cover = materialize(
         cover.select(
             key,

@@ -133,13 +133,13 @@ def metric_domain(filtered: DataFrame, approximate: bool = False, accuracy: int
 
     The exact percentile interpolates between order statistics at p*(n-1)
     (see ``exact_percentiles``); ``approximate`` uses ``percentile_approx``
-    alone, one pass with a fixed-size sketch.
+    with the given accuracy, one pass with a fixed-size sketch.
     """
     if approximate:
         q = filtered.agg(F.percentile_approx("opportunity_score", [0.05, 0.95], accuracy).alias("q")).first()["q"]
         bounds = q if q is not None else [None, None]
     else:
-        q = exact_percentiles(filtered, "opportunity_score", [0.05, 0.95], accuracy=accuracy).first()
+        q = exact_percentiles(filtered, "opportunity_score", [0.05, 0.95]).first()
         bounds = [q["p0"], q["p1"]] if q is not None else [None, None]
     # The percentiles are one row; they enter the result as literals.
     lo, hi = F.lit(bounds[0]), F.lit(bounds[1])

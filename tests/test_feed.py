@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import random
 import tempfile
@@ -156,9 +157,20 @@ def test_hourly_stream_counts_late_files(spark):
     assert sorted((r["hour_start"].day, r["changes"], r["late_changes"]) for r in counts.collect()) == [(2, 1, 1), (9, 1, 1), (20, 1, 1)]
 
 
-def test_retention_keeps_boundary(spark):
-    rows = [(1, "k", 1, 1, 1, 1, dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1), "f"),
-            (2, "k", 1, 1, 1, 1, dt.datetime(2024, 6, 30, 23, 59), dt.datetime(2025, 1, 1), "f")]
-    df = spark.createDataFrame(rows, DEMOGRAPHIC_UPDATES)
-    kept = maintenance.apply_retention(df, "updated_at", dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), 365)
-    assert [r["change_id"] for r in kept.collect()] == [1]
+def test_retention_drops_whole_days_and_cuts_only_the_boundary_day(spark, tmp_path):
+    at = [dt.datetime(2024, 6, 29, 5), dt.datetime(2024, 6, 30, 23, 59), dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 1, 18), dt.datetime(2024, 7, 2, 1)]
+    df = spark.createDataFrame([(i, "k", 1, 1, 1, 1, t, dt.datetime(2025, 1, 1), "f") for i, t in enumerate(at)], DEMOGRAPHIC_UPDATES)
+    root = str(tmp_path)
+    ids = lambda frame: sorted(r["change_id"] for r in frame.collect())
+    keep = lambda as_of, inputs="a": maintenance.apply_retention(df, "updated_at", as_of.replace(tzinfo=dt.timezone.utc), 365, root, "feed", inputs)
+    files = lambda: {p for p in glob.glob(f"{root}/feed/days/**/*.parquet", recursive=True)}
+
+    before = keep(dt.datetime(2025, 7, 1))
+    assert before.columns == df.columns and ids(before) == [2, 3, 4]
+    written = files()
+    later = keep(dt.datetime(2025, 7, 1, 12))  # half of one day goes
+    assert ids(later) == [3, 4]
+    new = files() - written
+    assert new and all("_day=19905" in p for p in new) and written <= files()
+    assert ids(before) == [2, 3, 4]  # readers of the previous version go on
+    assert ids(keep(dt.datetime(2025, 7, 9))) == [] and ids(keep(dt.datetime(2025, 6, 30), "b")) == [1, 2, 3, 4]

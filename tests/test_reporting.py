@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from sitescope.operators.lineage import ordered_parts
 from sitescope.operators.stats import exact_percentiles
 from sitescope.plans import layers, reporting
 
@@ -20,7 +22,7 @@ def test_percentiles_interpolate(spark):
 def test_percentiles_large_group_with_ties(spark):
     values = [float(i % 37) for i in range(20000)] + [5.0] * 10000
     df = spark.createDataFrame([("g", v) for v in values], "k string, v double")
-    got = exact_percentiles(df, "v", [0.05, 0.5, 0.95], ["k"], accuracy=100).first()
+    got = exact_percentiles(df, "v", [0.05, 0.5, 0.95], ["k"]).first()
     s = sorted(values)
 
     def want(p):
@@ -32,6 +34,16 @@ def test_percentiles_large_group_with_ties(spark):
     assert [got["p0"], got["p1"], got["p2"]] == [pytest.approx(want(p)) for p in (0.05, 0.5, 0.95)]
 
 
+def test_percentiles_of_many_groups_keep_no_group_in_one_task(spark):
+    rows = [("big", float(i * 7919 % 50_000)) for i in range(50_000)] + [(f"g{i % 40}", float(i % 11)) for i in range(900)] + [("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    found = {r["k"]: r["p0"] for r in exact_percentiles(df, "v", [0.5], ["k"]).collect()}
+    assert found == {r["k"]: r["m"] for r in df.groupBy("k").agg(F.median("v").alias("m")).collect() if r["k"] != "none"}
+    parts = ordered_parts(df.where("v is not null"), "k", "v").where("k = 'big'").groupBy("_part").count()
+    assert parts.count() > 1
+    assert exact_percentiles(df.where("v < 0"), "v", [0.5]).first()["p0"] is None
+
+
 def test_metric_domain_and_colours(spark):
     rows = [("a", 1.0, 0, 0.5, "Low Priority", 10), ("b", 2.0, 2, 1.5, "Low Priority", 20),
             ("c", 3.0, 1, None, "High Opportunity", 30), ("d", 10.0, 4, 0.25, "High Opportunity", 40)]

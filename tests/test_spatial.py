@@ -77,6 +77,17 @@ def test_hot_cells_are_salted(frames):
     assert salts > 1
 
 
+def test_one_area_amid_many_facilities_uses_several_tasks(spark):
+    area = spark.createDataFrame([("A", 10.0, 50.0)], "census_block_group string, centroid_lon double, centroid_lat double")
+    facilities = spark.range(20_000).selectExpr("concat('F', id % 15000) place_id", "10 + id / 1e7 longitude", "50.0D latitude")
+    pairs = spatial.radius_join(area, facilities, 1000.0, broadcast_rows=0, task_pairs=1000)
+    shares = [r["count"] for r in pairs.groupBy(*spatial.PART).count().collect()]
+    assert sum(shares) == 20_000 and len(shares) > 10 and max(shares) < 3000
+    counted = spatial.radius_counts(spatial.nearest_per_id(pairs, "census_block_group", "place_id"), (50.0, 1000.0)).collect()
+    near = sum(hav(10.0, 50.0, 10 + i / 1e7, 50.0) <= 50 for i in range(15_000))
+    assert [tuple(r) for r in counted] == [("A", near, 15_000)]
+
+
 def test_nearest_without_cap(frames):
     areas, facs, a, f = frames
     got = {
