@@ -16,7 +16,7 @@ from sitescope.operators import quality, spatial, timeseries
 from sitescope.plans import analysis, category_model, contracts, duplicates, layers, maintenance, monitoring, reporting, review, service, site_gain
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import MART_SOURCES, Run
-from sitescope.sources import store
+from sitescope.sources import boxes, store
 from sitescope.sources.readers import Sources
 from sitescope.operators.lineage import materialize
 
@@ -44,6 +44,21 @@ def staged_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("staged_places")
 
 
+def places_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region's places, read from a copy of the feed whose files each cover a small box.
+
+    The copy holds all places with a point and is written again only when the feed has changed, so
+    staging one region after the other opens few files each time.
+    """
+    run = Run.of(spark, data_dir)
+    flat, region, inputs = run.all_places, run.cfg.region, run.inputs(["places"])
+    stored = store.latest_version(spark, run.root, "located_places/versions")
+    if stored is None or stored.inputs != inputs:
+        boxes.write_boxes(flat, "longitude", "latitude", run.root, "located_places", inputs)
+    box = (region.min_lon, region.min_lat, region.max_lon, region.max_lat)
+    return boxes.read_box(spark, run.root, "located_places", flat, "longitude", "latitude", box)
+
+
 def fitness_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open fitness facilities in the box, with display name and type."""
     run = Run.of(spark, data_dir)
@@ -518,17 +533,22 @@ def greedy_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.greedy_site_selection(run.mart, run.cfg.outer_radius_m, 5)
 
 
+def _candidate_sites(run: Run) -> DataFrame:
+    """Areas of all regions with their centroids, residents and whether they are underserved."""
+    areas = run.multi_region_mart.where("geography is not null").select("census_block_group", "total_population", "is_underserved")
+    return areas.join(run.all_centroids, "census_block_group")
+
+
 def demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Underserved areas of all regions in clusters whose centres are within a mile of every member."""
+    """Underserved areas of all regions in clusters around candidate sites, each member within a mile of its site."""
     run = Run.of(spark, data_dir)
-    return analysis.demand_clusters(run.multi_region_mart, run.cfg.outer_radius_m)
+    return site_gain.demand_clusters(_candidate_sites(run), run.cfg.outer_radius_m)
 
 
 def site_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents that each further greedily chosen site adds, per county, until all underserved ones are covered."""
     run = Run.of(spark, data_dir)
-    areas = run.multi_region_mart.where("geography is not null").select("census_block_group", "total_population", "is_underserved")
-    return site_gain.site_gain_curve(areas.join(run.all_centroids, "census_block_group"), run.cfg.outer_radius_m)
+    return site_gain.site_gain_curve(_candidate_sites(run), run.cfg.outer_radius_m)
 
 
 def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def train(places: DataFrame, cfg: AnalysisConfig = DEFAULTS) -> tuple[PipelineMo
     metrics = held.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
         F.avg((pred == F.col("label")).cast("double")).alias("accuracy"),
-        (F.sum(pred * F.col("label")) / F.sum("label")).alias("recall"),
+        F.try_divide(F.sum(pred * F.col("label")), F.sum("label")).alias("recall"),
     )
     return model, metrics
 

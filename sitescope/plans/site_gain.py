@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.functions.geo import haversine_m
 from sitescope.operators import spatial
 from sitescope.operators.lineage import materialize
 
@@ -26,7 +27,7 @@ def county_reach(areas: DataFrame, radius_m: float, **join_opts) -> DataFrame:
 
 
 def greedy_cover(reach: DataFrame) -> DataFrame:
-    """The sites that a greedy choice would make until all targets are covered: county_code, site, gain.
+    """Each target with the site that a greedy choice covers it by, and that site's gain: the columns of ``reach`` and gain.
 
     Greedy takes the site with the most uncovered residents, ties to the smaller key. A site that leads all
     sites it shares uncovered targets with will be taken before any of them, with the gain it has now,
@@ -41,9 +42,9 @@ def greedy_cover(reach: DataFrame) -> DataFrame:
         leading = ranked.withColumn("leads", F.min(F.struct(-F.col("gain"), "site")).over(by_target)["site"] == F.col("site"))
         taken = leading.withColumn("taken", F.every("leads").over(by_site))
         step = materialize(taken.withColumn("covered", F.some("taken").over(by_target)).drop("leads"))
-        chosen.append(step.where("taken").select("county_code", "site", "gain").distinct())
+        chosen.append(step.where("taken").select(*reach.columns, "gain"))
         open_pairs = step.where("not covered").select(*reach.columns)
-    out = spark.createDataFrame([], "county_code string, site string, gain bigint")
+    out = spark.createDataFrame([], reach.withColumn("gain", F.lit(0).cast("bigint")).schema)
     for part in chosen:
         out = out.union(part)
     return out
@@ -55,7 +56,7 @@ def site_gain_curve(areas: DataFrame, radius_m: float, **join_opts) -> DataFrame
     Greedy gains never rise, and equal ones come in the order of their keys, so sorting the chosen sites
     restores the order of choice.
     """
-    chosen = greedy_cover(county_reach(areas, radius_m, **join_opts))
+    chosen = greedy_cover(county_reach(areas, radius_m, **join_opts)).select("county_code", "site", "gain").distinct()
     county = Window.partitionBy("county_code")
     order = county.orderBy(F.desc("gain"), "site")
     covered = F.sum("gain").over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -67,3 +68,24 @@ def site_gain_curve(areas: DataFrame, radius_m: float, **join_opts) -> DataFrame
         covered.alias("covered_population"),
         (covered / F.sum("gain").over(county)).alias("covered_share"),
     )
+
+
+def demand_clusters(areas: DataFrame, radius_m: float, **join_opts) -> DataFrame:
+    """Underserved areas grouped around the sites that reach most of them, each within ``radius_m`` of its cluster's centre.
+
+    A cluster's centre is the area that a greedy choice would open a facility in, and its members are the
+    underserved areas which that facility reaches first. One row per underserved area.
+    """
+    placed = greedy_cover(county_reach(areas, radius_m, **join_opts))
+    located = areas.select("census_block_group", "centroid_lon", "centroid_lat")
+    centres = located.toDF("site", "center_lon", "center_lat")
+    rows = placed.withColumnRenamed("target", "census_block_group").join(located, "census_block_group").join(centres, "site")
+    return rows.select(
+        "census_block_group",
+        F.col("site").alias("cluster"),
+        F.col("residents").alias("total_population"),
+        F.col("gain").alias("cluster_population"),
+        "center_lon",
+        "center_lat",
+        haversine_m("centroid_lon", "centroid_lat", "center_lon", "center_lat").alias("distance_meters"),
+    )
