@@ -15,7 +15,7 @@ from sitescope.llm.text import shared_folder, spaced_words, word_array
 
 HITS = "array<struct<start:int,length:int,gram:string>>"
 #: Columns that marking adds, in place of any of these names.
-ADDED = ("n_words", "n_hit", "hits", "_words", "_probed")
+ADDED = ("n_words", "n_hit", "hits")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -44,6 +44,9 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     words or id match nothing. The windows go to every task, about max_windows of them at a time; with
     more, the documents are first stored in the session's checkpoint directory and read once for each part.
     """
+    # Held as one value each, so that no column of the caller's meets a name used below.
+    columns = [F.col(f"`{c}`") for c in documents.columns if c not in ADDED]
+    documents = documents.select(F.struct(*columns).alias("document"), "text")
     windows = benchmark_windows(benchmark, width).select("length", "gram").distinct()
     known = windows.limit(max_windows + 1).collect()
     if len(known) <= max_windows:
@@ -57,7 +60,7 @@ def _with_hits_by_parts(documents: DataFrame, windows: DataFrame, max_windows: i
     windows.write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     # Stored with a key of its own for each row, which every part then sees alike.
-    documents.drop(*ADDED).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
     stored = spark.read.parquet(f"{folder}/documents")
     n_parts = -(-windows.count() // max_windows)
     for part in range(n_parts):
@@ -72,7 +75,7 @@ def _with_hits_by_parts(documents: DataFrame, windows: DataFrame, max_windows: i
 
 def _counted(rows: DataFrame) -> DataFrame:
     inside = "size(array_distinct(flatten(transform(hits, h -> sequence(h.start, h.start + h.length - 1)))))"
-    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c[0] != "_"], F.expr("cast(size(_words) as long)").alias("n_words"), F.expr(f"cast({inside} as long)").alias("n_hit"))
+    return rows.select("document.*", "hits", F.expr("cast(size(_words) as long)").alias("n_words"), F.expr(f"cast({inside} as long)").alias("n_hit"))
 
 
 def _with_hits(documents: DataFrame, known: list[Row]) -> DataFrame:
@@ -97,9 +100,11 @@ def _with_hits(documents: DataFrame, known: list[Row]) -> DataFrame:
         found = f"transform({places}, i -> struct(i as start, {length} as length, array_join(slice(_words, i + 1, {length}), ' ') as gram))"
         texts = ", ".join(f"'{' '.join(g)}'" for g in grams)
         finds.append(f"filter({found}, h -> h.gram in ({texts}))")
-    rows = documents.drop(*ADDED).withColumn("_words", word_array(spaced_words(F.col("text"))))
+    rows = documents.withColumn("_words", word_array(spaced_words(F.col("text"))))
     rows = rows.withColumn("_probed", F.expr(" or ".join(probes)))
-    return rows.withColumn("hits", F.expr(f"if(_probed, concat({', '.join(finds)}), cast(array() as {HITS}))"))
+    # The row number makes no difference to the result, but keeps Spark from moving a later filter on the
+    # marks below them, where every text would be searched again and again.
+    return rows.withColumn("hits", F.expr(f"if(_probed and monotonically_increasing_id() >= 0, concat({', '.join(finds)}), cast(array() as {HITS}))"))
 
 
 def items_met(marked: DataFrame, benchmark: DataFrame, width: int = 10, max_windows: int = 200_000) -> DataFrame:
