@@ -1,11 +1,12 @@
 """Turn raw documents into packed training sequences, one stage after the other.
 
 Each stage takes all documents that the one before kept. ``run`` stores every stage's result as
-Parquet in the session's checkpoint directory, so a failed stage never repeats earlier ones' work.
+Parquet, so a run that stopped can go on without repeating the stages it had finished.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +30,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Of each group of near duplicates keep one row: that with the smallest id, or any if none has an id."""
     # Ids may repeat or be missing, so rows are linked and kept by a stored key of their own.
     folder = shared_folder(spark, "keyed")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(folder)
     keyed = spark.read.parquet(folder)
-    linked = link_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width=5, threshold_percent=80)
-    members = linked.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
-    kept = members.groupBy("component_id").agg(first).select("first._row")
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    linked = link_near_duplicates(keyed.select(F.col("row").alias("doc_id"), "document.text"), width=5, threshold_percent=80)
+    members = linked.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
-    marked = mark_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), width=10)
-    # Stored first: a filter on the marks would move below them and search each text again and again.
-    folder = shared_folder(spark, "marked")
-    marked.drop("hits", "n_words").write.parquet(folder)
-    return spark.read.parquet(folder).where("n_hit = 0").select(docs.columns)
+    held = docs.select(F.struct("*").alias("document"), "text")
+    marked = mark_contamination(held, spark.read.parquet(f"{data_dir}/benchmark.parquet"), width=10)
+    return marked.where("n_hit = 0").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,10 +69,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents table of data_dir; returns the packed pieces."""
-    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), shared_folder(spark, "pipeline")
+def _finished(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.parquet(f"{path}-finished").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents table of data_dir; returns the packed pieces.
+
+    Stages are stored in ``folder``, by default a new one in the checkpoint directory. After a failure, pass the
+    folder of the stopped run to go on after its last finished stage.
+    """
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), folder or shared_folder(spark, "pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not _finished(spark, path):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(path)
+            spark.range(1).write.mode("overwrite").parquet(f"{path}-finished")
+        docs = spark.read.parquet(path)
     return docs
