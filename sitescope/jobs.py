@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.operators import quality, spatial, timeseries
-from sitescope.plans import analysis, category_model, contracts, duplicates, layers, maintenance, monitoring, reporting, review, service, site_gain
+from sitescope.plans import analysis, category_model, changes, contracts, duplicates, layers, maintenance, monitoring, reporting, review, service, site_gain, surroundings
 from sitescope.plans import mart as mart_plan
 from sitescope.plans.context import MART_SOURCES, Run
 from sitescope.sources import boxes, store
 from sitescope.sources.readers import Sources
 from sitescope.operators.lineage import materialize
 
+KEY = "census_block_group"
+
 
 # Staged models ------------------------------------------------------------
 
@@ -595,6 +597,51 @@ def tier_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.tier_robustness(Run.of(spark, data_dir).multi_region_mart)
 
 
+def verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accurate each area's demand score is, and which verdicts hold within the census margins of error."""
+    run = Run.of(spark, data_dir)
+    cfg = run.cfg
+    with_margins = lambda columns: [KEY, *columns, *map(review.margin_column, columns)]
+    return review.verdict_confidence(
+        run.multi_region_mart,
+        run.src.age_sex(with_margins(cfg.cohort_columns)),
+        run.src.household_income(with_margins([cfg.income_column])),
+        run.src.labor_force(with_margins([cfg.employed_column])),
+        cfg,
+    )
+
+
+def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's opportunity tier and underserved flag over time as its demographics change, stored."""
+    run = Run.of(spark, data_dir)
+    located = run.all_centroids.select(KEY, "centroid_lon", "centroid_lat")
+    counts = mart_plan.coverage(located, run.all_facilities, (run.cfg.inner_radius_m, run.cfg.outer_radius_m), nearest=False)
+    history = changes.tier_history(run.src.block_groups([KEY]), run.staged_demographics, run.src.demographic_updates(), counts, run.cfg)
+    return run.write(history, "tier_history", REFRESH_SOURCES)
+
+
+def staged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demographic change feed with damaged area keys repaired; changes of unknown areas go to a quarantine table."""
+    run = Run.of(spark, data_dir)
+    updates = run.src.demographic_updates()
+    resolved = materialize(changes.resolve_updates(updates, run.src.block_groups([KEY])))
+    run.write(resolved.where("known_key is null").select(*updates.columns), "update_quarantine")
+    return changes.staged_updates(resolved)
+
+
+def area_place_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open places inside every area's boundary by category, in total and per 1,000 residents."""
+    run = Run.of(spark, data_dir)
+    places = run.src.places(["id", "geometry", "basic_category", "operating_status"])
+    return surroundings.area_place_mix(run.parsed_boundaries.select(KEY, "geography"), places, run.staged_demographics, run.cfg)
+
+
+def expected_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facilities areas of a kind have, learnt from the data, and where fewer exist."""
+    run = Run.of(spark, data_dir)
+    return surroundings.expected_facilities(run.multi_region_mart, run.all_centroids, surroundings.other_places(run.all_places, run.all_facilities))
+
+
 def exclusion_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exclusion list against land and water area."""
     src = Sources(spark, data_dir)

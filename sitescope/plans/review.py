@@ -1,10 +1,11 @@
-"""Reviews of hand-set choices: the score's weights and the list of excluded areas."""
+"""Reviews of what verdicts rest on: the score's weights, the census's accuracy and the list of excluded areas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescope.config import DEFAULTS, AnalysisConfig
 from sitescope.functions import scoring
 
 KEY = "census_block_group"
@@ -30,6 +31,54 @@ def tier_robustness(mart: DataFrame) -> DataFrame:
     )
 
 
+def margin_column(estimate: str) -> str:
+    """Name of the column with a census estimate's margin of error: m in place of e."""
+    table, _, number = estimate.rpartition("e")
+    return f"{table}m{number}"
+
+
+def verdict_confidence(mart: DataFrame, age: DataFrame, income: DataFrame, employment: DataFrame, cfg: AnalysisConfig = DEFAULTS) -> DataFrame:
+    """The demand score's margin of error per area, and the verdicts at both ends of the estimates' margins.
+
+    The census tables carry their estimates and margins. The result is NULL where any that the score
+    rests on is missing or negative.
+    """
+    estimates = [*cfg.cohort_columns, cfg.income_column, cfg.employed_column]
+    used = [*estimates, *map(margin_column, estimates)]
+    rows = mart.select(KEY, "demand_score", "opportunity_tier", "is_underserved", "gyms_within_half_mile", "gyms_within_1_mile", "pop_age_18_54", "median_household_income", "employed_population")
+    for table in (age, income, employment):
+        rows = rows.join(table, KEY, "left")
+    known = F.coalesce(F.least(*[F.coalesce(c, F.lit(-1)) for c in used]) >= 0, F.lit(False))
+    length = lambda parts: F.sqrt(sum((p * p for p in parts), F.lit(0.0)))
+    margin = lambda estimate: F.col(margin_column(estimate)).cast("double")
+    rows = rows.select(
+        *[c for c in rows.columns if c not in used],
+        known.alias("known"),
+        length([margin(c) for c in cfg.cohort_columns]).alias("cohort_margin"),
+        margin(cfg.income_column).alias("income_margin"),
+        margin(cfg.employed_column).alias("employed_margin"),
+    )
+    inputs = [("pop_age_18_54", "cohort_margin", cfg.weight_cohort), ("median_household_income", "income_margin", cfg.weight_income), ("employed_population", "employed_margin", cfg.weight_employed)]
+    rows = rows.withColumn("demand_margin", F.when(F.col("known"), length([F.col(m) * (w / cfg.weight_divisor) for _, m, w in inputs])))
+    tier = lambda demand: F.when(F.col("known"), scoring.opportunity_tier(demand, "gyms_within_half_mile"))
+
+    def underserved(sign: int):
+        high = scoring.is_high_demand(*[F.col(value) + sign * F.col(m) for value, m, _ in inputs], cfg)
+        return F.when(F.col("known"), scoring.is_underserved(high, "gyms_within_half_mile", "gyms_within_1_mile"))
+
+    return rows.select(
+        KEY,
+        "demand_score",
+        "demand_margin",
+        "opportunity_tier",
+        tier(F.col("demand_score") - F.col("demand_margin")).alias("tier_at_low"),
+        tier(F.col("demand_score") + F.col("demand_margin")).alias("tier_at_high"),
+        "is_underserved",
+        underserved(-1).alias("surely_underserved"),
+        underserved(1).alias("possibly_underserved"),
+    )
+
+
 def exclusion_review(exclusions: DataFrame, areas: DataFrame, measures: DataFrame, oversized: DataFrame) -> DataFrame:
     """Excluded areas and areas that are mostly water, each with what the other source says about it."""
     land, water = F.col("amount_land"), F.col("amount_water")
