@@ -83,7 +83,7 @@ def _sets(width: int):
             for first, last, data, offsets in K.chunks(*K.text_bytes(batch.column("text"))):
                 keys, bounds = shingle_sets(data, offsets, width)
                 own = [keys[s:e].tobytes() for s, e in zip(bounds, bounds[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column("id")[first:last], pa.array(own, pa.binary())], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("id")[first:last], batch.column("hubs")[first:last], pa.array(own, pa.binary())], ["id", "hubs", "shingles"])
 
     return sets
 
@@ -128,12 +128,23 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     raise RuntimeError("the links did not settle")
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    one, other = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    sides = pairs.join(other, "b").join(one, "a").select("a", "b", "a_set", "b_set")
+def _compare(sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """Pairs (a, b) of a hub and a member of its cluster, and whether they are linked."""
+    hubs = sets.where(F.array_contains("hubs", F.col("id"))).select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
+    members = sets.select(F.explode("hubs").alias("a"), F.col("id").alias("b"), F.col("shingles").alias("b_set")).where("a != b")
+    sides = members.join(hubs, "a").select("a", "b", "a_set", "b_set")
     return sides.mapInArrow(_similar(threshold_percent), "a long, b long, linked boolean")
 
 
+def _table_rows(bands: DataFrame) -> DataFrame:
+    """Documents (id) by table key. Only bands that several documents have are combined: no other key can be shared."""
+    single = bands.select("id", F.posexplode(F.concat("left", "right")).alias("at", "band"))
+    shared = single.groupBy("at", "band").agg(F.count("*").alias("n")).where("n > 1")
+    side = lambda first: F.collect_list(F.when((F.col("at") >= first) & (F.col("at") < first + BANDS), F.struct("at", "band")))
+    several = single.join(shared, ["at", "band"], "left_semi").groupBy("id").agg(side(0).alias("left"), side(BANDS).alias("right"))
+    return several.select("id", F.explode("left").alias("l"), "right").select("id", "l", F.explode("right").alias("r")).select("id", F.xxhash64("l", "r").alias("key"))
+
+
 def _cross_links(threshold_percent: int):
     """Links between the loose members and all members of each cell; rows of a cell follow each other, loose ones first.
 
@@ -195,7 +206,7 @@ def _loose_links(clusters: DataFrame, labels: DataFrame, sets: DataFrame, thresh
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     placed = members.withColumn("loose", F.lit(0)).withColumn("i", own("down")).withColumn("j", every("across"))
     loose = members.where("component != largest").withColumn("loose", F.lit(1)).withColumn("j", own("across")).withColumn("i", every("down"))
-    cells = placed.unionByName(loose).select(F.xxhash64("hub", "i", "j").alias("cell"), "loose", "id", "component").join(sets, "id")
+    cells = placed.unionByName(loose).select(F.xxhash64("hub", "i", "j").alias("cell"), "loose", "id", "component").join(sets.select("id", "shingles"), "id")
     cells = cells.repartition("cell").sortWithinPartitions("cell", F.desc("loose"))
     return cells.select("cell", "loose", "id", "component", "shingles").mapInArrow(_cross_links(threshold_percent), "a long, b long")
 
@@ -214,17 +225,18 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent
     nodes = rows.where("whole is not null and doc_id is not null").groupBy("whole").agg(F.min("doc_id").alias("id"))
     nodes = _saved(nodes, folder, "nodes")
     bands = rows.join(nodes, "whole").where("doc_id = id").select("id", "left", "right")
-    keys = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64(x, y))))
-    table = bands.select("id", F.posexplode(keys).alias("at", "key")).select("id", F.xxhash64("at", "key").alias("key"))
+    table = _table_rows(bands)
     # Whoever shares most rows with others is close to what they have in common, so it is the hub of its rows.
     rows_of = table.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     table = _saved(table.join(rows_of, "key"), folder, "table")
     crowd = table.groupBy("id").agg(F.sum("n").alias("crowd"))
     hubs = table.join(crowd, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", -F.col("id"))).alias("hub"))
     clusters = _saved(table.join(hubs, "key").select("hub", "id").distinct(), folder, "clusters")
-    sets = documents.withColumnRenamed("doc_id", "id").join(clusters.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary")
-    sets = _saved(sets, folder, "sets")
-    compared = _compare(clusters.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")), sets, threshold_percent)
+    # A document has at most one hub per table.
+    hubs_of = clusters.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
+    sets = documents.withColumnRenamed("doc_id", "id").join(hubs_of, "id").select("id", "hubs", "text")
+    sets = _saved(sets.mapInArrow(_sets(width), "id long, hubs array<long>, shingles binary"), folder, "sets")
+    compared = _compare(sets, threshold_percent)
     links = _saved(compared.where("linked").select("a", "b"), folder, "hub-links")
     labels = components(links, f"{folder}/hub-components")
     further = _saved(_loose_links(clusters, labels, sets, threshold_percent), folder, "loose-links")
