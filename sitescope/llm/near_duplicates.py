@@ -231,15 +231,15 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent
     table = _saved(table.join(rows_of, "key"), folder, "table")
     crowd = table.groupBy("id").agg(F.sum("n").alias("crowd"))
     hubs = table.join(crowd, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", -F.col("id"))).alias("hub"))
-    clusters = _saved(table.join(hubs, "key").select("hub", "id").distinct(), folder, "clusters")
-    # A document has at most one hub per table.
-    hubs_of = clusters.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
-    sets = documents.withColumnRenamed("doc_id", "id").join(hubs_of, "id").select("id", "hubs", "text")
+    # A document has at most one hub per table. Few documents have any, so these are stored first: Spark then
+    # knows their size, and sends them to the texts as long as they are small.
+    clusters = _saved(table.join(hubs, "key").groupBy("id").agg(F.collect_set("hub").alias("hubs")), folder, "clusters")
+    sets = documents.withColumnRenamed("doc_id", "id").join(clusters, "id").select("id", "hubs", "text")
     sets = _saved(sets.mapInArrow(_sets(width), "id long, hubs array<long>, shingles binary"), folder, "sets")
     compared = _compare(sets, threshold_percent)
     links = _saved(compared.where("linked").select("a", "b"), folder, "hub-links")
     labels = components(links, f"{folder}/hub-components")
-    further = _saved(_loose_links(clusters, labels, sets, threshold_percent), folder, "loose-links")
+    further = _saved(_loose_links(clusters.select(F.explode("hubs").alias("hub"), "id"), labels, sets, threshold_percent), folder, "loose-links")
     if not further.isEmpty():
         labels = components(links.union(further), f"{folder}/components")
     named = nodes.join(labels, "id", "left").select("whole", F.coalesce("component", "id").alias("component"))
