@@ -69,9 +69,7 @@ class CoverageStream:
         near = materialize(near)
         facilities = self.places.before(batch_id + 1).select("place_id", F.explode("points").alias("point")).select("place_id", "point.*")
         facilities = spatial.points_near(facilities, near.select(F.col("centroid_lon").alias("longitude"), F.col("centroid_lat").alias("latitude")), self.cfg.outer_radius_m)
-        pairs = spatial.radius_join(near, facilities, self.cfg.outer_radius_m)
-        per_id = spatial.nearest_per_id(pairs, "census_block_group", "place_id")
-        counted = spatial.radius_counts(per_id, (self.cfg.inner_radius_m, self.cfg.outer_radius_m))
+        counted = spatial.counts_within(near, facilities, (self.cfg.inner_radius_m, self.cfg.outer_radius_m))
         counts = near.select("census_block_group").join(counted, "census_block_group", "left")
         counts = counts.select("census_block_group", *[F.coalesce(f"within_{i}", F.lit(0)).cast("bigint").alias(n) for i, n in enumerate(("within_half_mile", "within_1_mile"))])
         self.counts.write(counts, batch_id)

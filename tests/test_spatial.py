@@ -88,6 +88,26 @@ def test_one_area_amid_many_facilities_uses_several_tasks(spark):
     assert [tuple(r) for r in counted] == [("A", near, 15_000)]
 
 
+@pytest.mark.parametrize("opts", [{}, {"comparisons": 0, "cell_comparisons": 1}])
+def test_counts_equal_brute_force(frames, opts):
+    areas, facs, a, f = frames
+    radii = (300.0, 2500.0, 5000.0)
+    want = {}
+    for (key, _), d in brute_pairs(areas, facs, radii[-1]).items():
+        row = want.setdefault(key, [0, 0, 0])
+        for i, r in enumerate(radii):
+            row[i] += d <= r
+    assert {r[0]: list(r[1:]) for r in spatial.counts_within(a, f, radii, **opts).collect()} == want
+
+
+def test_crowded_places_are_counted_without_their_pairs(spark):
+    areas = spark.range(30_000).selectExpr("concat('A', id) census_block_group", "10 + id / 1e7 centroid_lon", "50.0D centroid_lat")
+    facilities = spark.range(30_000).selectExpr("concat('F', id) place_id", "10 + id / 1e7 longitude", "50.0D latitude")
+    # 900 million pairs lie within the radius, but no distance has to be taken.
+    counts = spatial.counts_within(areas, facilities, (1000.0,))
+    assert counts.count() == 30_000 and [tuple(r) for r in counts.select("within_0").distinct().collect()] == [(30_000,)]
+
+
 def test_nearest_without_cap(frames):
     areas, facs, a, f = frames
     got = {
