@@ -9,6 +9,7 @@ import pytest
 
 from sitescope.config import EARTH_RADIUS_M
 from sitescope.operators import spatial
+from sitescope.plans import analysis
 
 
 def hav(lon1, lat1, lon2, lat2):
@@ -161,6 +162,15 @@ def test_no_facilities(spark, frames):
     assert spatial.radius_join(a, empty, 1000.0).count() == 0
 
 
+def test_distance_table_neither_moves_nor_groups_its_pairs(frames):
+    areas, facs, a, f = frames
+    table = analysis.distance_matrix(a, f)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    found = {(r[0], r[1]): r[2] for r in table.collect()}
+    assert found == pytest.approx(brute_pairs(areas, facs, math.inf), abs=1e-3)
+
+
 def test_plan_has_no_cartesian_or_python(frames):
     _, _, a, f = frames
     for opts in ({}, {"broadcast_rows": 0}):
