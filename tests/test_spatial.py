@@ -89,7 +89,7 @@ def test_one_area_amid_many_facilities_uses_several_tasks(spark):
     assert [tuple(r) for r in counted] == [("A", near, 15_000)]
 
 
-@pytest.mark.parametrize("opts", [{}, {"comparisons": 0, "cell_comparisons": 1}])
+@pytest.mark.parametrize("opts", [{}, {"comparisons": 0, "cell_comparisons": 2}])
 def test_counts_equal_brute_force(frames, opts):
     areas, facs, a, f = frames
     radii = (300.0, 2500.0, 5000.0)
@@ -171,6 +171,14 @@ def test_distance_table_neither_moves_nor_groups_its_pairs(frames):
     assert found == pytest.approx(brute_pairs(areas, facs, math.inf), abs=1e-3)
 
 
+def test_pairs_of_ids_in_one_place_are_not_grouped(spark, frames):
+    areas, facs, a, _ = frames
+    alone = [x for x in facs if sum(x[0] == y[0] for y in facs) == 1]
+    pairs = analysis.radius_pairs(a, spark.createDataFrame(alone, "place_id string, longitude double, latitude double"), 2500.0)
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r[0], r[1]): r[2] for r in pairs.collect()} == pytest.approx(brute_pairs(areas, alone, 2500.0), abs=1e-3)
+
+
 def test_plan_has_no_cartesian_or_python(frames):
     _, _, a, f = frames
     for opts in ({}, {"broadcast_rows": 0}):
