@@ -101,6 +101,17 @@ def test_counts_equal_brute_force(frames, opts):
     assert {r[0]: list(r[1:]) for r in spatial.counts_within(a, f, radii, **opts).collect()} == want
 
 
+def test_counts_build_no_pairs_for_ids_in_several_places(frames, monkeypatch):
+    areas, facs, a, f = frames
+    assert len({x[0] for x in facs}) < len(facs)
+    monkeypatch.setattr(spatial, "radius_join", None)
+    want = {}
+    for key, _ in brute_pairs(areas, facs, 2500.0):
+        want[key] = want.get(key, 0) + 1
+    # Cubes are cut into several tasks, which share an area's facilities.
+    assert dict(map(tuple, spatial.counts_within(a, f, (2500.0,), task_points=20).collect())) == want
+
+
 def test_crowded_places_are_counted_without_their_pairs(spark):
     areas = spark.range(30_000).selectExpr("concat('A', id) census_block_group", "10 + id / 1e7 centroid_lon", "50.0D centroid_lat")
     facilities = spark.range(30_000).selectExpr("concat('F', id) place_id", "10 + id / 1e7 longitude", "50.0D latitude")
