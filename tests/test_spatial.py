@@ -166,6 +166,27 @@ def test_remote_area_meets_few_facilities(spark, frames):
     assert 1 <= pairs.count() <= len(facs) // 20
 
 
+def moved_rows(plan):
+    """Rows that the exchanges of a finished plan wrote."""
+    inner = {"AdaptiveSparkPlan": "executedPlan", "ShuffleQueryStage": "plan", "BroadcastQueryStage": "plan", "ResultQueryStage": "plan"}
+    name = plan.nodeName()
+    children = [getattr(plan, inner[name])()] if name in inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(map(moved_rows, children))
+
+
+def test_areas_of_a_dense_city_meet_few_cubes(spark):
+    # Made up: 4,000 areas among 6,400 facilities, one every 100 m.
+    areas = spark.range(4000).selectExpr("concat('A', id) census_block_group", "10 + (id % 63) / 1000 centroid_lon", "45 + floor(id / 63) / 1000 centroid_lat")
+    facilities = spark.range(6400).selectExpr("concat('F', id) place_id", "10 + (id % 80) / 790 longitude", "45 + floor(id / 80) / 1110 latitude")
+    pairs = spatial._near_pairs(
+        areas, facilities, 1, area_key="census_block_group", fac_key="place_id", payload=(),
+        area_lon="centroid_lon", area_lat="centroid_lat", fac_lon="longitude", fac_lat="latitude",
+    )
+    assert len({r[0] for r in pairs.collect()}) == 4000
+    assert moved_rows(pairs._jdf.queryExecution().executedPlan()) < 150 * 4000
+
+
 def test_no_facilities(spark, frames):
     _, _, a, f = frames
     empty = f.limit(0)
