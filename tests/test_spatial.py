@@ -187,6 +187,22 @@ def test_areas_of_a_dense_city_meet_few_cubes(spark):
     assert moved_rows(pairs._jdf.queryExecution().executedPlan()) < 150 * 4000
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_areas_amid_crowded_facilities_meet_few(spark, k):
+    # Made up: 2,500 facilities within 50 m, and as many more in one building among them.
+    spots = [(10 + (i % 50) / 79_000, 45 + i // 50 / 111_000) for i in range(2500)] + [(10.0003, 45.0002)] * 2500
+    facs = [(f"F{i * 7919 % 5000:04d}", *spot) for i, spot in enumerate(spots)]
+    areas = [(f"A{i}", 10 + i / 1e5, 45 + i % 7 / 1e4) for i in range(60)]
+    a = spark.createDataFrame(areas, "census_block_group string, centroid_lon double, centroid_lat double")
+    f = spark.createDataFrame(facs, "place_id string, longitude double, latitude double")
+    names = dict(area_key="census_block_group", fac_key="place_id", area_lon="centroid_lon", area_lat="centroid_lat", fac_lon="longitude", fac_lat="latitude")
+    assert spatial._near_pairs(a, f, k, payload=(), **names).count() < 300 * len(areas)
+    found = spatial.nearest_facility(a, f) if k == 1 else spatial.k_nearest(a, f, k)
+    got = sorted((r["census_block_group"], round(r["distance_m"], 6), r["place_id"]) for r in found.collect())
+    want = [(key, *d) for key, lon, lat in areas for d in sorted((round(hav(lon, lat, x, y), 6), name) for name, x, y in facs)[:k]]
+    assert got == sorted(want)
+
+
 def test_no_facilities(spark, frames):
     _, _, a, f = frames
     empty = f.limit(0)
