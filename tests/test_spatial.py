@@ -112,6 +112,24 @@ def test_counts_build_no_pairs_for_ids_in_several_places(frames, monkeypatch):
     assert dict(map(tuple, spatial.counts_within(a, f, (2500.0,), task_points=20).collect())) == want
 
 
+@pytest.mark.parametrize("opts", [{}, {"comparisons": 0, "cell_comparisons": 2}, {"task_points": 20}])
+def test_totals_equal_brute_force(spark, frames, monkeypatch, opts):
+    areas, facs, a, f = frames
+    monkeypatch.setattr(spatial, "radius_join", None)
+    number = "xxhash64({0}) % 1000"
+    value = {r[0]: r[1] for df, key in ((a, "census_block_group"), (f, "place_id")) for r in df.selectExpr(key, number.format(key)).collect()}
+    a, f = a.selectExpr("*", number.format("census_block_group") + " people"), f.selectExpr("*", number.format("place_id") + " mask", number.format("place_id") + " / 7 hours")
+    by_area, by_id = {}, {}
+    for area, place in brute_pairs(areas, facs, 2500.0):
+        n, hours, mask = by_area.get(area, (0, 0.0, 0))
+        by_area[area] = n + 1, hours + value[place] / 7, mask | value[place]
+        n, people = by_id.get(place, (0, 0))
+        by_id[place] = n + 1, people + value[area]
+    found = spatial.totals_within(a, f, 2500.0, "census_block_group", ["hours"], ["mask"], **opts).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == {k: (v[0], pytest.approx(v[1]), v[2]) for k, v in by_area.items()}
+    assert {r[0]: tuple(r)[1:] for r in spatial.totals_within(a, f, 2500.0, "place_id", ["people"], **opts).collect()} == by_id
+
+
 def test_crowded_places_are_counted_without_their_pairs(spark):
     areas = spark.range(30_000).selectExpr("concat('A', id) census_block_group", "10 + id / 1e7 centroid_lon", "50.0D centroid_lat")
     facilities = spark.range(30_000).selectExpr("concat('F', id) place_id", "10 + id / 1e7 longitude", "50.0D latitude")
@@ -190,7 +208,7 @@ def test_areas_of_a_dense_city_meet_few_cubes(spark):
 @pytest.mark.parametrize("k", [1, 3])
 def test_areas_amid_crowded_facilities_meet_few(spark, k):
     # Made up: 2,500 facilities within 50 m, and as many more in one building among them.
-    spots = [(10 + (i % 50) / 79_000, 45 + i // 50 / 111_000) for i in range(2500)] + [(10.0003, 45.0002)] * 2500
+    spots = [(10 + (i % 50) / 79_000 + i * i % 997 / 1e9, 45 + i // 50 / 111_000) for i in range(2500)] + [(10.0003, 45.0002)] * 2500
     facs = [(f"F{i * 7919 % 5000:04d}", *spot) for i, spot in enumerate(spots)]
     areas = [(f"A{i}", 10 + i / 1e5, 45 + i % 7 / 1e4) for i in range(60)]
     a = spark.createDataFrame(areas, "census_block_group string, centroid_lon double, centroid_lat double")
