@@ -6,12 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sitescope.operators import spatial
 from sitescope.operators.lineage import ordered_parts
 
 KEY = "census_block_group"
 DAY, WEEK = 1440, 10080
 
 
+class ListedReach:
+    """Which facilities each area reaches, from a table with one row for each: key and place_id."""
+
+    def __init__(self, pairs: DataFrame):
+        self.pairs = pairs.select(KEY, "place_id")
+
+    def per_area(self, facilities: DataFrame, sums=(), flags=()) -> DataFrame:
+        """Per area: the facilities it reaches (``reached``), with sums and bitwise ors of their columns."""
+        return self._totals(self.pairs.join(facilities, "place_id"), KEY, sums, flags)
+
+    def per_facility(self, areas: DataFrame, sums=()) -> DataFrame:
+        """Per facility: the areas that reach it (``reached``), with sums of their columns."""
+        return self._totals(self.pairs.join(areas, KEY), "place_id", sums, ())
+
+    @staticmethod
+    def _totals(met: DataFrame, key: str, sums, flags) -> DataFrame:
+        return met.groupBy(key).agg(F.count("*").alias("reached"), *[F.sum(c).alias(c) for c in sums], *[F.bit_or(c).alias(c) for c in flags])
+
+
+class RadiusReach(ListedReach):
+    """Facilities within a radius of an area's centroid, summed up where they lie, without a table of pairs."""
+
+    def __init__(self, located: DataFrame, facilities: DataFrame, radius_m: float):
+        self.located, self.radius_m = located.select(KEY, "centroid_lon", "centroid_lat"), radius_m
+        self.facilities = facilities.select("place_id", "longitude", "latitude")
+
+    def per_area(self, facilities: DataFrame, sums=(), flags=()) -> DataFrame:
+        return spatial.totals_within(self.located, self.facilities.join(facilities, "place_id"), self.radius_m, KEY, sums, flags)
+
+    def per_facility(self, areas: DataFrame, sums=()) -> DataFrame:
+        return spatial.totals_within(self.located.join(areas, KEY), self.facilities, self.radius_m, "place_id", sums)
+
+
+def reach_of(reach: DataFrame | ListedReach) -> ListedReach:
+    return reach if isinstance(reach, ListedReach) else ListedReach(reach)
+
+
 def week_segments(hours: Column | str) -> Column:
     """Opening intervals as sorted (start, end) minutes of the week; invalid intervals are left out.
 
@@ -52,17 +90,18 @@ def facility_supply(service: DataFrame) -> DataFrame:
     return minutes.select("place_id", "open_minutes", supply.cast("double").alias("supply_hours"))
 
 
-def capacity_coverage(areas: DataFrame, reach: DataFrame, supply: DataFrame) -> DataFrame:
+def capacity_coverage(areas: DataFrame, reach: DataFrame | ListedReach, supply: DataFrame) -> DataFrame:
     """Weekly facility hours per resident of each area, each facility shared by all residents in its reach.
 
-    areas: key and total_population; reach: key and place_id, one row for each facility in an area's reach.
+    areas: key and total_population; reach: which facilities each area reaches, or key and place_id with one row for each.
     """
-    met = reach.select(KEY, "place_id").join(areas, KEY)
-    shared = met.groupBy("place_id").agg(F.sum("total_population").alias("residents")).join(supply, "place_id", "left")
-    shared = shared.select("place_id", "supply_hours", F.try_divide("supply_hours", "residents").alias("each"))
-    sums = met.join(shared, "place_id").groupBy(KEY).agg(
-        F.count("*").alias("facilities"), F.count_if(F.col("supply_hours").isNull()).alias("unknown_facilities"), F.sum("each").alias("hours")
+    reach = reach_of(reach)
+    shared = reach.per_facility(areas, ["total_population"]).join(supply, "place_id", "left").select(
+        "place_id",
+        F.col("supply_hours").isNull().cast("bigint").alias("unknown_facilities"),
+        F.coalesce(F.try_divide("supply_hours", "total_population"), F.lit(0.0)).alias("hours"),
     )
+    sums = reach.per_area(shared, ["unknown_facilities", "hours"]).withColumnRenamed("reached", "facilities")
     return areas.join(sums, KEY, "left").select(
         KEY, "total_population",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("facilities", "unknown_facilities")],
@@ -70,7 +109,7 @@ def capacity_coverage(areas: DataFrame, reach: DataFrame, supply: DataFrame) ->
     )
 
 
-def hourly_coverage(areas: DataFrame, reach: DataFrame, service: DataFrame, facilities: DataFrame) -> DataFrame:
+def hourly_coverage(areas: DataFrame, reach: DataFrame | ListedReach, service: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each hour of the week: facilities open throughout it, and the areas and residents in their reach."""
     segments = service.join(facilities.select("place_id").distinct(), "place_id").select("place_id", week_segments("opening_hours").alias("open"))
     every_hour = F.sequence(F.lit(0), F.lit(167))
@@ -83,7 +122,7 @@ def hourly_coverage(areas: DataFrame, reach: DataFrame, service: DataFrame, faci
 
     is_open = segments.select("place_id", hours.alias("hours")).select("place_id", *[bits(i).alias(f"bits{i}") for i in range(3)])
     masks = [f"bits{i}" for i in range(3)]
-    by_area = reach.select(KEY, "place_id").join(is_open, "place_id").groupBy(KEY).agg(*[F.bit_or(m).alias(m) for m in masks])
+    by_area = reach_of(reach).per_area(is_open, flags=masks)
 
     def spread(rows: DataFrame, *columns: str) -> DataFrame:
         mask = F.get(F.array(*masks), F.floor(F.col("hour_of_week") / 56).cast("int"))
@@ -101,16 +140,17 @@ def hourly_coverage(areas: DataFrame, reach: DataFrame, service: DataFrame, faci
     return table.select("hour_of_week", *counts, F.try_divide(F.col("covered_population"), residents).cast("double").alias("covered_share"))
 
 
-def catchment_overlap(areas: DataFrame, reach: DataFrame, facilities: DataFrame) -> DataFrame:
+def catchment_overlap(areas: DataFrame, reach: DataFrame | ListedReach, facilities: DataFrame) -> DataFrame:
     """How many residents of each facility's catchment other facilities reach too, and its rank by that."""
-    met = reach.select(KEY, "place_id").join(areas, KEY)
-    met = met.join(met.groupBy(KEY).agg((F.count("*") - 1).alias("rivals")), KEY)
-    people = F.col("total_population")
-    sums = met.groupBy("place_id").agg(
-        F.sum(people).alias("catchment_population"),
-        F.sum(F.when(F.col("rivals") == 0, people).otherwise(0)).alias("sole_population"),
-        F.sum(people * F.col("rivals")).alias("overlap_population"),
+    reach, people = reach_of(reach), F.col("total_population")
+    rivals = F.col("reached") - 1
+    shared = areas.join(reach.per_area(facilities.select("place_id").distinct()), KEY).select(
+        KEY,
+        people.alias("catchment_population"),
+        F.when(rivals == 0, people).otherwise(0).alias("sole_population"),
+        (people * rivals).alias("overlap_population"),
     )
+    sums = reach.per_facility(shared, ["catchment_population", "sole_population", "overlap_population"]).drop("reached")
     measures = ("catchment_population", "sole_population", "overlap_population")
     table = facilities.select("place_id").distinct().join(sums, "place_id", "left").fillna(0, measures)
     table = ordered_parts(table, F.desc("overlap_population"))

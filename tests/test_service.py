@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitescope import jobs
-from sitescope.plans import review, service
+from sitescope.operators import spatial
+from sitescope.plans import analysis, review, service
 from sitescope.plans.context import Run
 from sitescope.sources.schemas import PLACE_SERVICE
 
@@ -100,6 +101,32 @@ def test_catchment_overlap(places, world):
         assert rows[p].overlap_rank == 1 + sum(v > overlap[p] for v in overlap.values())
 
 
+@pytest.fixture(scope="module")
+def neighbourhood(spark, places):
+    """Areas and facilities around a town, the facilities within a mile of each area, and the same pair by pair."""
+    rnd = random.Random(8)
+    spot = lambda: (10 + rnd.uniform(0, 0.06), 45 + rnd.uniform(0, 0.04))
+    located = spark.createDataFrame([(f"a{i}", *spot()) for i in range(12)], f"{KEY} string, centroid_lon double, centroid_lat double")
+    # p1 lies in two places.
+    rows = [(name, *spot()) for name in [p[0] for p in places] + ["unlisted", "p1"]]
+    facilities = spark.createDataFrame(rows, "place_id string, longitude double, latitude double")
+    pairs = analysis.radius_pairs(located, facilities, 1609.0).select(KEY, "place_id").collect()
+    return service.RadiusReach(located, facilities, 1609.0), spark.createDataFrame(pairs)
+
+
+def rounded(rows):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows.collect())
+
+
+def test_capacity_is_shared_without_pairs(world, neighbourhood, monkeypatch):
+    monkeypatch.setattr(spatial, "radius_join", None)
+    areas, _, details, facilities = world[2]
+    shared = [rounded(service.capacity_coverage(areas, reach, service.facility_supply(details))) for reach in neighbourhood]
+    assert shared[0] == shared[1] and any(r[2] for r in shared[0])
+    overlap = [rounded(service.catchment_overlap(areas, reach, facilities).drop("mean_rivals")) for reach in neighbourhood]
+    assert overlap[0] == overlap[1]
+
+
 def test_exclusion_review(spark):
     exclusions = spark.createDataFrame([("wet", "bay"), ("wet", "bay"), ("dry", None), ("gone ", "typo")], f"{KEY} string, reason string")
     areas = spark.createDataFrame([("wet",), ("dry",), ("lake",), ("lake",), ("half",)], f"{KEY} string")
