@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitescope.operators import spatial
-from sitescope.operators.lineage import ordered_parts
+from sitescope.operators.lineage import materialize, ordered_parts
 
 KEY = "census_block_group"
 DAY, WEEK = 1440, 10080
@@ -112,15 +112,19 @@ def capacity_coverage(areas: DataFrame, reach: DataFrame | ListedReach, supply:
 def hourly_coverage(areas: DataFrame, reach: DataFrame | ListedReach, service: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each hour of the week: facilities open throughout it, and the areas and residents in their reach."""
     segments = service.join(facilities.select("place_id").distinct(), "place_id").select("place_id", week_segments("opening_hours").alias("open"))
+    # Stored first, or the intervals would be read and sorted anew for each of the hours.
+    segments = materialize(segments)
     every_hour = F.sequence(F.lit(0), F.lit(167))
-    hours = F.filter(every_hour, lambda h: covered_minutes("open", h * 60, h * 60 + 60) == 60)
+
     # 168 hours as three numbers of 56 bits: an area's hours are then a bitwise or over its facilities.
     def bits(third: int) -> Column:
-        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), h % 56)
-        own = F.filter("hours", lambda h: F.floor(h / 56) == third)
-        return F.aggregate(own, F.lit(0).cast("bigint"), lambda done, h: done.bitwiseOR(bit(h)))
+        def add(done: Column, h: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), h % 56)
+            return F.when(covered_minutes("open", h * 60, h * 60 + 60) == 60, done.bitwiseOR(bit)).otherwise(done)
+
+        return F.aggregate(F.sequence(F.lit(third * 56), F.lit(third * 56 + 55)), F.lit(0).cast("bigint"), add)
 
-    is_open = segments.select("place_id", hours.alias("hours")).select("place_id", *[bits(i).alias(f"bits{i}") for i in range(3)])
+    is_open = materialize(segments.select("place_id", *[bits(i).alias(f"bits{i}") for i in range(3)]))
     masks = [f"bits{i}" for i in range(3)]
     by_area = reach_of(reach).per_area(is_open, flags=masks)
 

@@ -127,6 +127,13 @@ def test_capacity_is_shared_without_pairs(world, neighbourhood, monkeypatch):
     assert overlap[0] == overlap[1]
 
 
+def test_hours_are_covered_without_pairs(world, neighbourhood, monkeypatch):
+    monkeypatch.setattr(spatial, "radius_join", None)
+    areas, _, details, facilities = world[2]
+    hours = [rounded(service.hourly_coverage(areas, reach, details, facilities)) for reach in neighbourhood]
+    assert hours[0] == hours[1] and any(r[2] for r in hours[0])
+
+
 def test_exclusion_review(spark):
     exclusions = spark.createDataFrame([("wet", "bay"), ("wet", "bay"), ("dry", None), ("gone ", "typo")], f"{KEY} string, reason string")
     areas = spark.createDataFrame([("wet",), ("dry",), ("lake",), ("lake",), ("half",)], f"{KEY} string")
