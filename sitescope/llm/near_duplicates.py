@@ -24,6 +24,8 @@ from sitescope.llm.text import shared_folder
 BANDS, BAND_ROWS = 8, 2
 #: Documents on each side when loose members of a large cluster are looked up.
 BLOCK = 512
+#: Words of 64 bits in the filter that finds the texts worth moving; it stays this small however many ids it holds.
+FILTER_WORDS = 1 << 18
 
 SIGNATURES = "doc_id long, n_shingles long, whole string, left array<long>, right array<long>"
 SIGNATURE_TYPES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("whole", pa.string()), ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64()))])
@@ -128,6 +130,18 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     raise RuntimeError("the links did not settle")
 
 
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id may be one of ``ids``: all that are, and some others whose hash sets the same bit.
+
+    Texts are large and most have no near copy, so this keeps them out of the shuffle of an exact join.
+    """
+    key = F.xxhash64(F.col("id").cast("long"))
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(FILTER_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+    bits = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    met = rows.withColumn("word", word).withColumn("bit", bit).join(F.broadcast(bits), "word")
+    return met.where(F.expr("getbit(bits, bit) = 1")).select(*rows.columns)
+
+
 def _compare(sets: DataFrame, threshold_percent: int) -> DataFrame:
     """Pairs (a, b) of a hub and a member of its cluster, and whether they are linked."""
     hubs = sets.where(F.array_contains("hubs", F.col("id"))).select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
@@ -231,10 +245,10 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, threshold_percent
     table = _saved(table.join(rows_of, "key"), folder, "table")
     crowd = table.groupBy("id").agg(F.sum("n").alias("crowd"))
     hubs = table.join(crowd, "id").groupBy("key").agg(F.max_by("id", F.struct("crowd", -F.col("id"))).alias("hub"))
-    # A document has at most one hub per table. Few documents have any, so these are stored first: Spark then
-    # knows their size, and sends them to the texts as long as they are small.
+    # A document has at most one hub per table, and few documents have any.
     clusters = _saved(table.join(hubs, "key").groupBy("id").agg(F.collect_set("hub").alias("hubs")), folder, "clusters")
-    sets = documents.withColumnRenamed("doc_id", "id").join(clusters, "id").select("id", "hubs", "text")
+    texts = _likely_among(documents.withColumnRenamed("doc_id", "id"), clusters)
+    sets = texts.join(clusters, "id").select("id", "hubs", "text")
     sets = _saved(sets.mapInArrow(_sets(width), "id long, hubs array<long>, shingles binary"), folder, "sets")
     compared = _compare(sets, threshold_percent)
     links = _saved(compared.where("linked").select("a", "b"), folder, "hub-links")

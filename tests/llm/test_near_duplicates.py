@@ -55,6 +55,14 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[i] for i in (1, 2, 4, 5, 8, 9)], key=str)
 
 
+def test_few_texts_without_a_near_copy_are_moved(spark):
+    from sitescope.llm.near_duplicates import _likely_among
+
+    texts = spark.range(-5000, 45_000).selectExpr("id", "'text' text")
+    kept = {r.id for r in _likely_among(texts, spark.range(-50, 50)).collect()}
+    assert set(range(-50, 50)) <= kept and len(kept) < 200
+
+
 def test_large_group_just_under_the_threshold(spark, monkeypatch):
     """Near copies of which most pairs are about 75 percent similar: some link, some don't, and none may be missed."""
     from sitescope.llm import near_duplicates
