@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitescope.config import DEFAULTS, AnalysisConfig
 from sitescope.functions import scoring
-from sitescope.operators.containment import points_in_areas
+from sitescope.operators.containment import counts_in_areas, points_in_areas
 from sitescope.operators.lineage import materialize
 from sitescope.plans import mart as mart_plan
 
@@ -30,9 +30,18 @@ def area_place_mix(boundaries: DataFrame, places: DataFrame, demographics: DataF
     boundaries: key and geography. A place that lies in several areas counts in each.
     """
     located = places.where(scoring.is_open("operating_status", cfg) & F.col("geometry.lon").isNotNull() & F.col("geometry.lat").isNotNull())
-    points = located.select("id", F.lower("basic_category").alias("basic_category"), F.col("geometry.lon").alias("lon"), F.col("geometry.lat").alias("lat")).distinct()
-    inside = points_in_areas(points, boundaries, KEY)
-    counts = inside.groupBy(KEY, "basic_category").agg(F.count_distinct("id").alias("places"))
+    points = located.select("id", F.lower("basic_category").alias("basic_category"), F.col("geometry.lon").alias("lon"), F.col("geometry.lat").alias("lat"))
+    ends = [f(c).alias(n) for c in ("lon", "lat") for f, n in ((F.min, c), (F.max, f"{c}_max"))]
+    spots = materialize(points.groupBy("id", "basic_category").agg(*ends))
+    one_spot = F.expr("lon = lon_max and lat = lat_max")
+    counts = counts_in_areas(spots.where(one_spot), boundaries, KEY, "basic_category", "places")
+    several = spots.where(~one_spot).select(F.col("id").alias("_id"), F.col("basic_category").alias("_category"))
+    if not several.isEmpty():
+        # A place listed at several spots of an area counts once, so these few are told apart by their ids.
+        listed = points.join(several, F.col("id").eqNullSafe(F.col("_id")) & F.col("basic_category").eqNullSafe(F.col("_category")), "left_semi")
+        inside = points_in_areas(listed.distinct(), boundaries, KEY)
+        counts = counts.union(inside.groupBy(KEY, "basic_category").agg(F.count_distinct("id").alias("places")))
+        counts = counts.groupBy(KEY, "basic_category").agg(F.sum("places").alias("places"))
     per_1000 = F.when(F.col("total_population") > 0, 1000.0 * F.col("places") / F.col("total_population"))
     return counts.join(demographics.select(KEY, "total_population"), KEY, "left").withColumn("places_per_1000", per_1000)
 

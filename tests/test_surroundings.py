@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitescope import jobs
 from sitescope.functions import scoring
-from sitescope.operators.containment import points_in_areas
+from sitescope.operators.containment import counts_in_areas, points_in_areas
 from sitescope.plans import surroundings
 from sitescope.plans.context import Run
 from sitescope.sources.schemas import PLACES
@@ -60,6 +60,16 @@ def test_no_areas_hold_no_points(spark):
     assert points_in_areas(points, spark.createDataFrame([], f"{KEY} string, geography array<array<array<array<double>>>>"), KEY).isEmpty()
 
 
+def test_crowded_areas_are_counted_without_pairs(spark):
+    """300 areas in one place with 20,000 points: six million pairs, of which no row may be made."""
+    square = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]]
+    areas = spark.createDataFrame([(f"a{i}", square) for i in range(300)], f"{KEY} string, geography array<array<array<array<double>>>>")
+    points = spark.range(20_000).selectExpr("id % 200 / 100D lon", "0.5D lat", "if(id % 2 = 0, 'gym', null) kind")
+    counts = counts_in_areas(points, areas, KEY, "kind", "n")
+    found = {(r[KEY], r.kind): r.n for r in counts.collect()}
+    assert found == {(f"a{i}", kind): n for i in range(300) for kind, n in (("gym", 5100), (None, 5000))}
+
+
 def test_mix_counts_each_open_place_once_per_category(spark):
     inside, outside = (0.5, 0.5), (5.0, 5.0)
     rows = [("p1", inside, "Gym", None), ("p1", inside, "gym", "open"), ("p1", outside, "gym", None), ("p2", inside, None, "CLOSED"), ("p3", inside, None, "closed "), ("p4", inside, " gym", None), ("p5", None, "gym", None)]
